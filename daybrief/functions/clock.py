@@ -4,6 +4,7 @@ timestamp is naive UTC. Time zones come from the places table, never from the se
 from __future__ import annotations
 
 import datetime as dt
+import zoneinfo
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -21,20 +22,29 @@ def instant(value: str | dt.datetime | Column) -> Column:
     return F.lit(value).cast("timestamp_ntz")
 
 
-def known_zone(zone: Column) -> Column:
-    """The zone name when the JVM knows it as a region or offset id, else null."""
-    return F.when(
-        F.call_function("try_reflect", F.lit("java.time.ZoneId"), F.lit("of"), zone).isNotNull(), zone
-    )
+def known_zone(zone: Column | str) -> Column:
+    """The zone name when it is a known zone id, else null.
+
+    A column is checked on the JVM against the same zone rules that convert it (the check is a
+    reflective call, which Spark treats as non-deterministic, so use it in projections rather
+    than inside aggregates). A literal name is checked once, when the plan is built.
+    """
+    if isinstance(zone, str):
+        try:
+            zoneinfo.ZoneInfo(zone)
+        except (zoneinfo.ZoneInfoNotFoundError, ValueError):
+            return F.lit(None).cast("string")
+        return F.lit(zone)
+    return F.when(F.call_function("try_reflect", F.lit("java.time.ZoneId"), F.lit("of"), zone).isNotNull(), zone)
 
 
-def local_wall_clock(utc: Column, zone: Column) -> Column:
+def local_wall_clock(utc: Column, zone: Column | str) -> Column:
     """The wall-clock time in zone at a naive-UTC instant; null for a null or unknown zone."""
     checked = known_zone(zone)
     return F.when(checked.isNotNull(), F.convert_timezone(F.lit("UTC"), checked, utc))
 
 
-def local_date(utc: Column, zone: Column) -> Column:
+def local_date(utc: Column, zone: Column | str) -> Column:
     """The calendar date in zone at a naive-UTC instant; null for a null or unknown zone."""
     return F.to_date(local_wall_clock(utc, zone))
 
