@@ -31,25 +31,36 @@ def with_partitions(df: DataFrame, date_col: str, buckets: int = DEFAULT_BUCKETS
     )
 
 
-def partitioned_schema(schema: T.StructType) -> T.StructType:
-    fields = [f for f in schema.fields if f.name not in PARTITIONS]
-    return T.StructType(fields + [T.StructField("valid_date", T.DateType()), T.StructField("loc_bucket", T.IntegerType())])
+PARTITION_TYPES = {"valid_date": T.DateType(), "loc_bucket": T.IntegerType(), "key_bucket": T.IntegerType()}
 
 
-def read_stored(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """A stored table with its fixed schema, marker rows skipped."""
-    return spark.read.schema(partitioned_schema(schema)).parquet(path).filter(F.col("location_name").isNotNull())
+def with_key_bucket(df: DataFrame, key: str, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+    """Add key_bucket, a hash bucket of a key column, for keyed tables without a day."""
+    return df.withColumn("key_bucket", F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int"))
 
 
-def create_table(spark: SparkSession, path: str, schema: T.StructType) -> None:
-    """Create an empty stored table unless one exists."""
-    full = partitioned_schema(schema)
-    spark.createDataFrame([], full).write.mode("append").partitionBy(*PARTITIONS).parquet(path)
+def partitioned_schema(schema: T.StructType, partitions: list[str] = PARTITIONS) -> T.StructType:
+    fields = [f for f in schema.fields if f.name not in partitions]
+    return T.StructType(fields + [T.StructField(p, PARTITION_TYPES[p]) for p in partitions])
 
 
-def write_full(df: DataFrame, path: str) -> None:
+def read_stored(
+    spark: SparkSession, path: str, schema: T.StructType, partitions: list[str] = PARTITIONS, present: str = "location_name"
+) -> DataFrame:
+    """A stored table with its fixed schema, marker rows (null ``present`` column) skipped."""
+    df = spark.read.schema(partitioned_schema(schema, partitions)).parquet(path)
+    return df.filter(F.col(present).isNotNull())
+
+
+def create_table(spark: SparkSession, path: str, schema: T.StructType, partitions: list[str] = PARTITIONS) -> None:
+    """Create an empty stored table unless one exists (appending no rows changes nothing)."""
+    full = partitioned_schema(schema, partitions)
+    spark.createDataFrame([], full).write.mode("append").partitionBy(*partitions).parquet(path)
+
+
+def write_full(df: DataFrame, path: str, partitions: list[str] = PARTITIONS) -> None:
     """Replace the whole table with df (which carries the partition columns)."""
-    df.repartition(*PARTITIONS).write.mode("overwrite").partitionBy(*PARTITIONS).parquet(path)
+    df.repartition(*partitions).write.mode("overwrite").partitionBy(*partitions).parquet(path)
 
 
 def rewrite_partitions(
@@ -59,6 +70,7 @@ def rewrite_partitions(
     path: str,
     staging: str,
     schema: T.StructType,
+    partitions: list[str] = PARTITIONS,
 ) -> None:
     """Replace the touched partitions of the table at path with content.
 
@@ -66,33 +78,40 @@ def rewrite_partitions(
     touched lists the partition values (valid_date, loc_bucket). Touched partitions without
     content get a marker row.
     """
-    full = partitioned_schema(schema)
+    full = partitioned_schema(schema, partitions)
     rows = content.select(*[f.name for f in full.fields])
-    empty = touched.select(*PARTITIONS).distinct().join(rows.select(*PARTITIONS).distinct(), PARTITIONS, "left_anti")
+    empty = touched.select(*partitions).distinct().join(rows.select(*partitions).distinct(), partitions, "left_anti")
     markers = empty.select(
-        *[F.lit(None).cast(f.dataType).alias(f.name) for f in full.fields if f.name not in PARTITIONS], *PARTITIONS
+        *[F.lit(None).cast(f.dataType).alias(f.name) for f in full.fields if f.name not in partitions], *partitions
     )
     staged = rows.unionByName(markers)
-    staged.repartition(*PARTITIONS).write.mode("overwrite").partitionBy(*PARTITIONS).parquet(staging)
+    staged.repartition(*partitions).write.mode("overwrite").partitionBy(*partitions).parquet(staging)
     (
         spark.read.schema(full)
         .parquet(staging)
-        .repartition(*PARTITIONS)
+        .repartition(*partitions)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*PARTITIONS)
+        .partitionBy(*partitions)
         .parquet(path)
     )
 
 
-def read_partitions(spark: SparkSession, path: str, schema: T.StructType, touched: DataFrame) -> DataFrame:
+def read_partitions(
+    spark: SparkSession,
+    path: str,
+    schema: T.StructType,
+    touched: DataFrame,
+    partitions: list[str] = PARTITIONS,
+    present: str = "location_name",
+) -> DataFrame:
     """Rows of the touched partitions only (partition pruning through a broadcast semi join).
 
     touched holds partition values, so it is bounded by the number of partitions a rewrite
     replaces; that bound is what makes broadcasting it safe.
     """
-    table = read_stored(spark, path, schema)
-    return table.join(F.broadcast(touched.select(*PARTITIONS).distinct()), PARTITIONS, "left_semi")
+    table = read_stored(spark, path, schema, partitions, present)
+    return table.join(F.broadcast(touched.select(*partitions).distinct()), partitions, "left_semi")
 
 
 @dataclass(frozen=True)
