@@ -56,5 +56,5 @@ def mean1(x: Column) -> Column:
 
 
 def fmt1(x: Column) -> Column:
-    """Text of a one-decimal number, such as 35.0 or -2.5."""
-    return F.format_string("%.1f", x)
+    """Text of a one-decimal number, such as 35.0 or -2.5; null for null."""
+    return F.when(x.isNotNull(), F.format_string("%.1f", x))

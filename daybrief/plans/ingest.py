@@ -15,6 +15,7 @@ from daybrief.operators import flatten, merge, quality, rollup, runs, serving
 from daybrief.operators.latest import latest_per_key as resolve_latest
 from daybrief.plans import base, jobs
 from daybrief.session import new_workspace
+from daybrief.sources import fanout
 from daybrief.sources import payloads as payload_source
 from daybrief.sources.store import Workspace
 from daybrief.sources.tables import read_table
@@ -192,3 +193,12 @@ def daily_refresh(spark: SparkSession, folder: str, as_of: str = base.AS_OF) ->
     return serving.morning_brief(
         read_table(spark, folder, "brief_requests"), read_table(spark, folder, "profiles"), places, mart, gates
     )
+
+
+def payload_fanout(spark: SparkSession, folder: str) -> DataFrame:
+    """One forecast document per place, offline: each place's newest archived document.
+
+    With network access, ``daybrief.sources.fanout.fetch_payloads`` fetches the same shape from
+    the forecast service.
+    """
+    return fanout.replay_payloads(base.places(spark, folder), payload_source.distinct_payloads(_payloads(spark, folder)))
