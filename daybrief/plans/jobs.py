@@ -24,7 +24,9 @@ from daybrief.sources.store import MART_SCHEMA, RAW_SCHEMA, Workspace
 
 log = logging.getLogger(__name__)
 
-LOAD_ORDER = [F.col("fetched_at").desc(), F.col("payload_id").desc(), F.col("position").desc()]
+def load_order() -> list[Column]:
+    """Loads apply in fetched_at, then payload_id order; within a payload the higher position wins."""
+    return [F.col("fetched_at").desc(), F.col("payload_id").desc(), F.col("position").desc()]
 STAGING_VIEW = "stg_weather_hourly"
 
 
@@ -49,7 +51,7 @@ def payload_rows(validated: DataFrame, ingested_at: Column) -> DataFrame:
     ingested_at is evaluated per payload row (it may use fetched_at and run_loaded_at).
     """
     flat = flatten.flatten(validated, keep=("payload_id", "run_id", "location_name", "fetched_at", "run_loaded_at"))
-    resolved = latest_by(flat, weather.KEY, LOAD_ORDER)
+    resolved = latest_by(flat, weather.KEY, load_order())
     return resolved.select(
         "location_name",
         "valid_at",
@@ -108,7 +110,10 @@ def replay_archive(spark: SparkSession, ws: Workspace) -> DataFrame:
 
 
 def refresh_marts(spark: SparkSession, ws: Workspace, raw: DataFrame) -> tuple[DataFrame, int]:
-    """Stage the raw rows as a view and replace the mart; returns the mart and its row count."""
+    """Stage the raw rows as a view and replace the mart; returns the mart and its row count.
+
+    The returned mart reads the stored table, so it is valid until the table is next replaced.
+    """
     rollup.stage_hourly(raw).createOrReplaceTempView(STAGING_VIEW)
     mart = rollup.daily_conditions(spark.table(STAGING_VIEW))
     seen = Observation("mart")
