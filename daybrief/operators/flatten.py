@@ -28,9 +28,14 @@ def _bad_time(x: Column) -> Column:
     return x.isNull() | strict_hour(x, weather.HOUR_PATTERN).isNull()
 
 
-def validate(payloads: DataFrame) -> DataFrame:
-    """Distinct payloads with doc, parsed, reason (null when loadable) and bad_value."""
-    p = parse(distinct_payloads(payloads))
+def validate(payloads: DataFrame, distinct: bool = True) -> DataFrame:
+    """Payloads with doc, parsed, reason (null when loadable) and bad_value.
+
+    With distinct=False, copies of a payload are kept: parsing is then a map-only step, and a
+    later latest-per-key shuffle resolves the copies' identical rows, which avoids shuffling
+    whole documents just to drop copies.
+    """
+    p = parse(distinct_payloads(payloads) if distinct else payloads)
     time = F.col("doc.hourly.time")
     bad = F.filter(time, _bad_time)
     has_bad = F.coalesce(F.size(bad) > 0, F.lit(False))

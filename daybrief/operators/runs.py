@@ -66,9 +66,17 @@ def latest_run(ledger: DataFrame) -> DataFrame:
 
 
 def run_outcomes(validated: DataFrame, flattened: DataFrame) -> DataFrame:
-    """Outcome per payload run: payloads, failed payloads, rows written, status and message."""
-    per_payload = flattened.groupBy("payload_id").agg(F.count(F.lit(1)).alias("rows"))
-    p = validated.select("payload_id", "run_id", "fetched_at", "reason", "bad_value").join(per_payload, "payload_id", "left")
+    """Outcome per payload run: payloads, failed payloads, rows written, status and message.
+
+    Copies of a payload may be present in both inputs: payloads are de-duplicated on their small
+    per-payload projection, and rows are counted as distinct positions.
+    """
+    per_payload = flattened.groupBy("payload_id").agg(F.count_distinct("position").alias("rows"))
+    p = (
+        validated.select("payload_id", "run_id", "fetched_at", "reason", "bad_value")
+        .dropDuplicates(["payload_id"])
+        .join(per_payload, "payload_id", "left")
+    )
     failed = F.col("reason").isNotNull()
     first_failure = F.min(F.when(failed, F.struct("payload_id", "reason", "bad_value")))
     agg = p.groupBy("run_id").agg(

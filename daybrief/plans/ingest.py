@@ -107,7 +107,7 @@ def idempotency_audit(spark: SparkSession, folder: str) -> DataFrame:
 def run_outcomes(spark: SparkSession, folder: str) -> DataFrame:
     """Outcome per payload run, with its start and finish appended to the run ledger."""
     ws = Workspace(new_workspace(spark, "outcomes"))
-    validated = flatten.validate(_payloads(spark, folder))
+    validated = flatten.validate(_payloads(spark, folder), distinct=False)
     outcomes = runs.run_outcomes(validated, flatten.flatten(validated))
     runs.outcome_events(outcomes).write.mode("append").parquet(ws.ledger)
     events = spark.read.parquet(ws.ledger)

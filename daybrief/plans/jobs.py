@@ -11,7 +11,7 @@ import logging
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from daybrief import weather
@@ -45,14 +45,15 @@ def read_mart(spark: SparkSession, path: str) -> DataFrame:
     return store.read_stored(spark, path, MART_SCHEMA).select(*weather.MART_COLUMNS)
 
 
-def payload_rows(validated: DataFrame, ingested_at: Column) -> DataFrame:
-    """Raw rows of loadable payloads, resolved over loads in (fetched_at, payload_id) order.
+def resolved_rows(validated: DataFrame) -> DataFrame:
+    """Hourly rows of loadable payloads, one per key: the last load in (fetched_at, payload_id)
+    order that has the key, at its highest position. Copies of a payload tie and give one row."""
+    flat = flatten.flatten(validated, keep=("payload_id", "run_id", "location_name", "fetched_at"))
+    return latest_by(flat, weather.KEY, load_order())
 
-    ingested_at is evaluated per payload row (it may use fetched_at and run_loaded_at).
-    """
-    flat = flatten.flatten(validated, keep=("payload_id", "run_id", "location_name", "fetched_at", "run_loaded_at"))
-    resolved = latest_by(flat, weather.KEY, load_order())
-    return resolved.select(
+
+def as_raw(rows: DataFrame, ingested_at: Column) -> DataFrame:
+    return rows.select(
         "location_name",
         "valid_at",
         *weather.MEASURES,
@@ -61,11 +62,12 @@ def payload_rows(validated: DataFrame, ingested_at: Column) -> DataFrame:
     )
 
 
-def validate_with_load_time(payloads: DataFrame) -> DataFrame:
-    """Validated distinct payloads plus run_loaded_at, the time the run's last fetch finished,
-    used as the run's one load time. A run fetches a bounded number of places."""
-    v = flatten.validate(payloads)
-    return v.withColumn("run_loaded_at", F.max("fetched_at").over(Window.partitionBy("run_id")))
+def run_load_times(validated: DataFrame) -> DataFrame:
+    """run_id → run_loaded_at, the time the run's last fetch finished: the run's one load time.
+
+    One row per run, so adaptive execution can broadcast it onto the hourly rows.
+    """
+    return validated.groupBy("run_id").agg(F.max("fetched_at").alias("run_loaded_at"))
 
 
 def ingest(spark: SparkSession, ws: Workspace, target: DataFrame, payloads: DataFrame, raw_path: str | None = None) -> LoadResult:
@@ -77,10 +79,11 @@ def ingest(spark: SparkSession, ws: Workspace, target: DataFrame, payloads: Data
     """
     raw_path = raw_path or ws.raw
     archived = payload_source.archive(spark, payloads, ws.archive)
-    validated = validate_with_load_time(payloads).persist(StorageLevel.MEMORY_AND_DISK)
+    validated = flatten.validate(payloads, distinct=False).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        flatten.quarantine(validated).write.mode("append").parquet(ws.quarantine)
-        batch = payload_rows(validated, F.col("run_loaded_at"))
+        flatten.quarantine(validated).dropDuplicates(["payload_id"]).write.mode("append").parquet(ws.quarantine)
+        rows = resolved_rows(validated).join(run_load_times(validated), "run_id")
+        batch = as_raw(rows, F.col("run_loaded_at"))
         violations = merge.contract_violations(batch)
         batch = merge.block_violating_loads(batch, violations)
         seen = Observation("merged")
@@ -98,8 +101,7 @@ def ingest(spark: SparkSession, ws: Workspace, target: DataFrame, payloads: Data
 def replay(archived: DataFrame) -> DataFrame:
     """Raw table rebuilt from archived payloads loaded into an empty table in fetch order,
     ingested_at = the payload's fetch time."""
-    validated = flatten.validate(archived).withColumn("run_loaded_at", F.col("fetched_at"))
-    return payload_rows(validated, F.col("fetched_at"))
+    return as_raw(resolved_rows(flatten.validate(archived, distinct=False)), F.col("fetched_at"))
 
 
 def replay_archive(spark: SparkSession, ws: Workspace) -> DataFrame:
