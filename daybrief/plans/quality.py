@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from daybrief import weather
 from daybrief.functions.clock import instant, local_date, local_wall_clock
-from daybrief.operators import quality
+from daybrief.operators import audits, quality
+from daybrief.sources.tables import read_table
 from daybrief.plans import base
 
 
@@ -106,3 +107,18 @@ def quality_report_by_location(spark: SparkSession, folder: str, as_of: str = ba
     return quality.quality_report_by_location(
         base.raw(spark, folder), base.mart(spark, folder), base.places(spark, folder), instant(as_of)
     )
+
+
+def name_mismatches(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw names that match a place only after trimming and case folding."""
+    return audits.name_mismatches(base.raw(spark, folder), base.places(spark, folder))
+
+
+def load_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Per load of the readings log: value problems and whether the load is bad."""
+    return audits.load_quality(base.readings(spark, folder))
+
+
+def zone_disagreements(spark: SparkSession, folder: str) -> DataFrame:
+    """Payloads whose timezone field disagrees with the place's zone."""
+    return audits.zone_disagreements(read_table(spark, folder, "payloads"), base.places(spark, folder))
