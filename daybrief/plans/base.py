@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from daybrief.operators.latest import latest_per_key
 from daybrief.operators.rollup import daily_conditions, stage_hourly
+from daybrief.session import materialise
 from daybrief.sources.tables import read_table
 
 # Reporting instant of the sample tables' scheduled run, naive UTC.
@@ -33,3 +34,11 @@ def staged(spark: SparkSession, folder: str) -> DataFrame:
 
 def mart(spark: SparkSession, folder: str) -> DataFrame:
     return daily_conditions(staged(spark, folder))
+
+
+def shared_inputs(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    """The current raw table and the mart, each computed once, for plans that read them in
+    several branches (checks, gates, serving)."""
+    r = materialise(raw(spark, folder))
+    m = materialise(daily_conditions(stage_hourly(r)))
+    return r, m

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from daybrief import weather
 from daybrief.functions.clock import instant, local_date, local_wall_clock
 from daybrief.operators import audits, quality
+from daybrief.operators.rollup import stage_hourly
 from daybrief.sources.tables import read_table
 from daybrief.plans import base
 
@@ -43,7 +44,8 @@ def quality_checks(
     spark: SparkSession, folder: str, as_of: str = base.AS_OF, zone: str = weather.DEFAULT_ZONE
 ) -> DataFrame:
     """The five checks with severity and detail."""
-    return quality.quality_report(base.raw(spark, folder), base.mart(spark, folder), instant(as_of), zone)
+    raw, mart = base.shared_inputs(spark, folder)
+    return quality.quality_report(raw, mart, instant(as_of), zone)
 
 
 def quality_gate(
@@ -60,7 +62,8 @@ def freshness_tiers(spark: SparkSession, folder: str, as_of: str = base.AS_OF) -
 
 def schema_tests(spark: SparkSession, folder: str) -> DataFrame:
     """Declared not-null, accepted-range and unique tests on staging and the mart."""
-    return quality.schema_tests(base.staged(spark, folder), base.mart(spark, folder))
+    raw, mart = base.shared_inputs(spark, folder)
+    return quality.schema_tests(stage_hourly(raw), mart)
 
 
 def local_day(spark: SparkSession, folder: str, as_of: str = base.AS_OF) -> DataFrame:
@@ -97,16 +100,14 @@ def completeness_by_location(spark: SparkSession, folder: str) -> DataFrame:
 
 def gate_by_location(spark: SparkSession, folder: str, as_of: str = base.AS_OF) -> DataFrame:
     """Per-place serving gate."""
-    return quality.gate_by_location(
-        base.raw(spark, folder), base.mart(spark, folder), base.places(spark, folder), instant(as_of)
-    )
+    raw, mart = base.shared_inputs(spark, folder)
+    return quality.gate_by_location(raw, mart, base.places(spark, folder), instant(as_of))
 
 
 def quality_report_by_location(spark: SparkSession, folder: str, as_of: str = base.AS_OF) -> DataFrame:
     """The five checks per place, with severity."""
-    return quality.quality_report_by_location(
-        base.raw(spark, folder), base.mart(spark, folder), base.places(spark, folder), instant(as_of)
-    )
+    raw, mart = base.shared_inputs(spark, folder)
+    return quality.quality_report_by_location(raw, mart, base.places(spark, folder), instant(as_of))
 
 
 def name_mismatches(spark: SparkSession, folder: str) -> DataFrame:

@@ -13,15 +13,14 @@ from daybrief.plans import base
 from daybrief.sources.tables import read_table
 
 
-def gates(spark: SparkSession, folder: str, as_of: str) -> DataFrame:
-    return quality.gate_by_location(
-        base.raw(spark, folder), base.mart(spark, folder), base.places(spark, folder), instant(as_of)
-    )
+def gates(spark: SparkSession, folder: str, as_of: str, raw: DataFrame, mart: DataFrame) -> DataFrame:
+    return quality.gate_by_location(raw, mart, base.places(spark, folder), instant(as_of))
 
 
 def gated_verdicts(spark: SparkSession, folder: str, as_of: str = base.AS_OF) -> DataFrame:
     """Verdicts for every mart day, withheld where the place's gate is closed."""
-    days = serving.with_gate(base.mart(spark, folder), gates(spark, folder, as_of))
+    raw, mart = base.shared_inputs(spark, folder)
+    days = serving.with_gate(mart, gates(spark, folder, as_of, raw, mart))
     served = F.col("gate_open")
     v = with_verdicts(days, Limits.literal(), [*weather.MART_KEY, "gate_open"])
     return v.select(
@@ -41,12 +40,13 @@ def day_lookup(spark: SparkSession, folder: str) -> DataFrame:
 
 def morning_brief(spark: SparkSession, folder: str, as_of: str = base.AS_OF) -> DataFrame:
     """One gated brief per request."""
+    raw, mart = base.shared_inputs(spark, folder)
     return serving.morning_brief(
         read_table(spark, folder, "brief_requests"),
         read_table(spark, folder, "profiles"),
         base.places(spark, folder),
-        base.mart(spark, folder),
-        gates(spark, folder, as_of),
+        mart,
+        gates(spark, folder, as_of, raw, mart),
     )
 
 
@@ -57,10 +57,11 @@ def brief_outcomes(spark: SparkSession, folder: str, as_of: str = base.AS_OF) ->
 
 def profile_morning_page(spark: SparkSession, folder: str, as_of: str = base.AS_OF) -> DataFrame:
     """Every profile's gated page for its own local today."""
+    raw, mart = base.shared_inputs(spark, folder)
     return serving.profile_pages(
         read_table(spark, folder, "profiles"),
         base.places(spark, folder),
-        base.mart(spark, folder),
-        gates(spark, folder, as_of),
+        mart,
+        gates(spark, folder, as_of, raw, mart),
         instant(as_of),
     )

@@ -10,7 +10,8 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_KEY = "spark.checkpoint.dir"
 
@@ -33,3 +34,20 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_workspace(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of a job, under the shared checkpoint folder."""
     return f"{checkpoint_root(spark)}/daybrief/{job}-{uuid.uuid4().hex[:12]}"
+
+
+def materialise(df: DataFrame) -> DataFrame:
+    """Compute df once into the shared checkpoint folder and continue from the stored copy.
+
+    Used where several branches of one plan read the same intermediate result: without it each
+    branch would recompute it, because column pruning gives the branches different plans that
+    cannot share a shuffle. The copy keeps df's partitioning, so key-based work downstream needs
+    no new shuffle, and it survives the loss of executors. df is cached while it is written so
+    it is computed only once.
+    """
+    checkpoint_root(df.sparkSession)
+    df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return df.checkpoint(eager=True)
+    finally:
+        df.unpersist()
