@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from daybrief.operators.quality import range_violation
-from daybrief.sources.payloads import distinct_payloads, parse
+from daybrief.sources.payloads import distinct_payloads, keep_where, parse
 
 
 def normalised_name(c: Column) -> Column:
@@ -53,12 +53,12 @@ def zone_disagreements(payloads: DataFrame, places: DataFrame) -> DataFrame:
     Forecast hours are local to the place's zone from the places table; a document that names
     another zone is reported rather than used to shift hours.
     """
-    p = parse(distinct_payloads(payloads)).filter(F.col("parsed"))
+    p = keep_where(parse(distinct_payloads(payloads)), F.col("parsed"))
     doc_zone = F.col("doc.timezone")
     zones = places.select(F.col("name").alias("location_name"), F.col("timezone").alias("place_timezone"))
     joined = p.select("payload_id", "run_id", "location_name", doc_zone.alias("payload_timezone")).join(
         zones, "location_name"
     )
-    return joined.filter(~F.col("payload_timezone").eqNullSafe(F.col("place_timezone"))).select(
+    return keep_where(joined, ~F.col("payload_timezone").eqNullSafe(F.col("place_timezone"))).select(
         "payload_id", "run_id", "location_name", "payload_timezone", "place_timezone"
     )

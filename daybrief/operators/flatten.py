@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from daybrief import weather
 from daybrief.functions.clock import strict_hour
-from daybrief.sources.payloads import distinct_payloads, parse
+from daybrief.sources.payloads import distinct_payloads, keep_where, parse
 
 MEASURE_ARRAYS = {
     "temperature_c": "temperature_2m",
@@ -46,7 +46,7 @@ def validate(payloads: DataFrame, distinct: bool = True) -> DataFrame:
 
 def quarantine(validated: DataFrame) -> DataFrame:
     """Payloads that cannot be loaded, with the reason and the first bad time element."""
-    return validated.filter(F.col("reason").isNotNull()).select(
+    return keep_where(validated, F.col("reason").isNotNull()).select(
         "payload_id", "run_id", "location_name", "fetched_at", "reason", "bad_value"
     )
 
@@ -57,8 +57,8 @@ def _finite(x: Column) -> Column:
 
 def flatten(validated: DataFrame, keep: tuple[str, ...] = ("payload_id", "run_id", "location_name")) -> DataFrame:
     """One row per time element of each loadable payload, with its 0-based position."""
-    ok = validated.filter(F.col("reason").isNull() & F.col("doc.hourly.time").isNotNull())
-    exploded = ok.select(*keep, "doc", F.posexplode("doc.hourly.time").alias("position", "time"))
+    loadable_times = F.when(F.col("reason").isNull(), F.col("doc.hourly.time"))
+    exploded = validated.select(*keep, "doc", F.posexplode(loadable_times).alias("position", "time"))
 
     def at(name: str) -> Column:
         return _finite(F.get(F.col(f"doc.hourly.{name}"), F.col("position")))
@@ -91,7 +91,7 @@ def shape_audit(validated: DataFrame) -> DataFrame:
         present = arr.isNotNull()
         ragged = ragged | (present & (F.size(arr) != t)) | (~present & (t > 0))
         nulls = nulls + F.coalesce(F.size(F.filter(F.slice(arr, 1, t), lambda x: x.isNull())), F.lit(0))
-    return validated.filter(F.col("parsed")).select(
+    return keep_where(validated, F.col("parsed")).select(
         "payload_id",
         "location_name",
         n_time.cast("int").alias("n_time"),

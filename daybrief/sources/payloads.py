@@ -8,7 +8,7 @@ and each payload_id exactly once however often a write is retried.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -36,8 +36,31 @@ def distinct_payloads(payloads: DataFrame) -> DataFrame:
     return payloads.dropDuplicates(["payload_id"])
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread rows over the session's cores when the scan gave fewer partitions than that.
+
+    Parsing documents is CPU-heavy; a few large input files would otherwise parse in a few
+    tasks. When the scan already yields enough partitions, as on a cluster, nothing is added.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
+def keep_where(df: DataFrame, condition: Column) -> DataFrame:
+    """Rows of a parsed frame where condition holds, with each document parsed once.
+
+    A plain filter above the parse would be pushed below it with the parse expression copied
+    into the predicate once per reference, parsing every document several times. A generator
+    emitting zero or one row per input is not pushed through, so the parse runs once.
+    """
+    return df.select("*", F.explode(F.when(condition, F.array(F.lit(0)))).alias("_kept")).drop("_kept")
+
+
 def parse(payloads: DataFrame) -> DataFrame:
     """Add ``doc`` (the parsed body) and ``parsed`` (the body is a JSON object)."""
+    payloads = spread(payloads)
     doc = F.from_json(
         F.col("body"),
         weather.PAYLOAD_BODY_SCHEMA,
