@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from daybrief import weather
 from daybrief.functions.clock import strict_hour
-from daybrief.sources.payloads import distinct_payloads, keep_where, parse
+from daybrief.sources.payloads import distinct_payloads, keep_where, number, parse
 
 MEASURE_ARRAYS = {
     "temperature_c": "temperature_2m",
@@ -61,7 +61,7 @@ def flatten(validated: DataFrame, keep: tuple[str, ...] = ("payload_id", "run_id
     exploded = validated.select(*keep, "doc", F.posexplode(loadable_times).alias("position", "time"))
 
     def at(name: str) -> Column:
-        return _finite(F.get(F.col(f"doc.hourly.{name}"), F.col("position")))
+        return _finite(number(F.get(F.col(f"doc.hourly.{name}"), F.col("position"))))
 
     rain = F.round(at(MEASURE_ARRAYS["precipitation_prob"]), 0).try_cast("int")
     return exploded.select(

@@ -36,6 +36,16 @@ def distinct_payloads(payloads: DataFrame) -> DataFrame:
     return payloads.dropDuplicates(["payload_id"])
 
 
+def number(text: Column) -> Column:
+    """A JSON scalar read as text, as a double; null when it is not a number."""
+    return text.try_cast("double")
+
+
+def numbers(texts: Column) -> Column:
+    """An array of JSON scalars read as text, as doubles; elements that are not numbers are null."""
+    return F.transform(texts, number)
+
+
 def spread(df: DataFrame) -> DataFrame:
     """Spread rows over the session's cores when the scan gave fewer partitions than that.
 
@@ -75,20 +85,18 @@ def scan(payloads: DataFrame) -> DataFrame:
     p = parse(distinct_payloads(payloads))
     ok = F.col("parsed")
 
-    def field(path: str):
+    def field(path: str) -> Column:
         return F.when(ok, F.col(f"doc.{path}"))
 
     time = field("hourly.time")
     return p.select(
         "payload_id",
         "parsed",
-        field("latitude").alias("latitude"),
-        field("longitude").alias("longitude"),
+        number(field("latitude")).alias("latitude"),
+        number(field("longitude")).alias("longitude"),
         field("timezone").alias("timezone"),
         time.alias("hourly_time"),
-        field("hourly.temperature_2m").alias("temperature_2m"),
-        field("hourly.precipitation_probability").alias("precipitation_probability"),
-        field("hourly.wind_speed_10m").alias("wind_speed_10m"),
+        *[numbers(field(f"hourly.{m}")).alias(m) for m in weather.MEASURE_FIELDS],
         F.coalesce(F.size(time), F.lit(0)).cast("int").alias("n_time"),
         F.when(~ok, F.col("body")).alias("corrupt_body"),
     )

@@ -98,22 +98,21 @@ HEADING_SEPARATOR = " — "
 HEADING_DATE_FORMAT = "EEEE dd MMMM yyyy"
 
 # Fixed schema of a forecast document; unknown keys are ignored, malformed bodies land in the
-# corrupt-record column instead of looking like an empty document.
+# corrupt-record column instead of looking like an empty document. Scalar leaves are read as
+# text and cast afterwards, so one wrongly typed value becomes null instead of failing the
+# whole document.
 CORRUPT_COLUMN = "_corrupt_record"
+MEASURE_FIELDS = ("temperature_2m", "precipitation_probability", "wind_speed_10m")
 PAYLOAD_BODY_SCHEMA = T.StructType(
     [
-        T.StructField("latitude", T.DoubleType()),
-        T.StructField("longitude", T.DoubleType()),
+        T.StructField("latitude", T.StringType()),
+        T.StructField("longitude", T.StringType()),
         T.StructField("timezone", T.StringType()),
         T.StructField(
             "hourly",
             T.StructType(
-                [
-                    T.StructField("time", T.ArrayType(T.StringType())),
-                    T.StructField("temperature_2m", T.ArrayType(T.DoubleType())),
-                    T.StructField("precipitation_probability", T.ArrayType(T.DoubleType())),
-                    T.StructField("wind_speed_10m", T.ArrayType(T.DoubleType())),
-                ]
+                [T.StructField("time", T.ArrayType(T.StringType()))]
+                + [T.StructField(m, T.ArrayType(T.StringType())) for m in MEASURE_FIELDS]
             ),
         ),
         T.StructField(CORRUPT_COLUMN, T.StringType()),

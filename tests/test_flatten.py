@@ -151,3 +151,19 @@ def test_flatten_matches_brute_force_on_table(spark, odd):
     }
     pdf = p.dropDuplicates(["payload_id"]).select("payload_id", "body").toPandas()
     assert spark_rows == _python_flatten(pdf)
+
+
+def test_wrongly_typed_values_become_null_without_failing_the_payload(spark):
+    # A latitude given as text and a word inside a numeric array, made up for the test.
+    body = json.dumps(
+        {"latitude": "north", "hourly": {"time": ["2026-03-01T00:00", "2026-03-01T01:00"], "temperature_2m": ["warm", 3.5]}}
+    )
+    p = payloads(spark, body)
+    assert flat(spark, body) == [
+        (0, ts("2026-03-01 00:00:00"), None, None, None),
+        (1, ts("2026-03-01 01:00:00"), 3.5, None, None),
+    ]
+    row = payload_source.scan(p).first()
+    assert row.parsed is True and row.latitude is None and row.temperature_2m == [None, 3.5]
+    audit = flatten.shape_audit(flatten.validate(p)).first()
+    assert audit.null_elements == 0 and audit.ragged is True

@@ -4,6 +4,7 @@ from pyspark.sql import Observation
 
 from daybrief.operators.latest import latest_per_key
 from daybrief.operators.merge import contract_violations, upsert
+from tests.compare import norm
 from tests.rows import READINGS_SCHEMA, RAW_SCHEMA, day_rows, ts
 
 
@@ -47,7 +48,11 @@ def test_latest_does_not_depend_on_partitioning(spark, odd):
     r = read_table(spark, odd, "readings")
     a = latest_per_key(r).collect()
     b = latest_per_key(r.repartition(13).sortWithinPartitions("row_in_batch")).collect()
-    assert sorted(map(tuple, a), key=str) == sorted(map(tuple, b), key=str)
+
+    def normalised(rows):
+        return sorted((tuple(norm(v) for v in row) for row in rows), key=str)
+
+    assert normalised(a) == normalised(b)
 
 
 def test_contract_violations(spark):
