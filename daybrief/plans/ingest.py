@@ -14,7 +14,7 @@ from daybrief.functions.clock import instant
 from daybrief.operators import flatten, merge, quality, rollup, runs, serving
 from daybrief.operators.latest import latest_per_key as resolve_latest
 from daybrief.plans import base, jobs
-from daybrief.session import new_workspace
+from daybrief.session import materialise, new_workspace
 from daybrief.sources import fanout
 from daybrief.sources import payloads as payload_source
 from daybrief.sources.store import Workspace
@@ -171,10 +171,12 @@ def touched_day_refresh(spark: SparkSession, folder: str, cutoff: str = base.CUT
     in_scope = r.withColumn("_day", F.to_date("valid_at")).join(
         touched.withColumnRenamed("valid_date", "_day"), ["location_name", "_day"], "left_semi"
     ).drop("_day")
-    actions = jobs.mart_actions(
-        resolve_latest(in_scope),
-        resolve_latest(in_scope.filter(F.col("ingested_at") < instant(cutoff))),
-        touched,
+    actions = materialise(
+        jobs.mart_actions(
+            resolve_latest(in_scope),
+            resolve_latest(in_scope.filter(F.col("ingested_at") < instant(cutoff))),
+            touched,
+        )
     )
     jobs.apply_mart_actions(spark, ws, actions, "touched")
     return actions

@@ -18,6 +18,7 @@ from daybrief import weather
 from daybrief.functions.metrics import observed
 from daybrief.operators import flatten, merge, quality, rollup, runs
 from daybrief.operators.latest import latest_by
+from daybrief.session import materialise
 from daybrief.sources import payloads as payload_source
 from daybrief.sources import store
 from daybrief.sources.store import MART_SCHEMA, RAW_SCHEMA, Workspace
@@ -83,7 +84,7 @@ def ingest(spark: SparkSession, ws: Workspace, target: DataFrame, payloads: Data
     try:
         flatten.quarantine(validated).dropDuplicates(["payload_id"]).write.mode("append").parquet(ws.quarantine)
         rows = resolved_rows(validated).join(run_load_times(validated), "run_id")
-        batch = as_raw(rows, F.col("run_loaded_at"))
+        batch = materialise(as_raw(rows, F.col("run_loaded_at")))
         violations = merge.contract_violations(batch)
         batch = merge.block_violating_loads(batch, violations)
         seen = Observation("merged")

@@ -52,6 +52,8 @@ def spread(df: DataFrame) -> DataFrame:
     Parsing documents is CPU-heavy; a few large input files would otherwise parse in a few
     tasks. When the scan already yields enough partitions, as on a cluster, nothing is added.
     """
+    if df.isStreaming:
+        return df
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
         return df.repartition(cores)

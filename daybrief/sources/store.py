@@ -21,20 +21,32 @@ from pyspark.sql import types as T
 from daybrief import weather
 
 PARTITIONS = ["valid_date", "loc_bucket"]
-DEFAULT_BUCKETS = 4
+# Session setting for the number of location buckets per day. It is part of a table's layout:
+# choose it when the tables are created (more buckets make incremental rewrites finer when a day
+# holds many places) and keep it for their lifetime.
+BUCKETS_KEY = "spark.daybrief.locationBuckets"
+DEFAULT_BUCKETS = 1
 
 
-def with_partitions(df: DataFrame, date_col: str, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+def location_buckets(spark: SparkSession) -> int:
+    return int(spark.conf.get(BUCKETS_KEY, str(DEFAULT_BUCKETS)))
+
+
+def with_partitions(df: DataFrame, date_col: str, buckets: int | None = None) -> DataFrame:
     """Add the partition columns: the date of date_col and the location bucket."""
+    n = buckets or location_buckets(df.sparkSession)
     return df.withColumn("valid_date", F.to_date(F.col(date_col))).withColumn(
-        "loc_bucket", F.pmod(F.xxhash64("location_name"), F.lit(buckets)).cast("int")
+        "loc_bucket", F.pmod(F.xxhash64("location_name"), F.lit(n)).cast("int")
     )
 
 
 PARTITION_TYPES = {"valid_date": T.DateType(), "loc_bucket": T.IntegerType(), "key_bucket": T.IntegerType()}
 
 
-def with_key_bucket(df: DataFrame, key: str, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+KEY_BUCKETS = 8
+
+
+def with_key_bucket(df: DataFrame, key: str, buckets: int = KEY_BUCKETS) -> DataFrame:
     """Add key_bucket, a hash bucket of a key column, for keyed tables without a day."""
     return df.withColumn("key_bucket", F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int"))
 

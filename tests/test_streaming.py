@@ -58,13 +58,18 @@ def test_raw_and_mart_streams_survive_restart_repeats_and_emptied_days(spark, od
         .withColumn("source_run_id", F.lit("restatement"))
     )
     ws, land = workspace(tmp_path), Landing(spark, tmp_path, r.schema)
-    land.drop(first)
-    run(jobs.readings_job(spark, land.stream(), ws, ws.path("_cp"), with_mart=True))
-    land.drop(third)
-    land.drop(emptied)
-    land.drop(first)
-    land.drop(second)
-    run(jobs.readings_job(spark, land.stream(), ws, ws.path("_cp"), with_mart=True))
+    spark.conf.set(store.BUCKETS_KEY, "3")
+    try:
+        land.drop(first)
+        run(jobs.readings_job(spark, land.stream(), ws, ws.path("_cp"), with_mart=True))
+        land.drop(third)
+        land.drop(emptied)
+        land.drop(first)
+        land.drop(second)
+        run(jobs.readings_job(spark, land.stream(), ws, ws.path("_cp"), with_mart=True))
+    finally:
+        spark.conf.unset(store.BUCKETS_KEY)
+    assert spark.read.parquet(ws.raw).select("loc_bucket").distinct().count() == 3
     everything = r.unionByName(emptied)
     raw = state.read_raw(spark, ws).select(*weather.RAW_COLUMNS)
     assert rows(raw) == rows(latest_per_key(everything))
