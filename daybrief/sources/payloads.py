@@ -139,5 +139,5 @@ def archive(spark: SparkSession, payloads: DataFrame, path: str) -> int:
     new = batch.join(existing_ids, "payload_id", "left_anti").select(*[f.name for f in ARCHIVE_SCHEMA.fields])
     seen = Observation("archived")
     counted = new.observe(seen, F.count(F.lit(1)).alias("rows"))
-    counted.repartition(*ARCHIVE_PARTITIONS).write.mode("append").partitionBy(*ARCHIVE_PARTITIONS).parquet(path)
+    counted.hint("rebalance", *ARCHIVE_PARTITIONS).write.mode("append").partitionBy(*ARCHIVE_PARTITIONS).parquet(path)
     return observed(seen, "rows")

@@ -1,7 +1,9 @@
 """Stored tables: Parquet datasets partitioned by day and location bucket.
 
 Raw and mart tables are partitioned by ``valid_date`` and ``loc_bucket`` (a hash bucket of the
-location name), so an incremental update rewrites only the partitions its rows touch.
+location name), so an incremental update rewrites only the partitions its rows touch. Writes
+use the rebalance hint: rows stay clustered by partition, so each partition gets few files,
+while adaptive execution splits an oversized partition (a busy day) over several tasks.
 Plain Parquet cannot overwrite a path that the same query reads, so a rewrite first writes the
 new content of the touched partitions to a staging folder of its own, then replaces those
 partitions with a dynamic partition overwrite. Replaying a rewrite gives the same table, which
@@ -72,7 +74,7 @@ def create_table(spark: SparkSession, path: str, schema: T.StructType, partition
 
 def write_full(df: DataFrame, path: str, partitions: list[str] = PARTITIONS) -> None:
     """Replace the whole table with df (which carries the partition columns)."""
-    df.repartition(*partitions).write.mode("overwrite").partitionBy(*partitions).parquet(path)
+    df.hint("rebalance", *partitions).write.mode("overwrite").partitionBy(*partitions).parquet(path)
 
 
 def rewrite_partitions(
@@ -97,11 +99,11 @@ def rewrite_partitions(
         *[F.lit(None).cast(f.dataType).alias(f.name) for f in full.fields if f.name not in partitions], *partitions
     )
     staged = rows.unionByName(markers)
-    staged.repartition(*partitions).write.mode("overwrite").partitionBy(*partitions).parquet(staging)
+    staged.hint("rebalance", *partitions).write.mode("overwrite").partitionBy(*partitions).parquet(staging)
     (
         spark.read.schema(full)
         .parquet(staging)
-        .repartition(*partitions)
+        .hint("rebalance", *partitions)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partitions)
