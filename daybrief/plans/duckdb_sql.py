@@ -424,3 +424,97 @@ FROM d GROUP BY source_run_id"""
 
 STATEMENTS["name_mismatches"] = NAME_MISMATCHES
 STATEMENTS["load_quality"] = LOAD_QUALITY
+
+
+_HOUR_RE = "[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}"
+_BAD_T = f"(t IS NULL OR NOT regexp_full_match(t, '{_HOUR_RE}') OR try_strptime(t, '%Y-%m-%dT%H:%M') IS NULL)"
+
+
+def _arr(path: str) -> str:
+    return (
+        f"CASE WHEN parsed AND json_type(json_extract(body, '$.{path}')) = 'ARRAY' "
+        f"THEN json_extract_string(body, '$.{path}[*]') END"
+    )
+
+
+DOCS = f"""p AS (SELECT DISTINCT ON (payload_id) * FROM payloads ORDER BY payload_id),
+v AS (SELECT *, CASE WHEN json_valid(body) THEN json_type(body) = 'OBJECT' ELSE false END AS parsed FROM p),
+d AS (SELECT *, {_arr('hourly.time')} AS times, {_arr('hourly.temperature_2m')} AS temps,
+             {_arr('hourly.precipitation_probability')} AS rains, {_arr('hourly.wind_speed_10m')} AS winds FROM v),
+q AS (SELECT *, CASE WHEN NOT parsed THEN 'malformed_json'
+                     WHEN len(list_filter(times, lambda t: {_BAD_T})) > 0 THEN 'bad_timestamp' END AS reason,
+             CASE WHEN parsed THEN list_filter(times, lambda t: {_BAD_T})[1] END AS bad_value FROM d)"""
+
+PAYLOAD_QUARANTINE = f"""WITH {DOCS}
+SELECT payload_id, run_id, location_name, fetched_at, reason, bad_value FROM q WHERE reason IS NOT NULL"""
+
+_N = "coalesce(len(times), 0)"
+
+
+def _nulls(a: str) -> str:
+    return f"coalesce(len(list_filter({a}[1:{_N}], lambda x: x IS NULL)), 0)"
+
+
+PAYLOAD_SHAPE_AUDIT = f"""WITH {DOCS}
+SELECT payload_id, location_name, CAST(len(times) AS INT) AS n_time, CAST(len(temps) AS INT) AS n_temperature,
+       CAST(len(rains) AS INT) AS n_precipitation, CAST(len(winds) AS INT) AS n_wind,
+       (temps IS NOT NULL AND len(temps) <> {_N}) OR (temps IS NULL AND {_N} > 0)
+       OR (rains IS NOT NULL AND len(rains) <> {_N}) OR (rains IS NULL AND {_N} > 0)
+       OR (winds IS NOT NULL AND len(winds) <> {_N}) OR (winds IS NULL AND {_N} > 0) AS ragged,
+       CAST({_nulls('temps')} + {_nulls('rains')} + {_nulls('winds')} AS BIGINT) AS null_elements
+FROM q WHERE parsed"""
+
+PAYLOAD_SCAN = f"""WITH {DOCS}
+SELECT payload_id, parsed,
+       CASE WHEN parsed THEN TRY_CAST(json_extract_string(body, '$.latitude') AS DOUBLE) END AS latitude,
+       CASE WHEN parsed THEN TRY_CAST(json_extract_string(body, '$.longitude') AS DOUBLE) END AS longitude,
+       CASE WHEN parsed THEN json_extract_string(body, '$.timezone') END AS timezone,
+       times AS hourly_time,
+       list_transform(temps, lambda x: TRY_CAST(x AS DOUBLE)) AS temperature_2m,
+       list_transform(rains, lambda x: TRY_CAST(x AS DOUBLE)) AS precipitation_probability,
+       list_transform(winds, lambda x: TRY_CAST(x AS DOUBLE)) AS wind_speed_10m,
+       CAST({_N} AS INT) AS n_time,
+       CASE WHEN NOT parsed THEN body END AS corrupt_body
+FROM q"""
+
+FLAT = f"""f AS (
+  SELECT payload_id, run_id, location_name, fetched_at, CAST(pos AS INT) AS position,
+         CAST(try_strptime(times[pos + 1], '%Y-%m-%dT%H:%M') AS TIMESTAMP) AS valid_at,
+         TRY_CAST(temps[pos + 1] AS DOUBLE) AS temperature_c,
+         CAST(round(TRY_CAST(rains[pos + 1] AS DOUBLE)) AS INT) AS precipitation_prob,
+         TRY_CAST(winds[pos + 1] AS DOUBLE) AS wind_speed_kmh
+  FROM (SELECT *, unnest(range(len(times))) AS pos FROM q WHERE reason IS NULL AND times IS NOT NULL))"""
+
+FLATTEN_PAYLOAD = f"""WITH {DOCS}, {FLAT}
+SELECT payload_id, run_id, location_name, position, valid_at, temperature_c, precipitation_prob, wind_speed_kmh FROM f"""
+
+REPLAYED = """replayed AS (
+  SELECT location_name, valid_at, temperature_c, precipitation_prob, wind_speed_kmh, fetched_at AS ingested_at,
+         run_id AS source_run_id
+  FROM (SELECT *, row_number() OVER (PARTITION BY location_name, valid_at
+                                     ORDER BY fetched_at DESC, payload_id DESC, position DESC) AS rn FROM f)
+  WHERE rn = 1)"""
+
+ARCHIVE_REPLAY = f"WITH {DOCS}, {FLAT}, {REPLAYED} SELECT * FROM replayed"
+
+INCREMENTAL_REFRESH = f"""WITH {DOCS}, {FLAT}, {REPLAYED}, {LATEST}
+SELECT * FROM latest l WHERE NOT EXISTS (
+  SELECT 1 FROM replayed r WHERE r.location_name = l.location_name AND r.valid_at = l.valid_at)
+UNION ALL SELECT * FROM replayed"""
+
+_P_STAGED = STAGED.replace("FROM latest", "FROM replayed")
+_P_MART = MART
+PAYLOAD_DAILY_CONDITIONS = f"WITH {DOCS}, {FLAT}, {REPLAYED}, {_P_STAGED}, {_P_MART} SELECT * FROM mart"
+
+STATEMENTS.update(
+    {
+        "payload_quarantine": PAYLOAD_QUARANTINE,
+        "payload_shape_audit": PAYLOAD_SHAPE_AUDIT,
+        "payload_scan": PAYLOAD_SCAN,
+        "flatten_payload": FLATTEN_PAYLOAD,
+        "archive_replay": ARCHIVE_REPLAY,
+        "incremental_refresh": INCREMENTAL_REFRESH,
+        "payload_daily_conditions": PAYLOAD_DAILY_CONDITIONS,
+        "stream_payload_quarantine": PAYLOAD_QUARANTINE,
+    }
+)

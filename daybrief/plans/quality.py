@@ -123,3 +123,24 @@ def load_quality(spark: SparkSession, folder: str) -> DataFrame:
 def zone_disagreements(spark: SparkSession, folder: str) -> DataFrame:
     """Payloads whose timezone field disagrees with the place's zone."""
     return audits.zone_disagreements(read_table(spark, folder, "payloads"), base.places(spark, folder))
+
+
+class GateClosed(RuntimeError):
+    """Serving was refused: at least one blocking check failed."""
+
+
+def run_quality_gate(
+    spark: SparkSession, folder: str, as_of: str = base.AS_OF, zone: str = weather.DEFAULT_ZONE, strict: bool = False
+) -> bool:
+    """Print one report line per check and return whether the gate is open.
+
+    The report has one row per check, so bringing its lines to the driver is bounded. With
+    strict=True a closed gate raises GateClosed, for schedulers that treat it as a failed run.
+    """
+    report = quality_checks(spark, folder, as_of, zone)
+    for row in quality.report_lines(report).collect():
+        print(row.line)
+    outcome = quality.gate(report).first()
+    if strict and not outcome.gate_open:
+        raise GateClosed(f"serving refused: {outcome.summary}")
+    return bool(outcome.gate_open)

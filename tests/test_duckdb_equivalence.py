@@ -6,7 +6,14 @@ from daybrief.plans import duckdb_sql, ingest, marts, quality, serving, streams
 from tests.compare import difference
 
 MODULES = [marts, quality, serving, ingest, streams]
-SLOW = {"stream_raw_merge", "stream_daily_conditions", "stream_gate_by_location", "touched_day_refresh"}
+SLOW = {
+    "stream_raw_merge",
+    "stream_daily_conditions",
+    "stream_gate_by_location",
+    "touched_day_refresh",
+    "archive_replay",
+    "incremental_refresh",
+}
 
 
 def plan(name):

@@ -95,3 +95,15 @@ def test_result_does_not_depend_on_session_time_zone(spark, odd):
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert before == after
+
+
+def test_gate_is_signalled_to_the_caller(spark, odd, capsys):
+    import pytest
+
+    from daybrief.plans import quality as plans
+
+    assert plans.run_quality_gate(spark, odd) is False
+    lines = capsys.readouterr().out.splitlines()
+    assert len(lines) == 5 and any("[FAIL] value_ranges" in line for line in lines)
+    with pytest.raises(plans.GateClosed):
+        plans.run_quality_gate(spark, odd, strict=True)
