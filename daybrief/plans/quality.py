@@ -11,6 +11,7 @@ from daybrief.operators import audits, quality
 from daybrief.operators.rollup import stage_hourly
 from daybrief.sources.tables import read_table
 from daybrief.plans import base
+from daybrief.session import materialise
 
 
 def check_freshness(spark: SparkSession, folder: str, as_of: str = base.AS_OF) -> DataFrame:
@@ -27,7 +28,7 @@ def check_coverage(
 
 def check_completeness(spark: SparkSession, folder: str) -> DataFrame:
     """Mart days with fewer than 20 hours, and the first three of them."""
-    return quality.check_completeness(base.mart(spark, folder))
+    return quality.check_completeness(materialise(base.mart(spark, folder)))
 
 
 def check_ranges(spark: SparkSession, folder: str) -> DataFrame:
@@ -95,7 +96,7 @@ def ranges_by_location(spark: SparkSession, folder: str) -> DataFrame:
 
 def completeness_by_location(spark: SparkSession, folder: str) -> DataFrame:
     """Per-place partial days and the first three of them."""
-    return quality.completeness_by_location(base.mart(spark, folder), base.places(spark, folder))
+    return quality.completeness_by_location(materialise(base.mart(spark, folder)), base.places(spark, folder))
 
 
 def gate_by_location(spark: SparkSession, folder: str, as_of: str = base.AS_OF) -> DataFrame:
