@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from daybrief import weather
 from daybrief.functions.clock import strict_hour
@@ -44,6 +45,18 @@ def validate(payloads: DataFrame, distinct: bool = True) -> DataFrame:
     return p.withColumn("reason", reason).withColumn("bad_value", bad_value)
 
 
+QUARANTINE_SCHEMA = T.StructType(
+    [
+        T.StructField("payload_id", T.LongType()),
+        T.StructField("run_id", T.StringType()),
+        T.StructField("location_name", T.StringType()),
+        T.StructField("fetched_at", T.TimestampNTZType()),
+        T.StructField("reason", T.StringType()),
+        T.StructField("bad_value", T.StringType()),
+    ]
+)
+
+
 def quarantine(validated: DataFrame) -> DataFrame:
     """Payloads that cannot be loaded, with the reason and the first bad time element."""
     return keep_where(validated, F.col("reason").isNotNull()).select(

@@ -10,9 +10,23 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from daybrief import weather
 
+EVENT_SCHEMA = T.StructType(
+    [
+        T.StructField("event_id", T.LongType()),
+        T.StructField("run_id", T.StringType()),
+        T.StructField("source", T.StringType()),
+        T.StructField("kind", T.StringType()),
+        T.StructField("event_at", T.TimestampNTZType()),
+        T.StructField("status", T.StringType()),
+        T.StructField("rows_written", T.IntegerType()),
+        T.StructField("message", T.StringType()),
+    ]
+)
+
 LEDGER_COLUMNS = ["run_id", "source", "started_at", "finished_at", "status", "rows_written", "message"]
 
 

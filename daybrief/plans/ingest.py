@@ -44,7 +44,7 @@ def payload_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """Payloads that cannot be loaded, written to their own table and read back."""
     ws = Workspace(new_workspace(spark, "quarantine"))
     flatten.quarantine(flatten.validate(_payloads(spark, folder))).write.mode("overwrite").parquet(ws.quarantine)
-    return spark.read.parquet(ws.quarantine)
+    return spark.read.schema(flatten.QUARANTINE_SCHEMA).parquet(ws.quarantine)
 
 
 def archive_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
@@ -110,7 +110,7 @@ def run_outcomes(spark: SparkSession, folder: str) -> DataFrame:
     validated = flatten.validate(_payloads(spark, folder), distinct=False)
     outcomes = runs.run_outcomes(validated, flatten.flatten(validated))
     runs.outcome_events(outcomes).write.mode("append").parquet(ws.ledger)
-    events = spark.read.parquet(ws.ledger)
+    events = spark.read.schema(runs.EVENT_SCHEMA).parquet(ws.ledger)
     ledger = runs.run_ledger(events).select("run_id", F.col("status").alias("ledger_status"))
     return outcomes.join(ledger, "run_id").select(
         "run_id", "source", "started_at", "n_payloads", "n_failed", "rows_written", "status", "message"

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from daybrief import weather
 from daybrief.functions.clock import instant
+from daybrief.operators import flatten
 from daybrief.operators.runs import event_maxima
 from daybrief.plans import base
 from daybrief.session import new_workspace
@@ -68,7 +69,7 @@ def stream_payload_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """Quarantined payloads split off a payload stream."""
     ws = Workspace(new_workspace(spark, "stream-quarantine"))
     _run(jobs.quarantine_job(spark, _stream(spark, folder, "payloads"), ws, ws.path("_checkpoint")))
-    return spark.read.parquet(ws.quarantine).drop("batch_id")
+    return jobs.read_split(spark, ws.quarantine, flatten.QUARANTINE_SCHEMA)
 
 
 def incremental_refresh(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,6 +6,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from daybrief import weather
@@ -95,7 +96,7 @@ def read_ledger(spark: SparkSession, ws: Workspace, schema) -> DataFrame:
 def _write_batch_partition(df: DataFrame, path: str, batch_id: int) -> None:
     """Write the micro-batch's rows as its own partition, replacing it if the batch is replayed."""
     (
-        df.withColumn("batch_id", F.lit(batch_id))
+        df.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("batch_id")
@@ -103,12 +104,36 @@ def _write_batch_partition(df: DataFrame, path: str, batch_id: int) -> None:
     )
 
 
+LOADABLE_SCHEMA = T.StructType(
+    [
+        T.StructField("payload_id", T.LongType()),
+        T.StructField("run_id", T.StringType()),
+        T.StructField("location_name", T.StringType()),
+        T.StructField("position", T.IntegerType()),
+        T.StructField("valid_at", T.TimestampNTZType()),
+        T.StructField("temperature_c", T.DoubleType()),
+        T.StructField("precipitation_prob", T.IntegerType()),
+        T.StructField("wind_speed_kmh", T.DoubleType()),
+    ]
+)
+
+
+def read_split(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Rows written by the quarantine split, without the micro-batch column."""
+    full = T.StructType(schema.fields + [T.StructField("batch_id", T.LongType())])
+    return spark.read.schema(full).parquet(path).drop("batch_id")
+
+
 def quarantine_job(
     spark: SparkSession, payloads: DataFrame, ws: Workspace, checkpoint: str, trigger: dict | None = None
 ) -> StreamingQuery:
     """Split arriving payloads into loadable hourly rows and quarantined documents. Payload ids
     already seen are dropped by the stream's de-duplication state."""
     distinct = payloads.dropDuplicates(["payload_id"])
+    for path, schema in [(ws.quarantine, flatten.QUARANTINE_SCHEMA), (ws.path("loadable"), LOADABLE_SCHEMA)]:
+        spark.createDataFrame([], T.StructType(schema.fields + [T.StructField("batch_id", T.LongType())])).write.mode(
+            "append"
+        ).partitionBy("batch_id").parquet(path)
 
     def split_batch(batch: DataFrame, batch_id: int) -> None:
         validated = flatten.validate(batch).persist()

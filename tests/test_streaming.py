@@ -117,10 +117,10 @@ def test_quarantine_stream_ignores_repeated_payloads(spark, odd, tmp_path):
     land.drop(p)
     land.drop(b)
     run(jobs.quarantine_job(spark, land.stream(), ws, ws.path("_cp")))
-    got = spark.read.parquet(ws.quarantine).drop("batch_id")
+    got = jobs.read_split(spark, ws.quarantine, flatten.QUARANTINE_SCHEMA)
     v = flatten.validate(p)
     assert rows(got) == rows(flatten.quarantine(v))
-    assert rows(spark.read.parquet(ws.path("loadable")).drop("batch_id")) == rows(flatten.flatten(v))
+    assert rows(jobs.read_split(spark, ws.path("loadable"), jobs.LOADABLE_SCHEMA)) == rows(flatten.flatten(v))
 
 
 def test_incremental_refresh_equals_batch_replay_on_top_of_readings(spark, odd, tmp_path):
@@ -137,5 +137,5 @@ def test_incremental_refresh_equals_batch_replay_on_top_of_readings(spark, odd,
     assert rows(state.read_raw(spark, ws).select(*weather.RAW_COLUMNS)) == rows(expected)
     mart = store.read_stored(spark, ws.mart, MART_SCHEMA).select(*weather.MART_COLUMNS)
     assert rows(mart) == rows(rollup.daily_conditions(rollup.stage_hourly(expected)))
-    ledger = runs.run_ledger(spark.read.parquet(ws.ledger))
+    ledger = runs.run_ledger(spark.read.schema(runs.EVENT_SCHEMA).parquet(ws.ledger))
     assert ledger.filter(F.col("status") == "success").count() == ledger.count() > 0
