@@ -167,3 +167,17 @@ def test_wrongly_typed_values_become_null_without_failing_the_payload(spark):
     assert row.parsed is True and row.latitude is None and row.temperature_2m == [None, 3.5]
     audit = flatten.shape_audit(flatten.validate(p)).first()
     assert audit.null_elements == 0 and audit.ragged is True
+
+
+def test_documents_read_from_files(spark, tmp_path):
+    from pyspark.sql import functions as F
+
+    folder = tmp_path / "docs"
+    folder.mkdir()
+    (folder / "a.json").write_text(doc(["2026-03-01T00:00"], [1.5]), encoding="utf-8")
+    (folder / "b.json").write_text(json.dumps({"hourly": {"time": ["2026-03-01T01:00"], "temperature_2m": [2.5]}}, indent=2))
+    files = payload_source.scan_files(spark, str(folder))
+    rows = files.select(F.element_at(F.split("file_path", "/"), -1).alias("f"), "body").collect()
+    assert sorted(r.f for r in rows) == ["a.json", "b.json"]
+    parsed = payload_source.parse(files).select(F.col("doc.hourly.temperature_2m").alias("t")).collect()
+    assert sorted(r.t[0] for r in parsed) == ["1.5", "2.5"]
