@@ -98,7 +98,7 @@ def _coverage_figures(mart: DataFrame, today: Column) -> DataFrame:
 
 
 def check_coverage(mart: DataFrame, as_of: Column, zone: str = weather.DEFAULT_ZONE) -> DataFrame:
-    """Blocking: does the mart hold at least one row for today in the reference zone?"""
+    """Blocking: does the mart hold at least one row for today in the check's zone?"""
     today = local_date(as_of, zone)
     passed = F.coalesce(F.col("observed") > 0, F.lit(False))
     return _coverage_figures(mart, today).select(

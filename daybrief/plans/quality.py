@@ -22,7 +22,7 @@ def check_freshness(spark: SparkSession, folder: str, as_of: str = base.AS_OF) -
 def check_coverage(
     spark: SparkSession, folder: str, as_of: str = base.AS_OF, zone: str = weather.DEFAULT_ZONE
 ) -> DataFrame:
-    """Does the mart hold a row for today in the reference zone?"""
+    """Does the mart hold a row for today in the check's zone?"""
     return quality.check_coverage(base.mart(spark, folder), instant(as_of), zone)
 
 

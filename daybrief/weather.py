@@ -58,7 +58,7 @@ MIN_HOURS_PER_DAY = 20
 # Freshness: blocking limit and the warning tier, in hours.
 FRESHNESS_LIMIT_HOURS = 24
 FRESHNESS_WARN_HOURS = 8
-# Reference zone of the table-wide coverage check.
+# Zone whose calendar day the table-wide coverage check uses.
 DEFAULT_ZONE = "America/Sao_Paulo"
 # Source name stamped on payload loads and ledger events.
 SOURCE = "weather"
