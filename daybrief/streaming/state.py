@@ -74,9 +74,10 @@ def merge_raw(spark: SparkSession, ws: Workspace, rows: DataFrame, tag: str) ->
     Only the (day, location bucket) partitions the rows fall in are read and rewritten, and a
     stored row is replaced only by a row of a greater version, so replaying rows changes nothing.
     """
-    batch = store.with_partitions(newest(rows.select(*weather.RAW_COLUMNS, "version")), "valid_at")
+    batch = store.with_partitions(rows.select(*weather.RAW_COLUMNS, "version"), "valid_at")
     parts = batch.select(*store.PARTITIONS).distinct()
     current = store.read_partitions(spark, ws.raw, STREAM_RAW_SCHEMA, parts)
+    # One newest-row pass over stored rows and the whole batch also resolves the batch's repeats.
     merged = newest(current.unionByName(batch))
     store.rewrite_partitions(spark, merged, parts, ws.raw, ws.staging("raw", tag), STREAM_RAW_SCHEMA)
 
