@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 
 from daybrief import weather
 from daybrief.functions.clock import strict_hour
-from daybrief.sources.payloads import distinct_payloads, keep_where, number, parse
+from daybrief.sources.payloads import distinct_payloads, keep_where, length, number, parse
 
 MEASURE_ARRAYS = {
     "temperature_c": "temperature_2m",
@@ -39,7 +39,7 @@ def validate(payloads: DataFrame, distinct: bool = True) -> DataFrame:
     p = parse(distinct_payloads(payloads) if distinct else payloads)
     time = F.col("doc.hourly.time")
     bad = F.filter(time, _bad_time)
-    has_bad = F.coalesce(F.size(bad) > 0, F.lit(False))
+    has_bad = F.coalesce(length(bad) > 0, F.lit(False))
     reason = F.when(~F.col("parsed"), F.lit("malformed_json")).when(has_bad, F.lit("bad_timestamp"))
     bad_value = F.when(F.col("parsed") & has_bad, F.get(bad, 0))
     return p.withColumn("reason", reason).withColumn("bad_value", bad_value)
@@ -90,8 +90,7 @@ def flatten(validated: DataFrame, keep: tuple[str, ...] = ("payload_id", "run_id
 def shape_audit(validated: DataFrame) -> DataFrame:
     """Per parsed payload: array lengths, whether they are ragged, and null measure elements."""
     h = "doc.hourly"
-    n_time = F.size(F.col(f"{h}.time"))
-    n_time = F.when(F.col(f"{h}.time").isNotNull(), n_time)
+    n_time = length(F.col(f"{h}.time"))
     lengths = {
         "n_temperature": F.col(f"{h}.temperature_2m"),
         "n_precipitation": F.col(f"{h}.precipitation_probability"),
@@ -102,13 +101,13 @@ def shape_audit(validated: DataFrame) -> DataFrame:
     nulls = F.lit(0)
     for arr in lengths.values():
         present = arr.isNotNull()
-        ragged = ragged | (present & (F.size(arr) != t)) | (~present & (t > 0))
-        nulls = nulls + F.coalesce(F.size(F.filter(F.slice(arr, 1, t), lambda x: x.isNull())), F.lit(0))
+        ragged = ragged | (present & (length(arr) != t)) | (~present & (t > 0))
+        nulls = nulls + F.coalesce(length(F.filter(F.slice(arr, 1, t), lambda x: x.isNull())), F.lit(0))
     return keep_where(validated, F.col("parsed")).select(
         "payload_id",
         "location_name",
         n_time.cast("int").alias("n_time"),
-        *[F.when(a.isNotNull(), F.size(a)).cast("int").alias(name) for name, a in lengths.items()],
+        *[length(a).cast("int").alias(name) for name, a in lengths.items()],
         ragged.alias("ragged"),
         nulls.cast("bigint").alias("null_elements"),
     )

@@ -36,6 +36,11 @@ def distinct_payloads(payloads: DataFrame) -> DataFrame:
     return payloads.dropDuplicates(["payload_id"])
 
 
+def length(array: Column) -> Column:
+    """Number of elements; null for a null array whatever the session's ANSI setting."""
+    return F.when(array.isNotNull(), F.size(array))
+
+
 def number(text: Column) -> Column:
     """A JSON scalar read as text, as a double; null when it is not a number."""
     return text.try_cast("double")
@@ -99,7 +104,7 @@ def scan(payloads: DataFrame) -> DataFrame:
         field("timezone").alias("timezone"),
         time.alias("hourly_time"),
         *[numbers(field(f"hourly.{m}")).alias(m) for m in weather.MEASURE_FIELDS],
-        F.coalesce(F.size(time), F.lit(0)).cast("int").alias("n_time"),
+        F.coalesce(length(time), F.lit(0)).cast("int").alias("n_time"),
         F.when(~ok, F.col("body")).alias("corrupt_body"),
     )
 

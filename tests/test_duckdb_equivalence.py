@@ -36,3 +36,12 @@ def test_plan_matches_duckdb(spark, request, which, name):
 @pytest.mark.parametrize("name", sorted(SLOW))
 def test_stored_plan_matches_duckdb(spark, odd, name):
     assert difference(plan(name)(spark, odd), odd, duckdb_sql.STATEMENTS[name]) == ""
+
+
+@pytest.mark.parametrize("name", ["payload_scan", "payload_shape_audit", "daily_conditions", "morning_brief"])
+def test_plan_does_not_depend_on_ansi_mode(spark, odd, name):
+    spark.conf.set("spark.sql.ansi.enabled", "false")
+    try:
+        assert difference(plan(name)(spark, odd), odd, duckdb_sql.STATEMENTS[name]) == ""
+    finally:
+        spark.conf.unset("spark.sql.ansi.enabled")
