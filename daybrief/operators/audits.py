@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from daybrief import weather
+from daybrief.functions.numbers import max1, mean1
 from daybrief.operators.quality import range_violation
 from daybrief.sources.payloads import distinct_payloads, keep_where, parse
 
@@ -62,3 +64,32 @@ def zone_disagreements(payloads: DataFrame, places: DataFrame) -> DataFrame:
     return keep_where(joined, ~F.col("payload_timezone").eqNullSafe(F.col("place_timezone"))).select(
         "payload_id", "run_id", "location_name", "payload_timezone", "place_timezone"
     )
+
+
+def restatement_drift(readings: DataFrame) -> DataFrame:
+    """Per location and day: how far each hour's newest forecast moved from the first one loaded.
+
+    Per key, the first and the newest row come from one grouped aggregate (min_by and max_by over
+    the restatement order), which Spark pre-aggregates before the shuffle. A temperature change
+    counts only when both values are plausible; changes are rounded like the mart.
+    """
+    order = F.struct("ingested_at", "source_run_id", "row_in_batch")
+    values = F.struct("temperature_c", "precipitation_prob")
+    per_key = readings.groupBy(*weather.KEY).agg(
+        F.min_by(values, order).alias("first"),
+        F.max_by(values, order).alias("last"),
+        F.count_distinct("source_run_id").alias("loads"),
+    )
+
+    def plausible(t: Column) -> Column:
+        return F.when(t.between(weather.TEMP_MIN_C, weather.TEMP_MAX_C) & ~F.isnan(t), t)
+
+    temp_change = F.abs(plausible(F.col("last.temperature_c")) - plausible(F.col("first.temperature_c")))
+    rain_change = F.abs(F.col("last.precipitation_prob") - F.col("first.precipitation_prob"))
+    return per_key.groupBy("location_name", F.to_date("valid_at").alias("valid_date")).agg(
+        F.count(F.lit(1)).alias("hours"),
+        F.max("loads").alias("max_loads"),
+        mean1(temp_change).alias("mean_abs_temp_change_c"),
+        max1(temp_change).alias("max_abs_temp_change_c"),
+        F.max(rain_change).alias("max_abs_rain_change"),
+    )

@@ -313,12 +313,12 @@ PROFILE_MORNING_PAGE = f"""{PLACES_BASE}, {GATES}, fr AS (
 {_page("profile_id, location_name, day", "fr")}"""
 
 RUN_LEDGER = """WITH e AS (SELECT DISTINCT * FROM run_log),
-s AS (SELECT run_id, arg_max(source, (event_at, event_id)) AS source, max(event_at) AS started_at
+s AS (SELECT run_id, arg_max_null(source, (event_at, event_id)) AS source, max(event_at) AS started_at
       FROM e WHERE kind = 'start' GROUP BY ALL),
-f AS (SELECT e.run_id, arg_max(e.event_at, (e.event_at, e.event_id)) AS finished_at,
-             arg_max(e.status, (e.event_at, e.event_id)) AS status,
-             arg_max(e.rows_written, (e.event_at, e.event_id)) AS rows_written,
-             arg_max(e.message, (e.event_at, e.event_id)) AS message
+f AS (SELECT e.run_id, arg_max_null(e.event_at, (e.event_at, e.event_id)) AS finished_at,
+             arg_max_null(e.status, (e.event_at, e.event_id)) AS status,
+             arg_max_null(e.rows_written, (e.event_at, e.event_id)) AS rows_written,
+             arg_max_null(e.message, (e.event_at, e.event_id)) AS message
       FROM e JOIN s ON s.run_id = e.run_id AND e.event_at >= s.started_at WHERE e.kind = 'finish' GROUP BY ALL)
 SELECT s.run_id, s.source, s.started_at, f.finished_at, coalesce(f.status, 'running') AS status,
        f.rows_written, substr(f.message, 1, 500) AS message
@@ -518,3 +518,21 @@ STATEMENTS.update(
         "stream_payload_quarantine": PAYLOAD_QUARANTINE,
     }
 )
+
+
+_PLAUSIBLE = "CASE WHEN {t} BETWEEN -60 AND 60 AND NOT isnan({t}) THEN {t} END"
+_CHANGE = "abs(" + _PLAUSIBLE.format(t="l_t") + " - " + _PLAUSIBLE.format(t="f_t") + ")"
+RESTATEMENT_DRIFT = f"""WITH k AS (
+  SELECT location_name, valid_at,
+         arg_min_null(temperature_c, (ingested_at, source_run_id, row_in_batch)) AS f_t,
+         arg_max_null(temperature_c, (ingested_at, source_run_id, row_in_batch)) AS l_t,
+         arg_min_null(precipitation_prob, (ingested_at, source_run_id, row_in_batch)) AS f_p,
+         arg_max_null(precipitation_prob, (ingested_at, source_run_id, row_in_batch)) AS l_p,
+         count(DISTINCT source_run_id) AS loads
+  FROM readings GROUP BY location_name, valid_at)
+SELECT location_name, CAST(valid_at AS DATE) AS valid_date, count(*) AS hours, max(loads) AS max_loads,
+       {_mean1(_CHANGE)} AS mean_abs_temp_change_c, {_round1(f"max({_finite(_CHANGE)})")} AS max_abs_temp_change_c,
+       max(abs(l_p - f_p)) AS max_abs_rain_change
+FROM k GROUP BY location_name, CAST(valid_at AS DATE)"""
+
+STATEMENTS["restatement_drift"] = RESTATEMENT_DRIFT

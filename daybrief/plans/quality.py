@@ -121,6 +121,11 @@ def load_quality(spark: SparkSession, folder: str) -> DataFrame:
     return audits.load_quality(base.readings(spark, folder))
 
 
+def restatement_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Per location and day: how far the newest forecast of each hour moved from the first."""
+    return audits.restatement_drift(base.readings(spark, folder))
+
+
 def zone_disagreements(spark: SparkSession, folder: str) -> DataFrame:
     """Payloads whose timezone field disagrees with the place's zone."""
     return audits.zone_disagreements(read_table(spark, folder, "payloads"), base.places(spark, folder))

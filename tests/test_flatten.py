@@ -69,6 +69,7 @@ def test_empty_payloads_give_no_rows_and_no_failure(spark):
     ["2026-13-01T00:00", "2026-03-01T00:00-03:00", "", "2026-02-30T01:00", "2026-03-01 00:00", "2026-03-01T24:00", None],
 )
 def test_bad_time_fails_the_whole_payload(spark, bad):
+    # Corrupted time elements, made up for the test.
     body = doc(["2026-03-01T00:00", bad, "also bad"], [1.0, 2.0, 3.0])
     v = flatten.validate(payloads(spark, body))
     assert flatten.flatten(v).count() == 0
@@ -84,6 +85,7 @@ def test_malformed_json_is_quarantined(spark):
 
 
 def test_scan_keeps_corrupt_body_visible(spark):
+    # A corrupted body, made up for the test.
     p = payloads(spark, "{not json", doc(["2026-03-01T00:00"], [20.0]))
     rows = {r.payload_id: r for r in payload_source.scan(p).collect()}
     assert rows[0].parsed is False and rows[0].corrupt_body == "{not json" and rows[0].n_time == 0

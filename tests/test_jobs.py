@@ -69,7 +69,7 @@ def test_touched_days_applied_to_old_mart_give_new_mart(spark, odd, tmp_path):
     r = read_table(spark, odd, "readings")
     cutoff = instant("2026-04-01 00:00:00")
     old = r.filter(F.col("ingested_at") < cutoff)
-    # Make a later load that empties one day: every hour restated as implausible.
+    # A later load that empties one day (every hour restated as implausible), made up for the test.
     victim = old.select("location_name", F.to_date("valid_at").alias("d")).orderBy("location_name", "d").first()
     emptied = (
         r.filter((F.col("location_name") == victim.location_name) & (F.to_date("valid_at") == victim.d))
