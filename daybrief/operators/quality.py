@@ -388,9 +388,31 @@ def completeness_by_location(mart: DataFrame, places: DataFrame) -> DataFrame:
     )
 
 
-def _place_figures(raw: DataFrame, mart: DataFrame, places: DataFrame, as_of: Column) -> DataFrame:
+def day_figures(raw: DataFrame) -> DataFrame:
+    """Per location and day of valid_at: newest ingest, out-of-range rows and repeated keys.
+
+    A small table (one row per place and day) from which per-place raw figures can be rebuilt
+    without reading the raw table again.
+    """
+    return key_profile(raw).groupBy("location_name", F.to_date("valid_at").alias("valid_date")).agg(
+        F.max("latest_ingested_at").alias("latest_ingested_at"),
+        F.coalesce(F.sum("bad_rows"), F.lit(0)).cast("bigint").alias("bad_rows"),
+        F.count_if(F.col("n_rows") > 1).alias("duplicate_keys"),
+    )
+
+
+def location_figures_from_days(days: DataFrame) -> DataFrame:
+    """Per-location raw figures from per-day figures."""
+    return days.groupBy("location_name").agg(
+        F.max("latest_ingested_at").alias("latest_ingested_at"),
+        F.sum("bad_rows").cast("bigint").alias("bad_rows"),
+        F.sum("duplicate_keys").cast("bigint").alias("duplicate_keys"),
+    )
+
+
+def _place_figures(per_location: DataFrame, mart: DataFrame, places: DataFrame, as_of: Column) -> DataFrame:
     """Per place: freshness, coverage, range and grain figures in one frame."""
-    figures = _by_name(places.select("place_id", "name"), raw_figures_by_location(raw))
+    figures = _by_name(places.select("place_id", "name"), per_location)
     coverage = coverage_by_location(mart, places, as_of).select(
         F.col("place_id").alias("c_place_id"), F.col("observed").alias("today_rows")
     )
@@ -403,7 +425,12 @@ def _failed_names(flags: list[tuple[str, Column]]) -> Column:
 
 def gate_by_location(raw: DataFrame, mart: DataFrame, places: DataFrame, as_of: Column) -> DataFrame:
     """Per place: open only if freshness, coverage, ranges and grain all pass."""
-    f = _place_figures(raw, mart, places, as_of)
+    return gate_from_figures(raw_figures_by_location(raw), mart, places, as_of)
+
+
+def gate_from_figures(per_location: DataFrame, mart: DataFrame, places: DataFrame, as_of: Column) -> DataFrame:
+    """The per-place gate from per-location raw figures and the mart."""
+    f = _place_figures(per_location, mart, places, as_of)
     fresh = _fresh(F.col("latest_ingested_at"), as_of)
     covered = F.coalesce(F.col("today_rows") > 0, F.lit(False))
     in_range = F.coalesce(F.col("bad_rows"), F.lit(0)) == 0
@@ -423,7 +450,7 @@ def gate_by_location(raw: DataFrame, mart: DataFrame, places: DataFrame, as_of:
 
 def quality_report_by_location(raw: DataFrame, mart: DataFrame, places: DataFrame, as_of: Column) -> DataFrame:
     """The five checks per place, one row per place and check, with severity."""
-    f = _place_figures(raw, mart, places, as_of)
+    f = _place_figures(raw_figures_by_location(raw), mart, places, as_of)
     comp = completeness_by_location(mart, places).select(
         F.col("place_id").alias("k_place_id"), F.col("observed").alias("partial_days")
     )

@@ -46,6 +46,7 @@ def readings_job(
             if with_mart or places is not None:
                 state.update_mart(session, ws, state.touched_days(rows), tag)
             if places is not None:
+                state.update_day_figures(session, ws, state.touched_days(rows), tag)
                 state.update_gates(session, ws, places, rows.select("location_name").distinct(), as_of, tag)
         finally:
             rows.unpersist()

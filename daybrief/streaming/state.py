@@ -116,14 +116,45 @@ def update_mart(spark: SparkSession, ws: Workspace, touched: DataFrame, tag: str
 
 
 GATE_PARTITIONS = ["key_bucket"]
+DAY_FIGURES_SCHEMA = T.StructType(
+    [
+        T.StructField("location_name", T.StringType()),
+        T.StructField("valid_date", T.DateType()),
+        T.StructField("latest_ingested_at", T.TimestampNTZType()),
+        T.StructField("bad_rows", T.LongType()),
+        T.StructField("duplicate_keys", T.LongType()),
+    ]
+)
+
+
+def update_day_figures(spark: SparkSession, ws: Workspace, touched: DataFrame, tag: str) -> None:
+    """Recompute the raw figures of the touched location-days from the stored raw table and
+    rewrite their partitions of the day-figures table."""
+    days = store.with_partitions(touched, "valid_date")
+    parts = days.select(*store.PARTITIONS).distinct()
+    raw = store.read_partitions(spark, ws.raw, STREAM_RAW_SCHEMA, parts)
+    raw = raw.withColumn("_day", F.to_date("valid_at")).join(
+        days.select("location_name", F.col("valid_date").alias("_day")), ["location_name", "_day"], "left_semi"
+    )
+    fresh = quality.day_figures(raw.select(*weather.RAW_COLUMNS))
+    old = store.read_partitions(spark, ws.path("day_figures"), DAY_FIGURES_SCHEMA, parts).join(
+        days.select(*weather.MART_KEY), weather.MART_KEY, "left_anti"
+    )
+    content = store.with_partitions(fresh, "valid_date").unionByName(old)
+    store.rewrite_partitions(
+        spark, content, parts, ws.path("day_figures"), ws.staging("day_figures", tag), DAY_FIGURES_SCHEMA
+    )
 
 
 def gate_rows(spark: SparkSession, ws: Workspace, places: DataFrame, as_of: Column) -> DataFrame:
-    """gate_by_location for the given places over the stored raw and mart tables."""
+    """gate_by_location for the given places, from the day-figures table and the stored mart.
+
+    Both hold one row per place and day, so no raw rows are read here.
+    """
     names = places.select(F.col("name").alias("location_name"))
-    raw = read_raw(spark, ws).join(names, "location_name", "left_semi").select(*weather.RAW_COLUMNS)
+    days = store.read_stored(spark, ws.path("day_figures"), DAY_FIGURES_SCHEMA).join(names, "location_name", "left_semi")
     mart = store.read_stored(spark, ws.mart, MART_SCHEMA).join(names, "location_name", "left_semi")
-    return quality.gate_by_location(raw, mart, places, as_of)
+    return quality.gate_from_figures(quality.location_figures_from_days(days), mart, places, as_of)
 
 
 def update_gates(spark: SparkSession, ws: Workspace, places: DataFrame, names: DataFrame, as_of: Column, tag: str) -> None:
@@ -141,6 +172,7 @@ def update_gates(spark: SparkSession, ws: Workspace, places: DataFrame, names: D
 def init_gates(spark: SparkSession, ws: Workspace, places: DataFrame, as_of: Column) -> None:
     """Give every place without a gate row one computed from the current stored tables."""
     store.create_table(spark, ws.path("gate"), GATE_SCHEMA, GATE_PARTITIONS)
+    store.create_table(spark, ws.path("day_figures"), DAY_FIGURES_SCHEMA)
     have = store.read_stored(spark, ws.path("gate"), GATE_SCHEMA, GATE_PARTITIONS, "place_id").select("place_id")
     missing = places.join(have, "place_id", "left_anti")
     fresh = store.with_key_bucket(gate_rows(spark, ws, missing, as_of), "place_id")
