@@ -7,11 +7,10 @@ small batch is broadcast by adaptive execution and the large target is never shu
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from daybrief import weather
-from daybrief.operators.latest import latest_by
 
 
 def upsert(target: DataFrame, batch: DataFrame, observation: Observation | None = None) -> DataFrame:
@@ -29,11 +28,6 @@ def upsert(target: DataFrame, batch: DataFrame, observation: Observation | None
     return kept.unionByName(rows)
 
 
-def resolve_loads(rows: DataFrame, order: list[Column]) -> DataFrame:
-    """Many ordered loads into one batch: per key, the row of the last load (by ``order``)."""
-    return latest_by(rows, weather.KEY, order)
-
-
 def contract_violations(rows: DataFrame, load: str = "source_run_id") -> DataFrame:
     """Rows that would break the raw table's write contract, per load.
 

@@ -40,13 +40,6 @@ def event_maxima(events: DataFrame) -> DataFrame:
     )
 
 
-def merge_maxima(a: DataFrame, b: DataFrame) -> DataFrame:
-    """Combine two event-maxima frames into one (the fold is associative and idempotent)."""
-    return a.unionByName(b).groupBy("run_id").agg(
-        F.max("last_start").alias("last_start"), F.max("last_finish").alias("last_finish")
-    )
-
-
 def ledger_from_maxima(maxima: DataFrame) -> DataFrame:
     """One row per run with a start; runs only ever finished are ignored."""
     s, f = F.col("last_start"), F.col("last_finish")

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from daybrief import weather
 from daybrief.functions.metrics import observed
-from daybrief.operators import flatten, merge, quality, rollup, runs
+from daybrief.operators import flatten, merge, rollup, runs
 from daybrief.operators.latest import latest_by
 from daybrief.session import materialise
 from daybrief.sources import payloads as payload_source
@@ -162,7 +162,3 @@ def apply_mart_actions(spark: SparkSession, ws: Workspace, actions: DataFrame, t
 
 def record_report(report: DataFrame, ws: Workspace) -> None:
     report.write.mode("append").parquet(ws.report)
-
-
-def gate_by_location(raw: DataFrame, mart: DataFrame, places: DataFrame, as_of: Column) -> DataFrame:
-    return quality.gate_by_location(raw, mart, places, as_of)
