@@ -44,3 +44,20 @@ def test_payloads_are_parsed_once_per_row(spark, small):
     plan = executed(ingest.flatten_payload(spark, small))
     filters = [line for line in plan.splitlines() if line.strip().startswith(("+- Filter", "Filter"))]
     assert all("from_json" not in f for f in filters)
+
+
+def test_archive_retry_reads_only_the_batch_days(spark, small, tmp_path):
+    from pyspark.sql import functions as F
+
+    from daybrief.sources import payloads as ps
+    from daybrief.sources.tables import read_table
+
+    path = str(tmp_path / "archive")
+    p = read_table(spark, small, "payloads")
+    ps.archive(spark, p, path)
+    batch = ps.distinct_payloads(p).select(*ps.PAYLOAD_COLUMNS, F.to_date("fetched_at").alias("ingest_date"))
+    existing = ps.read_archive(spark, path).join(
+        batch.select(*ps.ARCHIVE_PARTITIONS).distinct(), ps.ARCHIVE_PARTITIONS, "left_semi"
+    )
+    plan = executed(batch.join(existing.select("payload_id"), "payload_id", "left_anti"))
+    assert "dynamicpruningexpression" in plan
