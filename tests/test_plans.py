@@ -55,7 +55,9 @@ def test_archive_retry_reads_only_the_batch_days(spark, small, tmp_path):
     path = str(tmp_path / "archive")
     p = read_table(spark, small, "payloads")
     ps.archive(spark, p, path)
-    batch = ps.distinct_payloads(p).select(*ps.PAYLOAD_COLUMNS, F.to_date("fetched_at").alias("ingest_date"))
+    day = F.to_date("fetched_at")
+    retried = p.filter(day == p.select(F.min(day)).first()[0])
+    batch = ps.distinct_payloads(retried).select(*ps.PAYLOAD_COLUMNS, day.alias("ingest_date"))
     existing = ps.read_archive(spark, path).join(
         batch.select(*ps.ARCHIVE_PARTITIONS).distinct(), ps.ARCHIVE_PARTITIONS, "left_semi"
     )
