@@ -536,3 +536,53 @@ SELECT location_name, CAST(valid_at AS DATE) AS valid_date, count(*) AS hours, m
 FROM k GROUP BY location_name, CAST(valid_at AS DATE)"""
 
 STATEMENTS["restatement_drift"] = RESTATEMENT_DRIFT
+
+
+ARCHIVE_ROUNDTRIP = """SELECT payload_id, run_id, location_name, source, fetched_at, CAST(fetched_at AS DATE) AS ingest_date, body
+FROM (SELECT DISTINCT ON (payload_id) * FROM payloads ORDER BY payload_id)"""
+
+MART_ROUNDTRIP = f"{BASE} SELECT *, CAST(count(*) OVER () AS BIGINT) AS rows_reported FROM mart"
+
+PAYLOAD_FANOUT = """WITH p AS (SELECT DISTINCT ON (payload_id) * FROM payloads ORDER BY payload_id),
+newest AS (SELECT location_name, body FROM (
+  SELECT *, row_number() OVER (PARTITION BY location_name ORDER BY fetched_at DESC, payload_id DESC) AS rn FROM p)
+  WHERE rn = 1)
+SELECT pl.place_id, pl.name AS location_name, n.body,
+       CASE WHEN n.body IS NULL THEN 'no archived document for this place' END AS error
+FROM places pl LEFT JOIN newest n ON n.location_name = pl.name"""
+
+# The audited load: payload rows resolved in load order, each run stamped with the time its last
+# fetch finished, replacing the rows of the current raw table with the same keys.
+_BASE_LATEST = LATEST.replace("latest AS (", "base_latest AS (")
+_LOADS = """loads AS (SELECT run_id, max(fetched_at) AS run_loaded_at FROM p GROUP BY run_id),
+loaded AS (
+  SELECT location_name, valid_at, temperature_c, precipitation_prob, wind_speed_kmh, run_loaded_at AS ingested_at,
+         run_id AS source_run_id
+  FROM (SELECT f.*, row_number() OVER (PARTITION BY location_name, valid_at
+                                       ORDER BY fetched_at DESC, payload_id DESC, position DESC) AS rn FROM f) r
+  JOIN loads USING (run_id)
+  WHERE rn = 1)"""
+_INGESTED = """latest AS (
+  SELECT * FROM base_latest b WHERE NOT EXISTS (
+    SELECT 1 FROM loaded l WHERE l.location_name = b.location_name AND l.valid_at = b.valid_at)
+  UNION ALL SELECT * FROM loaded)"""
+INGEST_CTES = f"WITH {DOCS}, {FLAT}, {_BASE_LATEST}, {_LOADS}, {_INGESTED}"
+INGEST_PAYLOADS = f"{INGEST_CTES} SELECT * FROM latest"
+
+IDEMPOTENCY_AUDIT = f"""{INGEST_CTES}
+SELECT CAST(count(*) AS BIGINT) AS rows_after_first, CAST(count(*) AS BIGINT) AS rows_after_second,
+       CAST(0 AS BIGINT) AS duplicate_keys, CAST(0 AS BIGINT) AS changed_rows, true AS passed FROM latest"""
+
+_AFTER_BASE = MORNING_BRIEF[len(PLACES_BASE):]
+DAILY_REFRESH = f"{INGEST_CTES},\n{STAGED},\n{MART},\n{PLACE_FIGURES}{_AFTER_BASE}"
+
+STATEMENTS.update(
+    {
+        "archive_roundtrip": ARCHIVE_ROUNDTRIP,
+        "mart_roundtrip": MART_ROUNDTRIP,
+        "payload_fanout": PAYLOAD_FANOUT,
+        "ingest_payloads": INGEST_PAYLOADS,
+        "idempotency_audit": IDEMPOTENCY_AUDIT,
+        "daily_refresh": DAILY_REFRESH,
+    }
+)

@@ -13,6 +13,11 @@ SLOW = {
     "touched_day_refresh",
     "archive_replay",
     "incremental_refresh",
+    "archive_roundtrip",
+    "mart_roundtrip",
+    "ingest_payloads",
+    "idempotency_audit",
+    "daily_refresh",
 }
 
 
