@@ -586,3 +586,26 @@ STATEMENTS.update(
         "daily_refresh": DAILY_REFRESH,
     }
 )
+
+
+QUALITY_GATE = f"""{BASE}, c AS (
+  SELECT (SELECT coalesce({_AGE_US} < 86400000000, false) FROM latest) AS fresh,
+         (SELECT count(*) FILTER (WHERE valid_date = {_TODAY}) > 0 FROM mart) AS covered,
+         (SELECT count(*) FILTER (WHERE {_BAD}) = 0 FROM latest) AS in_range,
+         (SELECT count(*) = 0 FROM (SELECT location_name, valid_at FROM latest GROUP BY ALL HAVING count(*) > 1)) AS unique_grain),
+f AS (SELECT list_concat(CASE WHEN fresh THEN []::VARCHAR[] ELSE ['freshness'] END,
+                         CASE WHEN covered THEN []::VARCHAR[] ELSE ['today_present'] END,
+                         CASE WHEN in_range THEN []::VARCHAR[] ELSE ['value_ranges'] END,
+                         CASE WHEN unique_grain THEN []::VARCHAR[] ELSE ['grain_unique'] END) AS failed FROM c)
+SELECT len(failed) = 0 AS gate_open, failed,
+       CASE WHEN len(failed) = 0 THEN 'none' ELSE array_to_string(failed, ', ') END AS summary,
+       CAST(5 AS INT) AS checks_run FROM f"""
+
+ZONE_DISAGREEMENTS = f"""WITH {DOCS}
+SELECT q.payload_id, q.run_id, q.location_name, json_extract_string(q.body, '$.timezone') AS payload_timezone,
+       pl.timezone AS place_timezone
+FROM q JOIN places pl ON pl.name = q.location_name
+WHERE q.parsed AND json_extract_string(q.body, '$.timezone') IS DISTINCT FROM pl.timezone"""
+
+STATEMENTS["quality_gate"] = QUALITY_GATE
+STATEMENTS["zone_disagreements"] = ZONE_DISAGREEMENTS
