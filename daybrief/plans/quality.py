@@ -144,7 +144,8 @@ def run_quality_gate(
     strict=True a closed gate raises GateClosed, for schedulers that treat it as a failed run.
     """
     report = quality_checks(spark, folder, as_of, zone)
-    for row in quality.report_lines(report).collect():
+    lines = quality.report_lines(report).collect()
+    for row in sorted(lines, key=lambda r: weather.CHECKS.index(r.name)):
         print(row.line)
     outcome = quality.gate(report).first()
     if strict and not outcome.gate_open:
