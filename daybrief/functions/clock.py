@@ -22,6 +22,10 @@ def instant(value: str | dt.datetime | Column) -> Column:
     return F.lit(value).cast("timestamp_ntz")
 
 
+#: Offsets, which the JVM takes for zones though they name none.
+OFFSET_PATTERN = r"^(Z|(UTC|GMT|UT)?[+-].*)$"
+
+
 def known_zone(zone: Column | str) -> Column:
     """The zone name when it is a known zone id, else null.
 
@@ -35,7 +39,8 @@ def known_zone(zone: Column | str) -> Column:
         except (zoneinfo.ZoneInfoNotFoundError, ValueError):
             return F.lit(None).cast("string")
         return F.lit(zone)
-    return F.when(F.call_function("try_reflect", F.lit("java.time.ZoneId"), F.lit("of"), zone).isNotNull(), zone)
+    known = F.call_function("try_reflect", F.lit("java.time.ZoneId"), F.lit("of"), zone).isNotNull()
+    return F.when(~zone.rlike(OFFSET_PATTERN) & known, zone)
 
 
 def local_wall_clock(utc: Column, zone: Column | str) -> Column:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from daybrief import weather
 from daybrief.functions.numbers import max1, mean1
 from daybrief.operators.quality import range_violation
-from daybrief.sources.payloads import distinct_payloads, keep_where, parse
+from daybrief.sources.payloads import keep_where, parse
 
 
 def normalised_name(c: Column) -> Column:
@@ -55,7 +55,7 @@ def zone_disagreements(payloads: DataFrame, places: DataFrame) -> DataFrame:
     Forecast hours are local to the place's zone from the places table; a document that names
     another zone is reported rather than used to shift hours.
     """
-    p = keep_where(parse(distinct_payloads(payloads)), F.col("parsed"))
+    p = keep_where(parse(payloads), F.col("parsed"))
     doc_zone = F.col("doc.timezone")
     zones = places.select(F.col("name").alias("location_name"), F.col("timezone").alias("place_timezone"))
     joined = p.select("payload_id", "run_id", "location_name", doc_zone.alias("payload_timezone")).join(
@@ -63,14 +63,14 @@ def zone_disagreements(payloads: DataFrame, places: DataFrame) -> DataFrame:
     )
     return keep_where(joined, ~F.col("payload_timezone").eqNullSafe(F.col("place_timezone"))).select(
         "payload_id", "run_id", "location_name", "payload_timezone", "place_timezone"
-    )
+    ).dropDuplicates(["payload_id"])
 
 
 def restatement_drift(readings: DataFrame) -> DataFrame:
     """Per location and day: how far each hour's newest forecast moved from the first one loaded.
 
     Per key, the first and the newest row come from one grouped aggregate (min_by and max_by over
-    the restatement order), which Spark pre-aggregates before the shuffle. A temperature change
+    the restatement order), which Spark pre-aggregates before the shuffle. A change
     counts only when both values are plausible; changes are rounded like the mart.
     """
     order = F.struct("ingested_at", "source_run_id", "row_in_batch")
@@ -85,7 +85,10 @@ def restatement_drift(readings: DataFrame) -> DataFrame:
         return F.when(t.between(weather.TEMP_MIN_C, weather.TEMP_MAX_C) & ~F.isnan(t), t)
 
     temp_change = F.abs(plausible(F.col("last.temperature_c")) - plausible(F.col("first.temperature_c")))
-    rain_change = F.abs(F.col("last.precipitation_prob") - F.col("first.precipitation_prob"))
+    def possible(rain: Column) -> Column:
+        return F.when(rain.between(0, 100), rain)
+
+    rain_change = F.abs(possible(F.col("last.precipitation_prob")) - possible(F.col("first.precipitation_prob")))
     return per_key.groupBy("location_name", F.to_date("valid_at").alias("valid_date")).agg(
         F.count(F.lit(1)).alias("hours"),
         F.max("loads").alias("max_loads"),

@@ -50,6 +50,6 @@ def contract_violations(rows: DataFrame, load: str = "source_run_id") -> DataFra
 
 
 def block_violating_loads(batch: DataFrame, violations: DataFrame, load: str = "source_run_id") -> DataFrame:
-    """The batch without the loads that broke the contract."""
-    bad = violations.select(load).distinct()
-    return batch.join(bad, load, "left_anti")
+    """The batch without the loads that broke the contract, rows without a load id included."""
+    bad = violations.select(F.col(load).alias("_load")).distinct()
+    return batch.join(bad, F.col(load).eqNullSafe(F.col("_load")), "left_anti")

@@ -183,9 +183,9 @@ def quality_report(raw: DataFrame, mart: DataFrame, as_of: Column, zone: str = w
     latest = F.col("latest_ingested_at")
     fresh = _fresh(latest, as_of)
     seconds = whole_seconds_between(latest, as_of)
-    fresh_detail = F.when(latest.isNull(), F.lit("no data at all")).otherwise(
+    fresh_detail = F.when(latest.isNull(), F.lit("the raw table is empty")).otherwise(
         F.format_string(
-            f"last ingest %.1fh ago, %d s (limit {weather.FRESHNESS_LIMIT_HOURS}h)",
+            f"newest load is %.1f hours (%d s) old; allowed: {weather.FRESHNESS_LIMIT_HOURS} hours",
             hours_between(latest, as_of),
             seconds,
         )
@@ -195,8 +195,8 @@ def quality_report(raw: DataFrame, mart: DataFrame, as_of: Column, zone: str = w
         F.inline(
             F.array(
                 _row("freshness", fresh, True, seconds, fresh_detail),
-                _row("value_ranges", bad == 0, True, bad, F.format_string("%d out-of-range row(s)", bad)),
-                _row("grain_unique", dups == 0, True, dups, F.format_string("%d duplicate key(s)", dups)),
+                _row("value_ranges", bad == 0, True, bad, F.format_string("rows with impossible values: %d", bad)),
+                _row("grain_unique", dups == 0, True, dups, F.format_string("keys held more than once: %d", dups)),
             )
         )
     )
@@ -210,7 +210,7 @@ def quality_report(raw: DataFrame, mart: DataFrame, as_of: Column, zone: str = w
                     F.coalesce(n > 0, F.lit(False)),
                     True,
                     n,
-                    F.format_string("%d row(s) for %s", n, F.coalesce(today.cast("string"), F.lit("unknown day"))),
+                    F.format_string("places with a forecast for %2$s: %1$d", n, F.coalesce(today.cast("string"), F.lit("an unknown day"))),
                 )
             )
         )
@@ -227,8 +227,8 @@ def quality_report(raw: DataFrame, mart: DataFrame, as_of: Column, zone: str = w
                     n == 0,
                     False,
                     n,
-                    F.when(n == 0, F.lit("0 partial day(s): all days complete")).otherwise(
-                        F.format_string("%d partial day(s), first: %s", n, firsts)
+                    F.when(n == 0, F.lit("every day has enough hours (short days: 0)")).otherwise(
+                        F.format_string("days short of hours: %d, beginning with %s", n, firsts)
                     ),
                 )
             )
@@ -238,8 +238,8 @@ def quality_report(raw: DataFrame, mart: DataFrame, as_of: Column, zone: str = w
 
 
 def report_lines(report: DataFrame) -> DataFrame:
-    """The printable line of each check: '[STATUS] name detail'."""
-    return report.select("name", F.format_string("  [%s] %-18s %s", "status", "name", "detail").alias("line"))
+    """The printable line of each check: 'name: STATUS (detail)'."""
+    return report.select("name", F.format_string("%s: %s (%s)", "name", "status", "detail").alias("line"))
 
 
 def gate(report: DataFrame) -> DataFrame:

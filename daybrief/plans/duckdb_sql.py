@@ -532,7 +532,7 @@ RESTATEMENT_DRIFT = f"""WITH k AS (
   FROM readings GROUP BY location_name, valid_at)
 SELECT location_name, CAST(valid_at AS DATE) AS valid_date, count(*) AS hours, max(loads) AS max_loads,
        {_mean1(_CHANGE)} AS mean_abs_temp_change_c, {_round1(f"max({_finite(_CHANGE)})")} AS max_abs_temp_change_c,
-       max(abs(l_p - f_p)) AS max_abs_rain_change
+       max(CASE WHEN l_p BETWEEN 0 AND 100 AND f_p BETWEEN 0 AND 100 THEN abs(l_p - f_p) END) AS max_abs_rain_change
 FROM k GROUP BY location_name, CAST(valid_at AS DATE)"""
 
 STATEMENTS["restatement_drift"] = RESTATEMENT_DRIFT

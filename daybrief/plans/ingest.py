@@ -32,18 +32,20 @@ def payload_scan(spark: SparkSession, folder: str) -> DataFrame:
 
 def flatten_payload(spark: SparkSession, folder: str) -> DataFrame:
     """One typed row per forecast hour of every loadable payload."""
-    return flatten.flatten(flatten.validate(_payloads(spark, folder)))
+    rows = flatten.flatten(flatten.validate(_payloads(spark, folder), distinct=False))
+    return rows.dropDuplicates(["payload_id", "position"])
 
 
 def payload_shape_audit(spark: SparkSession, folder: str) -> DataFrame:
     """How each parsed payload's measure arrays line up with its time array."""
-    return flatten.shape_audit(flatten.validate(_payloads(spark, folder)))
+    return flatten.shape_audit(flatten.validate(_payloads(spark, folder), distinct=False)).dropDuplicates(["payload_id"])
 
 
 def payload_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """Payloads that cannot be loaded, written to their own table and read back."""
     ws = Workspace(new_workspace(spark, "quarantine"))
-    flatten.quarantine(flatten.validate(_payloads(spark, folder))).write.mode("overwrite").parquet(ws.quarantine)
+    failed = flatten.quarantine(flatten.validate(_payloads(spark, folder), distinct=False)).dropDuplicates(["payload_id"])
+    failed.write.mode("overwrite").parquet(ws.quarantine)
     return spark.read.schema(flatten.QUARANTINE_SCHEMA).parquet(ws.quarantine)
 
 

@@ -157,7 +157,7 @@ def apply_mart_actions(spark: SparkSession, ws: Workspace, actions: DataFrame, t
     kept = old.join(keys, weather.MART_KEY, "left_anti")
     ups = acts.filter(F.col("action") == "upsert").drop("action")
     content = kept.unionByName(ups)
-    store.rewrite_partitions(spark, content, parts, ws.mart, ws.staging("mart", tag), MART_SCHEMA)
+    store.rewrite_partitions(spark, content, parts, ws.mart, tag, MART_SCHEMA)
 
 
 def record_report(report: DataFrame, ws: Workspace) -> None:

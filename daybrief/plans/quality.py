@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,9 +16,12 @@ from daybrief.plans import base
 from daybrief.session import materialise
 
 
+log = logging.getLogger(__name__)
+
+
 def check_freshness(spark: SparkSession, folder: str, as_of: str = base.AS_OF) -> DataFrame:
     """Is the newest raw ingest under 24 hours old at as_of?"""
-    return quality.check_freshness(base.raw(spark, folder), instant(as_of))
+    return quality.check_freshness(base.readings(spark, folder), instant(as_of))
 
 
 def check_coverage(
@@ -44,9 +49,20 @@ def check_grain(spark: SparkSession, folder: str) -> DataFrame:
 def quality_checks(
     spark: SparkSession, folder: str, as_of: str = base.AS_OF, zone: str = weather.DEFAULT_ZONE
 ) -> DataFrame:
-    """The five checks with severity and detail."""
+    """The five checks with severity and detail.
+
+    Also prints a line for each check, and logs a warning if the gate is closed. The report has
+    five rows, so bringing it to the driver is bounded.
+    """
     raw, mart = base.shared_inputs(spark, folder)
-    return quality.quality_report(raw, mart, instant(as_of), zone)
+    report = materialise(quality.quality_report(raw, mart, instant(as_of), zone))
+    lines = quality.report_lines(report).collect()
+    for row in sorted(lines, key=lambda r: weather.CHECKS.index(r.name)):
+        print(row.line)
+    outcome = quality.gate(report).first()
+    if not outcome.gate_open:
+        log.warning("serving is refused: %s", outcome.summary)
+    return report
 
 
 def quality_gate(
@@ -58,7 +74,7 @@ def quality_gate(
 
 def freshness_tiers(spark: SparkSession, folder: str, as_of: str = base.AS_OF) -> DataFrame:
     """pass / warn after 8 hours / error after 24 hours."""
-    return quality.freshness_tiers(base.raw(spark, folder), instant(as_of))
+    return quality.freshness_tiers(base.readings(spark, folder), instant(as_of))
 
 
 def schema_tests(spark: SparkSession, folder: str) -> DataFrame:
@@ -81,7 +97,7 @@ def local_day(spark: SparkSession, folder: str, as_of: str = base.AS_OF) -> Data
 
 def freshness_by_location(spark: SparkSession, folder: str, as_of: str = base.AS_OF) -> DataFrame:
     """Per-place freshness; a place without rows fails."""
-    return quality.freshness_by_location(base.raw(spark, folder), base.places(spark, folder), instant(as_of))
+    return quality.freshness_by_location(base.readings(spark, folder), base.places(spark, folder), instant(as_of))
 
 
 def coverage_by_location(spark: SparkSession, folder: str, as_of: str = base.AS_OF) -> DataFrame:
@@ -144,9 +160,6 @@ def run_quality_gate(
     strict=True a closed gate raises GateClosed, for schedulers that treat it as a failed run.
     """
     report = quality_checks(spark, folder, as_of, zone)
-    lines = quality.report_lines(report).collect()
-    for row in sorted(lines, key=lambda r: weather.CHECKS.index(r.name)):
-        print(row.line)
     outcome = quality.gate(report).first()
     if strict and not outcome.gate_open:
         raise GateClosed(f"serving refused: {outcome.summary}")

@@ -19,7 +19,11 @@ from daybrief.streaming.sources import stream_files
 
 
 def _stream(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """The table as a stream, whether it is stored as one file or as a folder of files."""
     schema = spark.read.parquet(table_path(folder, name)).schema
+    path, files = store.hadoop_path(spark, table_path(folder, name))
+    if files.getFileStatus(path).isDirectory():
+        return stream_files(spark, table_path(folder, name), "*.parquet", schema)
     return stream_files(spark, folder, f"{name}.parquet", schema)
 
 

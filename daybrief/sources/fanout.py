@@ -48,11 +48,13 @@ def _fetcher(transport: Callable[[float, float, str], str]) -> Callable[[Iterato
             bodies, errors = [], []
             for lat, lon, tz in zip(places["latitude"], places["longitude"], places["timezone"]):
                 try:
+                    if pd.isna(lat) or pd.isna(lon):
+                        raise ValueError("the place has no coordinates")
                     bodies.append(transport(lat, lon, tz))
                     errors.append(None)
                 except Exception as e:  # one failed place must not fail the others
                     bodies.append(None)
-                    errors.append(f"{type(e).__name__}: {e}"[: weather.MESSAGE_LIMIT])
+                    errors.append(f"{type(e).__name__}: {e}")
             yield pd.DataFrame(
                 {"place_id": places["place_id"], "location_name": places["name"], "body": bodies, "error": errors}
             )

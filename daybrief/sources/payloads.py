@@ -51,20 +51,6 @@ def numbers(texts: Column) -> Column:
     return F.transform(texts, number)
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread rows over the session's cores when the scan gave fewer partitions than that.
-
-    Parsing documents is CPU-heavy; a few large input files would otherwise parse in a few
-    tasks. When the scan already yields enough partitions, as on a cluster, nothing is added.
-    """
-    if df.isStreaming:
-        return df
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def keep_where(df: DataFrame, condition: Column) -> DataFrame:
     """Rows of a parsed frame where condition holds, with each document parsed once.
 
@@ -77,7 +63,6 @@ def keep_where(df: DataFrame, condition: Column) -> DataFrame:
 
 def parse(payloads: DataFrame) -> DataFrame:
     """Add ``doc`` (the parsed body) and ``parsed`` (the body is a JSON object)."""
-    payloads = spread(payloads)
     doc = F.from_json(
         F.col("body"),
         weather.PAYLOAD_BODY_SCHEMA,
@@ -88,15 +73,18 @@ def parse(payloads: DataFrame) -> DataFrame:
 
 
 def scan(payloads: DataFrame) -> DataFrame:
-    """Typed view of every distinct payload; malformed bodies are kept in corrupt_body."""
-    p = parse(distinct_payloads(payloads))
+    """Typed view of every distinct payload; malformed bodies are kept in corrupt_body.
+
+    Copies are dropped after parsing, so only the typed fields are shuffled, not whole documents.
+    """
+    p = parse(payloads)
     ok = F.col("parsed")
 
     def field(path: str) -> Column:
         return F.when(ok, F.col(f"doc.{path}"))
 
     time = field("hourly.time")
-    return p.select(
+    typed = p.select(
         "payload_id",
         "parsed",
         number(field("latitude")).alias("latitude"),
@@ -107,6 +95,7 @@ def scan(payloads: DataFrame) -> DataFrame:
         F.coalesce(length(time), F.lit(0)).cast("int").alias("n_time"),
         F.when(~ok, F.col("body")).alias("corrupt_body"),
     )
+    return distinct_payloads(typed)
 
 
 def scan_files(spark: SparkSession, path: str) -> DataFrame:

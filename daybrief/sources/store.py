@@ -67,7 +67,11 @@ def read_stored(
 
 
 def create_table(spark: SparkSession, path: str, schema: T.StructType, partitions: list[str] = PARTITIONS) -> None:
-    """Create an empty stored table unless one exists (appending no rows changes nothing)."""
+    """Create an empty stored table unless one exists (appending no rows changes nothing).
+
+    Jobs call this when they start, so it also finishes what an earlier run's crash interrupted.
+    """
+    finish_swaps(spark, path, schema, partitions)
     full = partitioned_schema(schema, partitions)
     spark.createDataFrame([], full).write.mode("append").partitionBy(*partitions).parquet(path)
 
@@ -82,7 +86,7 @@ def rewrite_partitions(
     content: DataFrame,
     touched: DataFrame,
     path: str,
-    staging: str,
+    tag: str,
     schema: T.StructType,
     partitions: list[str] = PARTITIONS,
 ) -> None:
@@ -90,7 +94,8 @@ def rewrite_partitions(
 
     content holds the complete new rows of the touched partitions (with partition columns);
     touched lists the partition values (valid_date, loc_bucket). Touched partitions without
-    content get a marker row.
+    content get a marker row. The new rows are first written in full to a staging folder named by
+    tag; see finish_swaps for what happens after a crash.
     """
     full = partitioned_schema(schema, partitions)
     rows = content.select(*[f.name for f in full.fields])
@@ -98,8 +103,26 @@ def rewrite_partitions(
     markers = empty.select(
         *[F.lit(None).cast(f.dataType).alias(f.name) for f in full.fields if f.name not in partitions], *partitions
     )
-    staged = rows.unionByName(markers)
-    staged.hint("rebalance", *partitions).write.mode("overwrite").partitionBy(*partitions).parquet(staging)
+    staging = f"{staging_folder(path)}/{tag}"
+    rows.unionByName(markers).hint("rebalance", *partitions).write.mode("overwrite").partitionBy(*partitions).parquet(staging)
+    _swap(spark, staging, path, full, partitions)
+    folder, files = hadoop_path(spark, staging)
+    files.delete(folder, True)
+
+
+def staging_folder(path: str) -> str:
+    """Where complete new partitions of the table at path wait to be swapped in."""
+    return f"{path}_staging"
+
+
+def hadoop_path(spark: SparkSession, path: str):
+    """A path and its file system, as Hadoop objects."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return folder, folder.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+
+
+def _swap(spark: SparkSession, staging: str, path: str, full: T.StructType, partitions: list[str]) -> None:
+    """Replace the partitions of the table at path that staging holds."""
     (
         spark.read.schema(full)
         .parquet(staging)
@@ -111,6 +134,28 @@ def rewrite_partitions(
     )
 
 
+def finish_swaps(spark: SparkSession, path: str, schema: T.StructType, partitions: list[str] = PARTITIONS) -> int:
+    """Finish swaps that a crash interrupted; returns how many there were.
+
+    An overwrite removes the old partition before the new one is in place, so a crash in between
+    leaves a hole. The staging folder still holds the complete new rows: it is deleted only after
+    the swap. A folder finished here is marked, so that it is never swapped in again over later rows.
+    """
+    folder, files = hadoop_path(spark, staging_folder(path))
+    if not files.exists(folder):
+        return 0
+    finished = 0
+    for status in files.listStatus(folder):
+        staged = status.getPath()
+        marker = spark._jvm.org.apache.hadoop.fs.Path(staged, "_SWAPPED")
+        complete = files.exists(spark._jvm.org.apache.hadoop.fs.Path(staged, "_SUCCESS"))
+        if complete and not files.exists(marker):
+            _swap(spark, staged.toString(), path, partitioned_schema(schema, partitions), partitions)
+            files.create(marker).close()
+            finished += 1
+    return finished
+
+
 def read_partitions(
     spark: SparkSession,
     path: str,
@@ -161,9 +206,6 @@ class Workspace:
     def report(self) -> str:
         return self.path("quality_report")
 
-    def staging(self, name: str, tag: str) -> str:
-        return self.path(f"_staging/{name}/{tag}")
-
 
 RAW_SCHEMA = weather.RAW_SCHEMA
 MART_SCHEMA = T.StructType(

@@ -77,7 +77,7 @@ def ledger_job(
         old = store.read_partitions(session, path, schema, buckets, LEDGER_PARTITIONS, "run_id")
         content = old.join(fresh.select("run_id"), "run_id", "left_anti").unionByName(fresh)
         store.rewrite_partitions(
-            session, content, buckets, path, ws.staging("ledger", f"b{batch_id}"), schema, LEDGER_PARTITIONS
+            session, content, buckets, path, f"b{batch_id}", schema, LEDGER_PARTITIONS
         )
 
     return (

@@ -79,7 +79,7 @@ def merge_raw(spark: SparkSession, ws: Workspace, rows: DataFrame, tag: str) ->
     current = store.read_partitions(spark, ws.raw, STREAM_RAW_SCHEMA, parts)
     # One newest-row pass over stored rows and the whole batch also resolves the batch's repeats.
     merged = newest(current.unionByName(batch))
-    store.rewrite_partitions(spark, merged, parts, ws.raw, ws.staging("raw", tag), STREAM_RAW_SCHEMA)
+    store.rewrite_partitions(spark, merged, parts, ws.raw, tag, STREAM_RAW_SCHEMA)
 
 
 def touched_days(rows: DataFrame) -> DataFrame:
@@ -112,7 +112,7 @@ def update_mart(spark: SparkSession, ws: Workspace, touched: DataFrame, tag: str
         days.select(*weather.MART_KEY), weather.MART_KEY, "left_anti"
     )
     content = store.with_partitions(fresh, "valid_date").unionByName(old)
-    store.rewrite_partitions(spark, content, parts, ws.mart, ws.staging("mart", tag), MART_SCHEMA)
+    store.rewrite_partitions(spark, content, parts, ws.mart, tag, MART_SCHEMA)
 
 
 GATE_PARTITIONS = ["key_bucket"]
@@ -142,7 +142,7 @@ def update_day_figures(spark: SparkSession, ws: Workspace, touched: DataFrame, t
     )
     content = store.with_partitions(fresh, "valid_date").unionByName(old)
     store.rewrite_partitions(
-        spark, content, parts, ws.path("day_figures"), ws.staging("day_figures", tag), DAY_FIGURES_SCHEMA
+        spark, content, parts, ws.path("day_figures"), tag, DAY_FIGURES_SCHEMA
     )
 
 
@@ -165,7 +165,7 @@ def update_gates(spark: SparkSession, ws: Workspace, places: DataFrame, names: D
     old = store.read_partitions(spark, ws.path("gate"), GATE_SCHEMA, buckets, GATE_PARTITIONS, "place_id")
     content = old.join(fresh.select("place_id"), "place_id", "left_anti").unionByName(fresh)
     store.rewrite_partitions(
-        spark, content, buckets, ws.path("gate"), ws.staging("gate", tag), GATE_SCHEMA, GATE_PARTITIONS
+        spark, content, buckets, ws.path("gate"), tag, GATE_SCHEMA, GATE_PARTITIONS
     )
 
 

@@ -120,4 +120,4 @@ PAYLOAD_BODY_SCHEMA = T.StructType(
 )
 
 # Shape of a forecast hour on the wire: local wall clock to the minute, no offset.
-HOUR_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}$"
+HOUR_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}\z"

@@ -5,7 +5,10 @@ import math
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
+from daybrief import weather
+from daybrief.functions.clock import known_zone, strict_hour
 from daybrief.operators import flatten
 from daybrief.sources import payloads as payload_source
 from tests.rows import PAYLOAD_SCHEMA, ts
@@ -183,3 +186,9 @@ def test_documents_read_from_files(spark, tmp_path):
     assert sorted(r.f for r in rows) == ["a.json", "b.json"]
     parsed = payload_source.parse(files).select(F.col("doc.hourly.temperature_2m").alias("t")).collect()
     assert sorted(r.t[0] for r in parsed) == ["1.5", "2.5"]
+
+
+def test_times_with_a_trailing_newline_and_offsets_as_zones_are_not_accepted(spark):
+    df = spark.createDataFrame([("2026-03-01T05:00", "Europe/Madrid"), ("2026-03-01T05:00\n", "UTC+3"), ("x", "+02:00")], "t string, z string")
+    got = df.select(strict_hour(F.col("t"), weather.HOUR_PATTERN).isNotNull(), known_zone(F.col("z"))).collect()
+    assert [tuple(r) for r in got] == [(True, "Europe/Madrid"), (False, None), (False, None)]

@@ -104,7 +104,7 @@ def test_gate_is_signalled_to_the_caller(spark, odd, capsys):
 
     assert plans.run_quality_gate(spark, odd) is False
     lines = capsys.readouterr().out.splitlines()
-    assert len(lines) == 5 and any("[FAIL] value_ranges" in line for line in lines)
-    assert [line.split()[1] for line in lines] == ["freshness", "today_present", "day_completeness", "value_ranges", "grain_unique"]
+    assert len(lines) == 5 and any(line.startswith("value_ranges: FAIL") for line in lines)
+    assert [line.split(":")[0] for line in lines] == ["freshness", "today_present", "day_completeness", "value_ranges", "grain_unique"]
     with pytest.raises(plans.GateClosed):
         plans.run_quality_gate(spark, odd, strict=True)

@@ -1,8 +1,11 @@
 """Streaming jobs: restart, repeats and late rows give the batch answer."""
 
+import shutil
 import uuid
 
+import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from daybrief import weather
 from daybrief.functions.clock import instant
@@ -13,6 +16,7 @@ from daybrief.plans import jobs as batch_jobs
 from daybrief.sources import store
 from daybrief.sources.store import MART_SCHEMA, Workspace
 from daybrief.sources.tables import read_table
+from daybrief.plans import streams
 from daybrief.streaming import jobs, state
 from daybrief.streaming.sources import stream_files
 from tests.compare import norm
@@ -139,3 +143,33 @@ def test_incremental_refresh_equals_batch_replay_on_top_of_readings(spark, odd,
     assert rows(mart) == rows(rollup.daily_conditions(rollup.stage_hourly(expected)))
     ledger = runs.run_ledger(spark.read.schema(runs.EVENT_SCHEMA).parquet(ws.ledger))
     assert ledger.filter(F.col("status") == "success").count() == ledger.count() > 0
+
+
+@pytest.mark.parametrize("files", [1, 3])
+def test_stream_reads_a_table_stored_as_a_folder_of_files(spark, odd, tmp_path, files):
+    folder = str(tmp_path)
+    log = read_table(spark, odd, "run_log")
+    log.repartition(files).write.parquet(f"{folder}/run_log.parquet")
+    got = streams.stream_run_ledger(spark, folder)
+    assert rows(got) == rows(runs.run_ledger(log).select(*got.columns)) != []
+
+
+def test_stream_reads_a_table_stored_as_one_file(spark, odd):
+    got = streams.stream_run_ledger(spark, odd)
+    assert rows(got) == rows(runs.run_ledger(read_table(spark, odd, "run_log")).select(*got.columns)) != []
+
+
+def test_restart_finishes_a_swap_that_lost_the_old_partition(spark, tmp_path):
+    schema = T.StructType([T.StructField("name", T.StringType()), T.StructField("n", T.LongType())])
+    path, parts = str(tmp_path / "table"), ["key_bucket"]
+    content = spark.createDataFrame([("a", 1, 0), ("b", 2, 0), ("c", 3, 1)], "name string, n bigint, key_bucket int")
+    store.create_table(spark, path, schema, parts)
+    store.rewrite_partitions(spark, content, content, path, "first", schema, parts)
+    before = rows(store.read_stored(spark, path, schema, parts, "name"))
+    assert len(before) == 3 and not list((tmp_path / "table_staging").iterdir())
+    # The state after a crash: new rows are staged in full, the old partition is gone.
+    content.write.partitionBy(*parts).parquet(f"{store.staging_folder(path)}/second")
+    shutil.rmtree(tmp_path / "table" / "key_bucket=0")
+    assert store.finish_swaps(spark, path, schema, parts) == 1
+    assert rows(store.read_stored(spark, path, schema, parts, "name")) == before
+    assert store.finish_swaps(spark, path, schema, parts) == 0
