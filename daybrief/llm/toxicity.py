@@ -88,7 +88,9 @@ def restore(word: str, model: list) -> str:
     paths = {(_EDGE, _EDGE): (0.0, "")}
     for at, char in enumerate(word):
         if char.isalpha():
-            options = [(char, -0.1)] + ([("", -0.5)] if at and word[at - 1] == char else [])
+            # Two equal letters are common in words, three are not.
+            run = char * 3 in word[max(0, at - 2) : at + 3]
+            options = [(char, -0.1)] + ([("", -0.5 if run else -3.0)] if at and word[at - 1] == char else [])
         else:
             options = [(letter, -1.0) for letter in LOOKS_LIKE.get(char, "")] + [("", -3.0 if char.isalnum() else -1.5)]
         after: dict[tuple[int, int], tuple[float, str]] = {}
