@@ -32,7 +32,7 @@ def frequent_pretokens(texts: DataFrame, size: int = TABLE_SIZE) -> list[str]:
         (F.spark_partition_id() % _FAN_IN).alias("part"), F.explode(F.split("text", " ")).alias("piece")
     ).where("length(piece) between 1 and 64")
     sketches = seen.groupBy("part").agg(F.expr(f"approx_top_k_accumulate(piece, {_TRACKED})").alias("sketch"))
-    merged = sketches.groupBy(F.lit(0)).agg(F.expr(f"approx_top_k_combine(sketch, {_TRACKED})").alias("sketch"))
+    merged = sketches.groupBy(F.col("part") < 0).agg(F.expr(f"approx_top_k_combine(sketch, {_TRACKED})").alias("sketch"))
     rows = merged.selectExpr(f"inline(approx_top_k_estimate(sketch, {size}))").select("item").collect()
     return [row.item for row in rows if row.item is not None]
 
