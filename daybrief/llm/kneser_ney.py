@@ -235,7 +235,6 @@ def score_texts(docs: DataFrame, train: Column, id_col: str = "doc_id", text_col
     kind = texts.schema["id"].dataType.simpleString()
     chunks = materialise(
         texts.mapInArrow(_chunks, f"chunk bigint, ids array<{kind}>, train binary, lengths binary, tokens binary, words binary")
-        .repartition("chunk")
     )
     shards = max(1, chunks.count())
     sent = "shard int, chunk bigint, hashes binary, counts binary"
