@@ -21,8 +21,10 @@ def with_position(df: DataFrame, order: list[Column], name: str) -> DataFrame:
     """
     if name in df.columns:
         raise ValueError(f"the rows already have a column {name}")
+    # Stored first, because cutting the ranges reads the rows once before they are moved.
     numbered = materialise(
-        df.repartitionByRange(*order)
+        materialise(df)
+        .repartitionByRange(*order)
         .sortWithinPartitions(*order)
         .withColumn("_part", F.spark_partition_id())
         .withColumn("_at", F.monotonically_increasing_id().bitwiseAND(F.lit((1 << _ROW_BITS) - 1)))
