@@ -35,8 +35,8 @@ def tenths_half_away(total_micros: Column, count: Column) -> Column:
 
 
 def round1(x: Column) -> Column:
-    """One value rounded to one decimal, halves away from zero."""
-    return tenths_half_away(micros(x), F.when(micros(x).isNotNull(), F.lit(1)))
+    """One value rounded to one decimal, halves away from zero; null if not finite."""
+    return F.round(finite(x), 1)
 
 
 def max1(x: Column) -> Column:
@@ -50,9 +50,13 @@ def min1(x: Column) -> Column:
 
 
 def mean1(x: Column) -> Column:
-    """Aggregate: the exact mean of the finite values in millionths, rounded to one decimal."""
+    """Aggregate: the exact mean of the finite values in millionths, rounded to one decimal.
+
+    Where values or their sum are too large for whole millionths, it is the floating-point mean.
+    """
     m = micros(x)
-    return tenths_half_away(F.sum(m), F.count(m))
+    exact = tenths_half_away(F.try_sum(m), F.count(m))
+    return F.coalesce(F.when(F.count(m) == F.count(finite(x)), exact), round1(F.avg(finite(x))))
 
 
 def fmt1(x: Column) -> Column:

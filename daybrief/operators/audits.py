@@ -6,8 +6,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from daybrief import weather
+from daybrief.functions.clock import known_zone
 from daybrief.functions.numbers import max1, mean1
+from daybrief.operators.latest import latest_per_key
 from daybrief.operators.quality import range_violation
+from daybrief.operators.rollup import daily_conditions, stage_hourly
+from daybrief.operators.verdicts import Limits, with_verdicts
 from daybrief.sources.payloads import keep_where, parse
 
 
@@ -96,3 +100,27 @@ def restatement_drift(readings: DataFrame) -> DataFrame:
         max1(temp_change).alias("max_abs_temp_change_c"),
         F.max(rain_change).alias("max_abs_rain_change"),
     )
+
+
+def advice_changes(readings: DataFrame, places: DataFrame) -> DataFrame:
+    """Per place and day: the verdicts known the day before, the final ones, and whether they differ.
+
+    The day before is judged by the place's own clock. Places without a known zone are left out;
+    a day without any earlier forecast has no early verdict.
+    """
+    zones = places.select("place_id", F.col("name").alias("location_name"), "timezone").distinct().select(
+        "place_id", "location_name", known_zone(F.col("timezone")).alias("zone")
+    ).filter(F.col("zone").isNotNull())
+    loaded_on = F.to_date(F.convert_timezone(F.lit("UTC"), F.col("zone"), F.col("ingested_at")))
+    early = readings.join(zones, "location_name").filter(loaded_on < F.to_date("valid_at")).select(*readings.columns)
+
+    def verdicts(rows: DataFrame, when: str) -> DataFrame:
+        days = with_verdicts(daily_conditions(stage_hourly(latest_per_key(rows))), Limits.literal(), weather.MART_KEY)
+        return days.select(*weather.MART_KEY, F.col("bike_ok").alias(f"bike_{when}"), F.col("run_ok").alias(f"run_{when}"))
+
+    final = verdicts(readings, "final").join(zones, "location_name")
+    return final.join(verdicts(early, "before"), weather.MART_KEY, "left").select(
+        "place_id", *weather.MART_KEY,
+        "bike_before", "bike_final", (F.col("bike_before") != F.col("bike_final")).alias("bike_changed"),
+        "run_before", "run_final", (F.col("run_before") != F.col("run_final")).alias("run_changed"),
+    )

@@ -8,11 +8,12 @@ what a streaming fold keeps as state.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from daybrief import weather
+from daybrief.functions.clock import MICROS_PER_HOUR, micros_between
 
 EVENT_SCHEMA = T.StructType(
     [
@@ -72,6 +73,49 @@ def latest_run(ledger: DataFrame) -> DataFrame:
     )
 
 
+def daily_health(ledger: DataFrame) -> DataFrame:
+    """Per source and day: runs by status, rows, durations, the last success so far and whether it is stale.
+
+    Days run from the source's first start to its last, also those without a run. A run counts on
+    the day it started; a success is known from the day it finished. A source is stale when its
+    last success lies a day or more before the end of the day, or when it has none.
+    """
+    success = F.col("status") == "success"
+    lasted = F.when(F.col("status").isin("success", "failed"), micros_between(F.col("started_at"), F.col("finished_at")))
+    started = F.to_date("started_at")
+    days = ledger.groupBy("source").agg(F.min(started).alias("first"), F.max(started).alias("last")).select(
+        "source", F.explode(F.sequence("first", "last")).alias("run_date"), F.lit(True).alias("listed")
+    )
+    by_start = ledger.groupBy("source", started.alias("run_date")).agg(
+        F.count(F.lit(1)).alias("n_runs"),
+        *[F.count_if(F.col("status") == s).alias(f"n_{s}") for s in ("success", "failed", "running")],
+        F.sum(F.when(success, F.col("rows_written"))).alias("rows_written"),
+        (F.avg(lasted) / 1e6).alias("avg_duration_s"),
+        (F.max(lasted) / 1e6).alias("max_duration_s"),
+    )
+    by_finish = ledger.filter(success).groupBy("source", F.to_date("finished_at").alias("run_date")).agg(
+        F.max("finished_at").alias("success_at")
+    )
+    counts = ["n_runs", "n_success", "n_failed", "n_running", "rows_written"]
+    merged = (
+        days.unionByName(by_start, allowMissingColumns=True)
+        .unionByName(by_finish, allowMissingColumns=True)
+        .groupBy("source", "run_date")
+        .agg(
+            F.max("listed").alias("listed"),
+            *[F.coalesce(F.max(c), F.lit(0)).cast("bigint").alias(c) for c in counts],
+            *[F.max(c).alias(c) for c in ("avg_duration_s", "max_duration_s", "success_at")],
+        )
+    )
+    so_far = Window.partitionBy("source").orderBy("run_date")
+    known = merged.withColumn("last_success_at", F.max("success_at").over(so_far)).filter("listed")
+    age = micros_between(F.col("last_success_at"), F.date_add("run_date", 1).cast("timestamp_ntz"))
+    return known.select(
+        "source", "run_date", *counts, "avg_duration_s", "max_duration_s", "last_success_at",
+        F.coalesce(age >= 24 * MICROS_PER_HOUR, F.lit(True)).alias("stale"),
+    )
+
+
 def run_outcomes(validated: DataFrame, flattened: DataFrame) -> DataFrame:
     """Outcome per payload run: payloads, failed payloads, rows written, status and message.
 

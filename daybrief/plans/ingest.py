@@ -140,6 +140,11 @@ def run_ledger(spark: SparkSession, folder: str) -> DataFrame:
     return runs.run_ledger(read_table(spark, folder, "run_log"))
 
 
+def pipeline_health(spark: SparkSession, folder: str) -> DataFrame:
+    """Each source's runs, failures, rows and durations by day, and whether it had gone stale."""
+    return runs.daily_health(run_ledger(spark, folder))
+
+
 def latest_run(spark: SparkSession, folder: str) -> DataFrame:
     """The most recent run per source."""
     return runs.latest_run(run_ledger(spark, folder))

@@ -71,6 +71,15 @@ def run_load_times(validated: DataFrame) -> DataFrame:
     return validated.groupBy("run_id").agg(F.max("fetched_at").alias("run_loaded_at"))
 
 
+def record_failed(spark: SparkSession, ws: Workspace, failed: DataFrame) -> None:
+    """Append failed payloads to the quarantine, each payload once however often it is loaded."""
+    columns = flatten.QUARANTINE_SCHEMA.fieldNames()
+    spark.createDataFrame([], flatten.QUARANTINE_SCHEMA).write.mode("append").parquet(ws.quarantine)
+    known = spark.read.schema(flatten.QUARANTINE_SCHEMA).parquet(ws.quarantine).select("payload_id")
+    new = failed.dropDuplicates(["payload_id"]).join(known, "payload_id", "left_anti")
+    new.select(*columns).write.mode("append").parquet(ws.quarantine)
+
+
 def ingest(spark: SparkSession, ws: Workspace, target: DataFrame, payloads: DataFrame, raw_path: str | None = None) -> LoadResult:
     """Audited load of payloads on top of target, written to the workspace.
 
@@ -82,7 +91,7 @@ def ingest(spark: SparkSession, ws: Workspace, target: DataFrame, payloads: Data
     archived = payload_source.archive(spark, payloads, ws.archive)
     validated = flatten.validate(payloads, distinct=False).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        flatten.quarantine(validated).dropDuplicates(["payload_id"]).write.mode("append").parquet(ws.quarantine)
+        record_failed(spark, ws, flatten.quarantine(validated))
         rows = resolved_rows(validated).join(run_load_times(validated), "run_id")
         batch = materialise(as_raw(rows, F.col("run_loaded_at")))
         violations = merge.contract_violations(batch)

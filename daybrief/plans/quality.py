@@ -164,3 +164,8 @@ def run_quality_gate(
     if strict and not outcome.gate_open:
         raise GateClosed(f"serving refused: {outcome.summary}")
     return bool(outcome.gate_open)
+
+
+def advice_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the verdicts known the day before agree with the final ones."""
+    return audits.advice_changes(base.readings(spark, folder), base.places(spark, folder))

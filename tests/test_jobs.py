@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from daybrief import weather
 from daybrief.functions.clock import instant
-from daybrief.operators import rollup
+from daybrief.operators import flatten, rollup
 from daybrief.operators.latest import latest_per_key
 from daybrief.operators.merge import upsert
 from daybrief.plans import ingest, jobs
@@ -114,3 +114,11 @@ def test_fanout_with_a_fake_transport(spark):
 
     out = {r.location_name: (r.body, r.error) for r in fetch_payloads(places, transport, 2).collect()}
     assert out == {"A": ('{"latitude": 1.0}', None), "B": (None, "ValueError: HTTP 400")}
+
+
+def test_a_failed_payload_is_quarantined_once(spark, tmp_path):
+    ws = workspace(tmp_path)
+    failed = spark.createDataFrame([(1, "r", "A", None, "malformed_json", None)] * 2, flatten.QUARANTINE_SCHEMA)
+    for _ in range(2):
+        jobs.record_failed(spark, ws, failed)
+    assert spark.read.parquet(ws.quarantine).count() == 1

@@ -44,3 +44,10 @@ def test_max_skips_nan(spark):
 def test_format_keeps_null(spark):
     df = spark.createDataFrame([(None,), (35.0,)], "x double")
     assert [r[0] for r in df.select(fmt1(F.col("x"))).collect()] == [None, "35.0"]
+
+
+def test_extremes_are_rounded_once_and_large_values_stay(spark):
+    df = spark.createDataFrame([(35.0499999,), (-3.0,)], "x double")
+    assert df.agg(max1(F.col("x"))).first()[0] == 35.0
+    large = spark.createDataFrame([(1e13,), (3e13,)], "x double")
+    assert tuple(large.agg(max1(F.col("x")), mean1(F.col("x"))).first()) == (3e13, 2e13)
