@@ -19,8 +19,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from daybrief.llm.tables import documents, fold_of, whole_text
-from daybrief.session import materialise
+from daybrief.llm.tables import documents, fold_of, stored, whole_text
 
 CHUNK_TOKENS = 2_000_000
 #: Word numbers with a fixed meaning in every chunk; neither string can be a word.
@@ -233,7 +232,7 @@ def score_texts(docs: DataFrame, train: Column, id_col: str = "doc_id", text_col
     """
     texts = docs.select(F.col(id_col).alias("id"), whole_text(text_col).cast("binary").alias("text"), F.coalesce(train, F.lit(False)).alias("train"))
     kind = texts.schema["id"].dataType.simpleString()
-    chunks = materialise(
+    chunks = stored(
         texts.mapInArrow(_chunks, f"chunk bigint, ids array<{kind}>, train binary, lengths binary, tokens binary, words binary")
     )
     shards = max(1, chunks.count())
@@ -255,8 +254,8 @@ def score_texts(docs: DataFrame, train: Column, id_col: str = "doc_id", text_col
         return _sent(rows)
 
     data = chunks.drop("ids")
-    pairs = materialise(data.mapInArrow(send_pairs, sent).groupBy("shard").applyInArrow(_count_pairs, _ANSWER))
-    words = materialise(
+    pairs = stored(data.mapInArrow(send_pairs, sent).groupBy("shard").applyInArrow(_count_pairs, _ANSWER))
+    words = stored(
         data.groupBy("chunk").cogroup(pairs.groupBy("chunk")).applyInArrow(send_words, sent)
         .groupBy("shard").applyInArrow(_count_words, _ANSWER)
     )
