@@ -102,7 +102,7 @@ def shape_audit(validated: DataFrame) -> DataFrame:
     for arr in lengths.values():
         present = arr.isNotNull()
         ragged = ragged | (present & (length(arr) != t)) | (~present & (t > 0))
-        nulls = nulls + F.coalesce(length(F.filter(F.slice(arr, 1, t), lambda x: x.isNull())), F.lit(0))
+        nulls = nulls + F.coalesce(length(F.filter(F.slice(arr, 1, t), F.is_variant_null)), F.lit(0))
     return keep_where(validated, F.col("parsed")).select(
         "payload_id",
         "location_name",

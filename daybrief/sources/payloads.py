@@ -41,14 +41,14 @@ def length(array: Column) -> Column:
     return F.when(array.isNotNull(), F.size(array))
 
 
-def number(text: Column) -> Column:
-    """A JSON scalar read as text, as a double; null when it is not a number."""
-    return text.try_cast("double")
+def number(value: Column) -> Column:
+    """A JSON value as a double; null when it is not a number, also for a number in quotes."""
+    return F.when(F.schema_of_variant(value).rlike("^(BIGINT|DOUBLE|DECIMAL)"), F.try_variant_get(value, "$", "double"))
 
 
-def numbers(texts: Column) -> Column:
-    """An array of JSON scalars read as text, as doubles; elements that are not numbers are null."""
-    return F.transform(texts, number)
+def numbers(values: Column) -> Column:
+    """An array of JSON values as doubles; elements that are not numbers are null."""
+    return F.transform(values, number)
 
 
 def keep_where(df: DataFrame, condition: Column) -> DataFrame:
@@ -62,14 +62,39 @@ def keep_where(df: DataFrame, condition: Column) -> DataFrame:
 
 
 def parse(payloads: DataFrame) -> DataFrame:
-    """Add ``doc`` (the parsed body) and ``parsed`` (the body is a JSON object)."""
-    doc = F.from_json(
+    """Add ``doc`` (the parsed body) and ``parsed`` (the body is a JSON object and nothing else).
+
+    Coordinates and measures keep their JSON type (see ``number``). A field of another type than
+    expected, such as text in place of an array, is null.
+    """
+    body = F.from_json(
         F.col("body"),
         weather.PAYLOAD_BODY_SCHEMA,
-        {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": weather.CORRUPT_COLUMN},
+        {
+            "mode": "PERMISSIVE",
+            "columnNameOfCorruptRecord": weather.CORRUPT_COLUMN,
+            "allowSingleQuotes": "false",
+        },
+    )
+    # The parser stops behind the object; as an array's element, the body shows what follows it.
+    alone = F.json_array_length(F.concat(F.lit("["), F.col("body"), F.lit(",0]"))) == 2
+    field = F.col("_body").getField
+    zone = F.when(F.schema_of_variant(field("timezone")) == "STRING", F.try_variant_get(field("timezone"), "$", "string"))
+    hourly = [F.try_variant_get(field("hourly"), "$.time", "array<string>").alias("time")] + [
+        F.try_variant_get(field("hourly"), f"$.{m}", "array<variant>").alias(m) for m in weather.MEASURE_FIELDS
+    ]
+    doc = F.struct(
+        field("latitude").alias("latitude"),
+        field("longitude").alias("longitude"),
+        zone.alias("timezone"),
+        F.struct(*hourly).alias("hourly"),
+    )
+    parsed = F.col("_body").isNotNull() & field(weather.CORRUPT_COLUMN).isNull() & alone
+    return (
+        payloads.withColumn("_body", body)
+        .withColumns({"doc": doc, "parsed": F.coalesce(parsed, F.lit(False))})
+        .drop("_body")
     )
-    parsed = doc.isNotNull() & doc[weather.CORRUPT_COLUMN].isNull()
-    return payloads.withColumn("doc", doc).withColumn("parsed", F.coalesce(parsed, F.lit(False)))
 
 
 def scan(payloads: DataFrame) -> DataFrame:

@@ -98,25 +98,13 @@ HEADING_SEPARATOR = " — "
 HEADING_DATE_FORMAT = "EEEE dd MMMM yyyy"
 
 # Fixed schema of a forecast document; unknown keys are ignored, malformed bodies land in the
-# corrupt-record column instead of looking like an empty document. Scalar leaves are read as
-# text and cast afterwards, so one wrongly typed value becomes null instead of failing the
-# whole document.
+# corrupt-record column instead of looking like an empty document. The fields are variants, which
+# keep each value's JSON type, so a wrongly typed value becomes null without failing the document.
 CORRUPT_COLUMN = "_corrupt_record"
 MEASURE_FIELDS = ("temperature_2m", "precipitation_probability", "wind_speed_10m")
 PAYLOAD_BODY_SCHEMA = T.StructType(
-    [
-        T.StructField("latitude", T.StringType()),
-        T.StructField("longitude", T.StringType()),
-        T.StructField("timezone", T.StringType()),
-        T.StructField(
-            "hourly",
-            T.StructType(
-                [T.StructField("time", T.ArrayType(T.StringType()))]
-                + [T.StructField(m, T.ArrayType(T.StringType())) for m in MEASURE_FIELDS]
-            ),
-        ),
-        T.StructField(CORRUPT_COLUMN, T.StringType()),
-    ]
+    [T.StructField(name, T.VariantType()) for name in ("latitude", "longitude", "timezone", "hourly")]
+    + [T.StructField(CORRUPT_COLUMN, T.StringType())]
 )
 
 # Shape of a forecast hour on the wire: local wall clock to the minute, no offset.

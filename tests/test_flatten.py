@@ -184,11 +184,27 @@ def test_documents_read_from_files(spark, tmp_path):
     files = payload_source.scan_files(spark, str(folder))
     rows = files.select(F.element_at(F.split("file_path", "/"), -1).alias("f"), "body").collect()
     assert sorted(r.f for r in rows) == ["a.json", "b.json"]
-    parsed = payload_source.parse(files).select(F.col("doc.hourly.temperature_2m").alias("t")).collect()
-    assert sorted(r.t[0] for r in parsed) == ["1.5", "2.5"]
+    parsed = payload_source.parse(files).select(payload_source.numbers(F.col("doc.hourly.temperature_2m")).alias("t"))
+    assert sorted(r.t[0] for r in parsed.collect()) == [1.5, 2.5]
 
 
 def test_times_with_a_trailing_newline_and_offsets_as_zones_are_not_accepted(spark):
     df = spark.createDataFrame([("2026-03-01T05:00", "Europe/Madrid"), ("2026-03-01T05:00\n", "UTC+3"), ("x", "+02:00")], "t string, z string")
     got = df.select(strict_hour(F.col("t"), weather.HOUR_PATTERN).isNotNull(), known_zone(F.col("z"))).collect()
     assert [tuple(r) for r in got] == [(True, "Europe/Madrid"), (False, None), (False, None)]
+
+
+def test_values_of_another_json_type_are_null_and_load_the_rest(spark):
+    # Numbers in quotes, a numeric zone and fields that are no arrays, made up for the test.
+    times = ["2026-03-01T00:00", "2026-03-01T01:00", "2026-03-01T02:00"]
+    body = doc(times, ["12.5", "Infinity", True], "none", [1, 2.5, 1e1], timezone=3)
+    assert [row[2:] for row in flat(spark, body)] == [(None, None, 1.0), (None, None, 2.5), (None, None, 10.0)]
+    rows = {r.payload_id: r for r in payload_source.scan(payloads(spark, body, '{"hourly": "none", "latitude": "1"}')).collect()}
+    assert rows[0].timezone is None and rows[0].precipitation_probability is None and rows[0].n_time == 3
+    assert rows[1].parsed and rows[1].latitude is None and rows[1].hourly_time is None and rows[1].n_time == 0
+
+
+def test_only_a_whole_json_object_is_a_document(spark):
+    # Single quotes and text behind the object, made up for the test.
+    p = payloads(spark, "{'hourly': {}}", '{"hourly": {}} and more', '{"hourly": {}} {}', ' {"hourly": {}}\n')
+    assert [r.parsed for r in payload_source.scan(p).orderBy("payload_id").collect()] == [False, False, False, True]
