@@ -37,12 +37,16 @@ def name_mismatches(raw: DataFrame, places: DataFrame) -> DataFrame:
 def load_quality(readings: DataFrame) -> DataFrame:
     """Per load of the readings log: rows, value problems by kind, and whether the load is bad.
 
-    Exact repeated rows count once. A bad load has at least one row breaking the value ranges;
+    Exact repeated rows count once. A bad load has at least one row that breaks the value ranges
+    and is still current, so it keeps a gate closed; rows that later loads replaced don't count.
     999.0 is the sentinel some loads carry instead of a temperature.
     """
     distinct = readings.dropDuplicates(["source_run_id", "row_in_batch"])
     t = F.col("temperature_c")
-    return distinct.groupBy("source_run_id").agg(
+    current = latest_per_key(readings).filter(range_violation()).groupBy(F.col("source_run_id").alias("_run")).agg(
+        F.count(F.lit(1)).alias("still_out_of_range")
+    )
+    loads = distinct.groupBy("source_run_id").agg(
         F.min("ingested_at").alias("ingested_at"),
         F.count(F.lit(1)).alias("n_rows"),
         F.count_if(t.isNull()).alias("null_temperature"),
@@ -50,7 +54,11 @@ def load_quality(readings: DataFrame) -> DataFrame:
         F.count_if(t == 999.0).alias("sentinel_temperature"),
         F.count_if(range_violation()).alias("out_of_range"),
         F.max(F.when(~F.isnan(t) & (t != 999.0), t)).alias("max_temperature"),
-    ).withColumn("bad_load", F.col("out_of_range") > 0)
+    )
+    still = F.coalesce(F.col("still_out_of_range"), F.lit(0))
+    return loads.join(current, F.col("source_run_id").eqNullSafe(F.col("_run")), "left").select(
+        *loads.columns, still.alias("still_out_of_range"), (still > 0).alias("bad_load")
+    )
 
 
 def zone_disagreements(payloads: DataFrame, places: DataFrame) -> DataFrame:

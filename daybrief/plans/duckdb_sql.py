@@ -412,15 +412,16 @@ SELECT n.location_name, p.place_id, p.name AS place_name, n.n_hours
 FROM n JOIN places p ON lower(trim(p.name)) = lower(trim(n.location_name))
 WHERE n.location_name NOT IN (SELECT name FROM places)"""
 
-LOAD_QUALITY = f"""WITH d AS (SELECT DISTINCT ON (source_run_id, row_in_batch) * FROM readings)
+LOAD_QUALITY = f"""WITH {LATEST}, d AS (SELECT DISTINCT ON (source_run_id, row_in_batch) * FROM readings),
+c AS (SELECT source_run_id AS run, count(*) AS n FROM latest WHERE {_BAD} GROUP BY source_run_id)
 SELECT source_run_id, min(ingested_at) AS ingested_at, count(*) AS n_rows,
        count(*) FILTER (WHERE temperature_c IS NULL) AS null_temperature,
        count(*) FILTER (WHERE isnan(temperature_c)) AS nan_temperature,
        count(*) FILTER (WHERE temperature_c = 999.0) AS sentinel_temperature,
        count(*) FILTER (WHERE {_BAD}) AS out_of_range,
        max(CASE WHEN NOT isnan(temperature_c) AND temperature_c <> 999.0 THEN temperature_c END) AS max_temperature,
-       count(*) FILTER (WHERE {_BAD}) > 0 AS bad_load
-FROM d GROUP BY source_run_id"""
+       coalesce(any_value(n), 0) AS still_out_of_range, coalesce(any_value(n), 0) > 0 AS bad_load
+FROM d LEFT JOIN c ON run IS NOT DISTINCT FROM source_run_id GROUP BY source_run_id"""
 
 STATEMENTS["name_mismatches"] = NAME_MISMATCHES
 STATEMENTS["load_quality"] = LOAD_QUALITY
