@@ -6,7 +6,7 @@ never reads tables an earlier run left behind.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daybrief import weather
@@ -119,15 +119,22 @@ def run_outcomes(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def upsert_restate(
-    spark: SparkSession, folder: str, cutoff: str = base.CUTOFF, observation: Observation | None = None
-) -> DataFrame:
-    """Merge the loads ingested since cutoff into the raw table as it stood at cutoff."""
+def restated_batch(spark: SparkSession, folder: str, cutoff: str = base.CUTOFF) -> tuple[DataFrame, DataFrame]:
+    """The raw table as it stood at cutoff, and the newest rows of the loads ingested since."""
     r = base.readings(spark, folder)
     at = F.col("ingested_at")
-    target = resolve_latest(r.filter(at < instant(cutoff)))
-    batch = resolve_latest(r.filter(at >= instant(cutoff)))
-    return merge.upsert(target, batch, observation)
+    return resolve_latest(r.filter(at < instant(cutoff))), resolve_latest(r.filter(at >= instant(cutoff)))
+
+
+def upsert_restate(spark: SparkSession, folder: str, cutoff: str = base.CUTOFF) -> DataFrame:
+    """Merge the loads ingested since cutoff into the raw table as it stood at cutoff.
+
+    The merged table is written and read back; the number of merged rows is printed.
+    """
+    ws = Workspace(new_workspace(spark, "restate"))
+    rows = jobs.write_merged(*restated_batch(spark, folder, cutoff), ws.raw)
+    print(f"merged {rows} restated rows")
+    return jobs.read_raw(spark, ws.raw)
 
 
 def contract_violations(spark: SparkSession, folder: str) -> DataFrame:

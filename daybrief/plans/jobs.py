@@ -80,6 +80,15 @@ def record_failed(spark: SparkSession, ws: Workspace, failed: DataFrame) -> None
     new.select(*columns).write.mode("append").parquet(ws.quarantine)
 
 
+def write_merged(target: DataFrame, batch: DataFrame, path: str) -> int:
+    """Merge a batch into the target by key, write the result and report how many batch rows went in."""
+    seen = Observation("merged")
+    store.write_full(store.with_partitions(merge.upsert(target, batch, seen), "valid_at"), path)
+    rows = observed(seen, "batch_rows")
+    log.info("merged %d batch rows", rows)
+    return rows
+
+
 def ingest(spark: SparkSession, ws: Workspace, target: DataFrame, payloads: DataFrame, raw_path: str | None = None) -> LoadResult:
     """Audited load of payloads on top of target, written to the workspace.
 
@@ -96,15 +105,12 @@ def ingest(spark: SparkSession, ws: Workspace, target: DataFrame, payloads: Data
         batch = materialise(as_raw(rows, F.col("run_loaded_at")))
         violations = merge.contract_violations(batch)
         batch = merge.block_violating_loads(batch, violations)
-        seen = Observation("merged")
-        merged = merge.upsert(target, batch, seen)
-        store.write_full(store.with_partitions(merged, "valid_at"), raw_path)
+        batch_rows = write_merged(target, batch, raw_path)
         outcomes = runs.run_outcomes(validated, flatten.flatten(validated))
         runs.outcome_events(outcomes).write.mode("append").parquet(ws.ledger)
     finally:
         validated.unpersist()
-    batch_rows = observed(seen, "batch_rows")
-    log.info("merged %d batch rows, archived %d payloads", batch_rows, archived)
+    log.info("archived %d payloads", archived)
     return LoadResult(read_raw(spark, raw_path), batch_rows, archived)
 
 

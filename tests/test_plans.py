@@ -2,6 +2,7 @@
 
 import re
 
+from daybrief.operators.merge import upsert
 from daybrief.plans import ingest, marts, quality
 
 
@@ -29,7 +30,7 @@ def test_scan_reads_only_needed_columns(spark, small):
 
 
 def test_filters_reach_the_scan(spark, small):
-    plan = ingest.upsert_restate(spark, small)._jdf.queryExecution().executedPlan().toString()
+    plan = upsert(*ingest.restated_batch(spark, small))._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(ingested_at), LessThan(ingested_at" in plan
     assert "PushedFilters: [IsNotNull(ingested_at), GreaterThanOrEqual(ingested_at" in plan
 
@@ -63,3 +64,9 @@ def test_archive_retry_reads_only_the_batch_days(spark, small, tmp_path):
     )
     plan = executed(batch.join(existing.select("payload_id"), "payload_id", "left_anti"))
     assert "dynamicpruningexpression" in plan
+
+
+def test_restating_reports_the_merged_rows(spark, small, capsys):
+    _, batch = ingest.restated_batch(spark, small)
+    ingest.upsert_restate(spark, small)
+    assert capsys.readouterr().out == f"merged {batch.count()} restated rows\n"
