@@ -6,6 +6,7 @@ import math
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import groupby
 
 import numpy as np
 import pandas as pd
@@ -23,15 +24,20 @@ LEXICON_SIZE = 10_000
 _STEM = 4
 _TOP = 4
 _ROOM = 300_000
+#: Longest piece, in letters and digits, that may be part of a word broken up by spaces.
+_PIECE = 4
 _OTHER, _EDGE, _SYMBOLS = 26, 27, 28
 #: What a sign may stand for in a disguised word.
 LOOKS_LIKE = {
     "0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "7": "t", "8": "b", "9": "g",
     "@": "a", "$": "s", "!": "i", "|": "il", "+": "t", "(": "c",
 }
-_SPACED = re.compile(r"(?<!\S)\S(?: \S){2,}(?!\S)")
 _INNER = re.compile(r"[^\W_].*[\W\d_].*[^\W_]|(.)\1\1", re.S)
 _EDGES = re.compile(r"^[\W\d_]+|[\W\d_]+$")
+_SIGN = re.compile(f"[{re.escape(''.join(LOOKS_LIKE))}]")
+_NO_LETTER = re.compile(r"[\W\d_]+")
+_REPEATED = re.compile(r"(.)\1+", re.S)
+_ENDS = ".,;:!?*#%&"
 
 
 def _symbol(char: str) -> int:
@@ -79,31 +85,49 @@ def character_model(counts: np.ndarray, words: list[str]) -> np.ndarray:
     return np.log((chances(counts) + chances(listed)) / 2)
 
 
-def restore(word: str, model: list) -> str:
-    """The most likely word behind a disguised one (Viterbi).
+def restore(text: str, model: list) -> str:
+    """The most likely words behind disguised ones (Viterbi).
 
-    Each sign of the word may stand for itself, for a letter it looks like, or for nothing, if it
-    separates letters or repeats the one before. The character model weighs the readings.
+    Each sign may stand for itself, for a letter it looks like, or for nothing, if it separates
+    letters or repeats the one before. A space ends a word or separates letters too; a hyphen marks
+    the latter. The character model weighs the readings.
     """
-    paths = {(_EDGE, _EDGE): (0.0, "")}
-    for at, char in enumerate(word):
-        if char.isalpha():
+    paths: dict[tuple[int, int], tuple[float, tuple]] = {(_EDGE, _EDGE): (0.0, ())}
+    for at, char in enumerate(text):
+        if char == " ":
+            # A space beside a single sign is less likely to end a word.
+            single = not (text[max(0, at - 2) : at - 1].isalnum() and text[at + 2 : at + 3].isalnum())
+            options = [("-", -1.0 if single else -2.0), (" ", 0.0)]
+        elif char.isalpha():
             # Two equal letters are common in words, three are not.
-            run = char * 3 in word[max(0, at - 2) : at + 3]
-            options = [(char, -0.1)] + ([("", -0.5 if run else -3.0)] if at and word[at - 1] == char else [])
+            run = char * 3 in text[max(0, at - 2) : at + 3]
+            options = [(char, -0.1)] + ([("", -0.5 if run else -3.0)] if at and text[at - 1] == char else [])
         else:
             options = [(letter, -1.0) for letter in LOOKS_LIKE.get(char, "")] + [("", -3.0 if char.isalnum() else -1.5)]
-        after: dict[tuple[int, int], tuple[float, str]] = {}
-        for (a, b), (score, text) in paths.items():
+        after: dict[tuple[int, int], tuple[float, tuple]] = {}
+        for (a, b), (score, read) in paths.items():
             for letter, cost in options:
                 state, total = (a, b), score + cost
-                if letter:
+                if letter == " ":
+                    if b == _EDGE:
+                        continue
+                    state, total = (_EDGE, _EDGE), total + model[a][b][_EDGE]
+                elif letter and letter != "-":
                     c = _symbol(letter)
                     state, total = (b, c), total + model[a][b][c]
                 if total > after.get(state, (-math.inf,))[0]:
-                    after[state] = (total, text + letter)
+                    after[state] = (total, (read, letter) if letter else read)
         paths = after
-    return max((score + model[a][b][_EDGE], text) for (a, b), (score, text) in paths.items())[1]
+    read = max(((score + model[a][b][_EDGE], read) for (a, b), (score, read) in paths.items()), key=lambda path: path[0])[1]
+    letters = []
+    while read:
+        read, letter = read
+        letters.append(letter)
+    return "".join(reversed(letters))
+
+
+def _is_piece(word: str) -> bool:
+    return len(word) <= _PIECE or not word.isalnum() and sum(map(str.isalnum, word)) <= _PIECE
 
 
 @dataclass
@@ -135,6 +159,8 @@ class _WordWeights(dict):
     def __init__(self, model: ToxicityModel):
         super().__init__()
         self.model = model
+        self.heads = {_REPEATED.sub(r"\1", word.lstrip("^"))[:_STEM] for word in model.weights}
+        self.sizes = {len(head) for head in self.heads}
 
     def listed(self, word: str) -> float:
         weights = self.model.weights
@@ -145,18 +171,41 @@ class _WordWeights(dict):
             self.clear()
         found = self.listed(_EDGES.sub("", word))
         if not found and not word.isalpha() or _INNER.search(word):
-            ends = word.rstrip(".,;:!?*#%&") if word[-1:] not in "$@" or word[-2:-1] in "$@" else word
+            ends = word.rstrip(_ENDS) if word[-1:] not in "$@" or word[-2:-1] in "$@" else word
             if _INNER.search(ends) or ends[:1] in LOOKS_LIKE or ends[-1:] in LOOKS_LIKE:
                 found = max(found, self.listed(restore(ends.rstrip("$") if ends.endswith("$$") else ends, self.model.characters)))
         self[word] = found
         return found
 
+    def may_hold_listed(self, run: str) -> bool:
+        """Whether any reading of the run can hold a listed word; never false if one does."""
+        if _SIGN.search(run):
+            return True
+        letters = _REPEATED.sub(r"\1", _NO_LETTER.sub("", run))
+        return any(
+            not self.heads.isdisjoint([letters[at : at + size] for at in range(len(letters) - size + 1)]) for size in self.sizes
+        )
+
+    def joined(self, words: list[str]) -> Iterator[str]:
+        """Words that spaces break up, as in "i d i o t" or "id iot", from all runs of short pieces.
+
+        Ordinary short words in a row often hold the beginning of a listed word, so pieces of several
+        letters must give a whole listed word; for single letters its beginning is enough.
+        """
+        for short, pieces in groupby(words, _is_piece):
+            run = " ".join(pieces).rstrip(_ENDS + " ") if short else ""
+            if " " in run and self.may_hold_listed(run):
+                for word in restore(run, self.model.characters).split():
+                    parts = [part for part in word.split("-") if part]
+                    whole = "".join(parts)
+                    if len(parts) > 1 and (len(parts) == len(whole) or whole in self.model.weights):
+                        yield whole
+
     def evidence(self, text: str) -> float:
         """Added weights of the text's most abusive words."""
-        folded = text.lower()
-        words = set(folded.split())
-        words.update(run.replace(" ", "") for run in _SPACED.findall(folded))
-        return sum(sorted(filter(None, map(self.__getitem__, words)))[-_TOP:])
+        words = text.lower().split()
+        found = map(self.__getitem__, {*words, *self.joined(words)})
+        return sum(sorted(filter(None, found))[-_TOP:])
 
 
 def abusive_words(texts: DataFrame) -> dict[str, float]:

@@ -170,6 +170,17 @@ def test_disguised_abuse_is_restored_and_scored(spark):
     assert min(got[:3]) > 0.5 > max(got[3:])
 
 
+def test_abuse_broken_up_by_spaces_is_scored(spark):
+    # Abuse and its disguises are made up for the test.
+    texts = [t + (" you rotten muppet" if i % 4 == 0 else " so it is a big one for you and me") for i, t in enumerate(made_up_texts(80))]
+    docs = frame(spark, texts)
+    model = toxicity.learn_toxicity(docs, docs.select("doc_id", (F.col("doc_id") % 4 == 0).cast("int").alias("toxic")))
+    broken = ["m u p p e t.", "what a m u p p e t", "y o u m u p p e t", "mup pet", "y o u  r o t t e n\nm u p p e t !!"]
+    plain = ["so it is a big one", "you and me", "m u p", "a b c d e f g"]
+    got = [r[0] for r in frame(spark, broken + plain).orderBy("doc_id").select(model.column(F.col("text"))).collect()]
+    assert min(got[: len(broken)]) > 0.5 > max(got[len(broken) :])
+
+
 def test_article_is_kept_and_the_rest_dropped(spark):
     page = (
         "<html><head><title>T</title><script>var a='<p>no</p>'</script></head><body><nav><a href=/>Menu item</a></nav>"
