@@ -32,6 +32,10 @@ _ASIDE_NAMES = set(
     "sidebar signup social sponsor sponsored subscribe toolbar widget".split()
 )
 
+#: Name parts of an article's own elements, and names that only tell what stands beside an element.
+_ARTICLE_NAMES = set("article entry post story".split())
+_LAYOUT = re.compile(r"\b(?:has|with|no)[-_]+[a-z0-9]+")
+
 
 def text_blocks(page: str) -> Iterator[tuple[tuple[str, ...], str, int]]:
     """(tag path, text, characters inside links) of every block with visible text, in page order."""
@@ -86,12 +90,42 @@ def text_blocks(page: str) -> Iterator[tuple[tuple[str, ...], str, int]]:
     yield from taken()
 
 
-def is_aside(step: str, inside: bool) -> bool:
-    """Whether an element of a tag path is not part of the article; `inside`: an article is open."""
-    name, _, hints = step.partition(" ")
+def is_aside(path: tuple[str, ...], holds_article: bool = False) -> bool:
+    """Whether the last element of a tag path is not part of the article.
+
+    The page, its main part and an outermost article are no asides, whatever they are called, nor is
+    an element that `holds_article`.
+    """
+    name, _, hints = path[-1].partition(" ")
+    outer = {step.split(" ")[0] for step in path[:-1]}
+    inside = bool(outer & {"article", "main"})
     if name in _ASIDE and not (inside and name == "header"):
         return True
-    return any(word in _ASIDE_NAMES for word in re.split(r"[^a-z0-9]+", hints))
+    if holds_article or name in ("html", "body", "main") or name == "article" and "article" not in outer:
+        return False
+    words = set(re.split(r"[^a-z0-9]+", _LAYOUT.sub(" ", hints)))
+    if inside or words & _ARTICLE_NAMES:
+        words.discard("header")
+    return not words.isdisjoint(_ASIDE_NAMES)
+
+
+def _article_depth(path: tuple[str, ...]) -> int:
+    """Length of the path down to its outermost article, or else its main part; 0 without either."""
+    names = [step.split(" ")[0] for step in path]
+    return next((names.index(name) + 1 for name in ("article", "main") if name in names), 0)
+
+
+def _without_asides(blocks: list[tuple[tuple[str, ...], str, int]]) -> list[tuple[tuple[str, ...], str, int]]:
+    """The blocks outside asides; if that leaves no article, elements around one are not judged by name."""
+    paths = {path for path, _, _ in blocks}
+    for trusted in (False, True):
+        kept = {
+            path for path in paths
+            if not any(is_aside(path[:i], trusted and i < _article_depth(path)) for i in range(1, len(path) + 1))
+        }
+        if any(map(_article_depth, kept)) or not any(map(_article_depth, paths)):
+            break
+    return [block for block in blocks if block[0] in kept]
 
 
 def main_text(page: str, threshold: float = THRESHOLD) -> str:
@@ -101,10 +135,7 @@ def main_text(page: str, threshold: float = THRESHOLD) -> str:
     path is smoothed with its siblings, so a heading follows the paragraphs beside it. Both ratios
     are fused, less the share of link text, and paths far below the page's average are dropped.
     """
-    blocks = [
-        (path, text, linked) for path, text, linked in text_blocks(page)
-        if not any(is_aside(step, "article" in [s.split(" ")[0] for s in path[:i]]) for i, step in enumerate(path))
-    ]
+    blocks = _without_asides(list(text_blocks(page)))
     own, around = defaultdict(lambda: [0, 0, 0, 0]), defaultdict(lambda: [0, 0, 0, 0])
     for path, text, linked in blocks:
         for sums in (own[path], around[path[:-1]]):

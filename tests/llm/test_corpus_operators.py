@@ -193,6 +193,16 @@ def test_article_is_kept_and_the_rest_dropped(spark):
     assert (got[2].text, got[3].text, got[4].text, got[2].n_chars) == ("", "", "", 0)
 
 
+def test_names_around_an_article_do_not_drop_it():
+    inner = "<div class='post-header'><h1>Headline</h1></div><p>Some text, made up.</p><div class='sidebar'>Adverts</div>"
+    for page in (
+        f"<body class='has-sidebar'><article>{inner}</article></body>",
+        f"<body class='sidebar'><main class='content with-sidebar'>{inner}</main></body>",
+        f"<body><div class='widget'><article class='social'>{inner}</article></div></body>",
+    ):
+        assert main_text.main_text(page) == "Headline\nSome text, made up."
+
+
 def test_license_phrases_and_notices(spark):
     texts = [None, "", "The MIT License, and the mit  license", "permission is granted hereby, free of charge, to any person obtaining a copy of software", "x limit license"]
     got = {r.doc_id: r for r in licenses.scan_licenses(frame(spark, texts)).collect()}
