@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import html
+import os
 import re
 from collections import defaultdict
 from collections.abc import Iterator
@@ -128,12 +129,25 @@ def _without_asides(blocks: list[tuple[tuple[str, ...], str, int]]) -> list[tupl
     return [block for block in blocks if block[0] in kept]
 
 
+def _container(paths: list[tuple[str, ...]], strong: list[tuple[str, ...]]) -> tuple[str, ...]:
+    """The nearest element around all strong paths that also holds a heading, if there is one.
+
+    Elements of one name side by side share a path, so the element around them is taken, except the body.
+    """
+    shared = os.path.commonprefix([path[:-1] for path in strong])
+    headed = [path for path in paths if path and path[-1].split(" ")[0] in ("h1", "h2")]
+    found = next((shared[:n] for n in range(len(shared), 0, -1) if any(path[:n] == shared[:n] for path in headed)), shared)
+    return found[:-1] if len(found) > 1 and found[-2].split(" ")[0] not in ("html", "body") else found
+
+
 def main_text(page: str, threshold: float = THRESHOLD) -> str:
     """The article's blocks, joined by line feeds.
 
     Text length and punctuation are added up for each tag path and divided by its blocks. Each
-    path is smoothed with its siblings, so a heading follows the paragraphs beside it. Both ratios
-    are fused, less the share of link text, and paths far below the page's average are dropped.
+    path is smoothed with its siblings. Both ratios are fused, less the share of link text. Paths
+    that are not far below the page's average show where the article is: all blocks of an article
+    element that holds one are kept, however short; without such an element, all blocks with more
+    than links in the nearest container around these paths and a heading.
     """
     blocks = _without_asides(list(text_blocks(page)))
     own, around = defaultdict(lambda: [0, 0, 0, 0]), defaultdict(lambda: [0, 0, 0, 0])
@@ -148,7 +162,15 @@ def main_text(page: str, threshold: float = THRESHOLD) -> str:
         fused[path] = ratio * (1 + (marks / count + near_marks / near) / 2) * (1 - linked / length)
     total = sum(length for _, length, _, _ in own.values())
     mean = sum(fused[path] * own[path][1] for path in own) / total if total else 0
-    return "\n".join(text for path, text, _ in blocks if fused[path] > 0 and fused[path] >= threshold * mean)
+    strong = [path for path in own if fused[path] > 0 and fused[path] >= threshold * mean]
+    articles = {path[:depth] for path in strong if (depth := _article_depth(path))}
+    kept = set(strong)
+    if articles:
+        kept.update(path for path in own if path[: _article_depth(path)] in articles)
+    elif strong:
+        container = _container(list(own), strong)
+        kept.update(path for path in own if fused[path] > 0 and path[: len(container)] == container)
+    return "\n".join(text for path, text, _ in blocks if path in kept)
 
 
 def extract_main_text(

@@ -193,6 +193,18 @@ def test_article_is_kept_and_the_rest_dropped(spark):
     assert (got[2].text, got[3].text, got[4].text, got[2].n_chars) == ("", "", "", 0)
 
 
+def test_short_blocks_of_an_article_are_kept():
+    long = "<p>" + "A long, made-up sentence of the article; it goes on, and on. " * 7 + "</p>"
+    page = (
+        "<body><nav>Menu</nav><article><header><h1>Headline</h1></header><div>" + long * 3 + "</div><ul><li>Item</li></ul>"
+        "<table><tr><td>Cell</td></tr></table><div class='share'>Share this</div></article><footer>Imprint</footer></body>"
+    )
+    lines = main_text.main_text(page).split("\n")
+    assert (lines[0], lines[-2:], len(lines)) == ("Headline", ["Item", "Cell"], 6)
+    plain = main_text.main_text(page.replace("article>", "div>").replace("header>", "div>")).split("\n")
+    assert plain == lines
+
+
 def test_names_around_an_article_do_not_drop_it():
     inner = "<div class='post-header'><h1>Headline</h1></div><p>Some text, made up.</p><div class='sidebar'>Adverts</div>"
     for page in (
