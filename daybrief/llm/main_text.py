@@ -17,6 +17,7 @@ from daybrief.sources.tables import read_table
 
 THRESHOLD = 0.1
 _TAG = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.S)
+_UNFINISHED = re.compile(r"<[a-zA-Z/!?]")
 _HINT = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
 _MARKS = re.compile(r"[.,;:!?…。，、！？]")
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
@@ -87,7 +88,8 @@ def text_blocks(page: str) -> Iterator[tuple[tuple[str, ...], str, int]]:
             hints = " ".join(h.strip("\"'").lower() for h in _HINT.findall(tag[3]))
             path.append(f"{name} {hints}" if hints else name)
     rest = page[at:]
-    add(rest if "<" not in rest else rest[: rest.index("<")])
+    unfinished = _UNFINISHED.search(rest)
+    add(rest[: unfinished.start()] if unfinished else rest)
     yield from taken()
 
 

@@ -215,6 +215,11 @@ def test_names_around_an_article_do_not_drop_it():
         assert main_text.main_text(page) == "Headline\nSome text, made up."
 
 
+def test_text_after_a_less_than_sign_is_kept():
+    assert main_text.main_text("<p>If a < b, then b > a. <a hre") == "If a < b, then b > a."
+    assert main_text.main_text("1 < 2 and 2 <3") == "1 < 2 and 2 <3"
+
+
 def test_license_phrases_and_notices(spark):
     texts = [None, "", "The MIT License, and the mit  license", "permission is granted hereby, free of charge, to any person obtaining a copy of software", "x limit license"]
     got = {r.doc_id: r for r in licenses.scan_licenses(frame(spark, texts)).collect()}
