@@ -9,6 +9,9 @@ from __future__ import annotations
 
 import json
 import re
+import struct
+import sys
+from array import array
 from collections.abc import Callable, Iterable
 from functools import lru_cache
 
@@ -16,7 +19,10 @@ from tokenizers import Tokenizer
 
 _INNER_GAP = re.compile(r" (?:\s|\Z)")
 _CUT = re.compile(r" (?=\S)")
-_LONGEST_KEPT = 64
+# How a byte-level vocabulary writes a space.
+_SPACE = "Ġ"
+_ROOM = 6_000_000
+_TOGETHER = 200
 
 
 def pieces(text: str) -> list[str]:
@@ -25,8 +31,8 @@ def pieces(text: str) -> list[str]:
 
 
 @lru_cache(maxsize=4)
-def _load(path: str) -> tuple[Tokenizer, bool]:
-    """The tokenizer, and whether its texts may be cut into pieces."""
+def _load(path: str) -> tuple[Tokenizer, bool, frozenset[int]]:
+    """The tokenizer, whether its texts may be cut into pieces, and the ids that begin with a space."""
     with open(path, encoding="utf-8") as file:
         spec = json.load(file)
     split = spec.get("pre_tokenizer") or {}
@@ -40,37 +46,71 @@ def _load(path: str) -> tuple[Tokenizer, bool]:
     tokenizer = Tokenizer.from_file(path)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    return tokenizer, apart
+    return tokenizer, apart, frozenset(i for token, i in tokenizer.get_vocab().items() if token[0] == _SPACE)
 
 
-class PieceTable(dict):
+def packed_ids(ids: list[int]) -> bytes:
+    """Token ids as little-endian unsigned 32-bit numbers."""
+    return array("I", ids).tobytes() if sys.byteorder == "little" else struct.pack(f"<{len(ids)}I", *ids)
+
+
+class PieceTable:
     """Maps a piece that follows a space to a value made from its token ids.
 
-    Starts from the entries in `frequent` and keeps what it has to encode, up to `room` entries;
-    then it starts afresh, so a worker's memory stays bounded on any number of texts.
+    Starts from the entries in `frequent` and keeps what it has to encode until the pieces hold
+    `room` characters; then it starts afresh, so a worker's memory stays bounded on any number of texts.
     """
 
-    def __init__(self, path: str, value: Callable[[list[int]], object], frequent: dict | None = None,
-                 room: int = 400_000):
-        super().__init__(frequent or {})
-        self._tokenizer, self.apart = _load(path)
-        self._value, self._frequent, self._room = value, frequent or {}, room
+    def __init__(self, path: str, value: Callable[[list[int]], object], room: int = _ROOM):
+        self._tokenizer, self.apart, self._openers = _load(path)
+        self._value, self._room, self._held = value, room, 0
+        self._known, self._frequent = {}, {}
+
+    def start_from(self, frequent: dict) -> None:
+        """Keep these entries for good."""
+        self._frequent = frequent
+        self._known.update(frequent)
 
     def encoded(self, text: str) -> object:
         return self._value(self._tokenizer.encode(text, add_special_tokens=False).ids)
 
-    def __missing__(self, piece: str) -> object:
-        found = self.encoded(" " + piece)
-        if len(piece) <= _LONGEST_KEPT:
-            if len(self) >= self._room:
-                self.clear()
-                self.update(self._frequent)
-            self[piece] = found
-        return found
+    def _learn(self, missing: Iterable[str]) -> None:
+        """Encode pieces many at a time: a piece without inner spaces begins at each token that begins with a space."""
+        plain = []
+        for piece in missing:
+            self._held += len(piece)
+            if " " in piece:
+                self._known[piece] = self.encoded(" " + piece)
+            else:
+                plain.append(piece)
+        for at in range(0, len(plain), _TOGETHER):
+            group = plain[at : at + _TOGETHER]
+            ids = self._tokenizer.encode_batch_fast([" " + " ".join(group)], add_special_tokens=False)[0].ids
+            starts = [i for i, token in enumerate(ids) if token in self._openers]
+            for piece, low, high in zip(group, starts, [*starts[1:], len(ids)], strict=True):
+                self._known[piece] = self._value(ids[low:high])
+
+    def values_by_piece(self, wanted: list[str]) -> dict:
+        """The entries of these pieces."""
+        self._learn(set(wanted).difference(self._known))
+        return {piece: self._known[piece] for piece in wanted}
 
     def values_of(self, text: str) -> Iterable:
         """The values of all pieces of a text, in order."""
         if not self.apart:
             return [self.encoded(text)]
         first, *rest = pieces(text)
-        return [self.encoded(first), *map(self.__getitem__, rest)] if first else map(self.__getitem__, rest)
+        missing = set(rest).difference(self._known)
+        if missing and self._held > self._room:
+            self._known, self._held = dict(self._frequent), 0
+            missing = set(rest).difference(self._known)
+        if missing:
+            self._learn(missing)
+        values = map(self._known.__getitem__, rest)
+        return [self.encoded(first), *values] if first else values
+
+
+@lru_cache(maxsize=4)
+def piece_table(path: str, value: Callable[[list[int]], object]) -> PieceTable:
+    """The table of this process, which keeps what earlier tasks have encoded."""
+    return PieceTable(path, value)

@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from daybrief.llm.pretokens import PieceTable
+from daybrief.llm.pretokens import piece_table
 from daybrief.llm.tables import documents, whole_text
 
 TABLE_SIZE = 20_000
@@ -48,12 +48,13 @@ def count_tokens(
     an empty table gives an empty result. Other columns are ignored, whatever their names.
     """
     texts = docs.select(F.col(id_col).alias("id"), whole_text(text_col).alias("text"))
-    lengths = PieceTable(tokenizer, len)
-    frequent = {piece: lengths[piece] for piece in frequent_pretokens(texts)} if lengths.apart else {}
+    lengths = piece_table(tokenizer, len)
+    frequent = lengths.values_by_piece(frequent_pretokens(texts)) if lengths.apart else {}
     shared = docs.sparkSession.sparkContext.broadcast(frequent)
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = PieceTable(tokenizer, len, shared.value)
+        table = piece_table(tokenizer, len)
+        table.start_from(shared.value)
         for batch in batches:
             totals = [sum(table.values_of(text.as_py())) for text in batch["text"]]
             yield pa.RecordBatch.from_arrays(
