@@ -71,7 +71,7 @@ def raw_figures_by_location(raw: DataFrame) -> DataFrame:
     return key_profile(raw).groupBy("location_name").agg(*_figures())
 
 
-def _fresh(latest: Column, as_of: Column) -> Column:
+def is_fresh(latest: Column, as_of: Column) -> Column:
     """Age strictly under the limit; no data or an unknown age fails."""
     return F.coalesce(micros_between(latest, as_of) < F.lit(LIMIT_MICROS), F.lit(False))
 
@@ -82,7 +82,7 @@ def _fresh(latest: Column, as_of: Column) -> Column:
 def check_freshness(raw: DataFrame, as_of: Column) -> DataFrame:
     """Blocking: is the newest ingest less than 24 hours old at as_of?"""
     latest = F.col("latest_ingested_at")
-    passed = _fresh(latest, as_of)
+    passed = is_fresh(latest, as_of)
     return raw_figures(raw).select(
         F.lit("freshness").alias("name"),
         passed.alias("passed"),
@@ -181,7 +181,7 @@ def _row(name: str, passed: Column, blocking: bool, observed: Column, detail: Co
 def quality_report(raw: DataFrame, mart: DataFrame, as_of: Column, zone: str = weather.DEFAULT_ZONE) -> DataFrame:
     """The five checks, one row each, with severity and a detail that states the observed figure."""
     latest = F.col("latest_ingested_at")
-    fresh = _fresh(latest, as_of)
+    fresh = is_fresh(latest, as_of)
     seconds = whole_seconds_between(latest, as_of)
     fresh_detail = F.when(latest.isNull(), F.lit("the raw table is empty")).otherwise(
         F.format_string(
@@ -339,7 +339,7 @@ def _by_name(places: DataFrame, per_location: DataFrame) -> DataFrame:
 def freshness_by_location(raw: DataFrame, places: DataFrame, as_of: Column) -> DataFrame:
     latest = F.col("latest_ingested_at")
     return _by_name(places.select("place_id", "name"), raw_figures_by_location(raw)).select(
-        "place_id", "name", latest, hours_between(latest, as_of).alias("age_hours"), _fresh(latest, as_of).alias("passed")
+        "place_id", "name", latest, hours_between(latest, as_of).alias("age_hours"), is_fresh(latest, as_of).alias("passed")
     )
 
 
@@ -419,7 +419,7 @@ def _place_figures(per_location: DataFrame, mart: DataFrame, places: DataFrame,
     return figures.join(coverage, figures["place_id"] == coverage["c_place_id"], "left").drop("c_place_id")
 
 
-def _failed_names(flags: list[tuple[str, Column]]) -> Column:
+def failed_names(flags: list[tuple[str, Column]]) -> Column:
     return F.array_compact(F.array(*[F.when(~ok, F.lit(name)) for name, ok in flags]))
 
 
@@ -431,7 +431,7 @@ def gate_by_location(raw: DataFrame, mart: DataFrame, places: DataFrame, as_of:
 def gate_from_figures(per_location: DataFrame, mart: DataFrame, places: DataFrame, as_of: Column) -> DataFrame:
     """The per-place gate from per-location raw figures and the mart."""
     f = _place_figures(per_location, mart, places, as_of)
-    fresh = _fresh(F.col("latest_ingested_at"), as_of)
+    fresh = is_fresh(F.col("latest_ingested_at"), as_of)
     covered = F.coalesce(F.col("today_rows") > 0, F.lit(False))
     in_range = F.coalesce(F.col("bad_rows"), F.lit(0)) == 0
     unique = F.coalesce(F.col("duplicate_keys"), F.lit(0)) == 0
@@ -444,7 +444,7 @@ def gate_from_figures(per_location: DataFrame, mart: DataFrame, places: DataFram
         in_range.alias("in_range"),
         unique.alias("unique_grain"),
         (fresh & covered & in_range & unique).alias("gate_open"),
-        _failed_names(flags).alias("failed"),
+        failed_names(flags).alias("failed"),
     )
 
 
@@ -471,7 +471,7 @@ def quality_report_by_location(raw: DataFrame, mart: DataFrame, places: DataFram
         )
 
     rows = F.array(
-        check("freshness", _fresh(latest, as_of), True, whole_seconds_between(latest, as_of)),
+        check("freshness", is_fresh(latest, as_of), True, whole_seconds_between(latest, as_of)),
         check("today_present", today_rows > 0, True, today_rows),
         check("day_completeness", partial == 0, False, partial),
         check("value_ranges", bad == 0, True, bad),

@@ -14,15 +14,19 @@ from daybrief import weather
 from daybrief.functions.numbers import finite, max1, mean1, min1
 
 
+def plausible() -> Column:
+    """The row's temperature is a possible one."""
+    t = F.col("temperature_c")
+    return t.between(weather.TEMP_MIN_C, weather.TEMP_MAX_C) & ~F.isnan(t)
+
+
 def stage_hourly(raw: DataFrame) -> DataFrame:
     """Current raw rows with a plausible temperature, plus calendar columns.
 
     Temperatures outside [-60, 60], null or NaN drop the whole hour, so its rain and wind go too.
     valid_date and valid_hour come from the local valid_at with no time-zone shift.
     """
-    t = F.col("temperature_c")
-    plausible = t.between(weather.TEMP_MIN_C, weather.TEMP_MAX_C) & ~F.isnan(t)
-    return raw.filter(plausible).select(
+    return raw.filter(plausible()).select(
         "location_name",
         "valid_at",
         F.to_date("valid_at").alias("valid_date"),

@@ -69,15 +69,9 @@ def with_limits(frame: DataFrame, profiles: DataFrame, profile_id: str = "profil
     """Add the four limits of the frame's profile; a null or unknown profile takes the defaults."""
     p = profiles.select(F.col("profile_id").alias("p_id"), *[F.col(c).alias(f"p_{c}") for c in LIMIT_COLUMNS])
     joined = frame.join(p, frame[profile_id] == p["p_id"], "left")
-    d = weather.DEFAULT_THRESHOLDS
-    defaults = {
-        "max_bike_wind_kmh": d.max_bike_wind_kmh,
-        "max_bike_precip_prob": d.max_bike_precip_prob,
-        "min_run_temp_c": d.min_run_temp_c,
-        "max_run_temp_c": d.max_run_temp_c,
-    }
     for c in LIMIT_COLUMNS:
-        joined = joined.withColumn(c, F.when(F.col("p_id").isNotNull(), F.col(f"p_{c}")).otherwise(F.lit(defaults[c])))
+        default = F.lit(getattr(weather.DEFAULT_THRESHOLDS, c))
+        joined = joined.withColumn(c, F.when(F.col("p_id").isNotNull(), F.col(f"p_{c}")).otherwise(default))
     return joined.drop("p_id", *[f"p_{c}" for c in LIMIT_COLUMNS])
 
 
@@ -135,3 +129,13 @@ def profile_pages(profiles: DataFrame, places: DataFrame, mart: DataFrame, gates
     frame = with_gate(frame, gates)
     frame = lookup_day(frame, mart, facts=sorted(set(PAGE_FACTS + LOOKUP_FACTS)))
     return page(frame, ["profile_id", "location_name", "day"])
+
+
+def place_pages(places: DataFrame, mart: DataFrame, gates: DataFrame, as_of: Column) -> DataFrame:
+    """Every place's page for its own local today, under the default limits."""
+    frame = places.select(
+        "place_id", "name", F.col("name").alias("location_name"), local_date(as_of, F.col("timezone")).alias("day")
+    )
+    frame = lookup_day(with_gate(frame, gates), mart, facts=sorted(set(PAGE_FACTS + LOOKUP_FACTS)))
+    limits = {c: F.lit(getattr(weather.DEFAULT_THRESHOLDS, c)) for c in LIMIT_COLUMNS}
+    return page(frame.withColumns(limits), ["place_id", "name", "day"])

@@ -13,6 +13,8 @@ from daybrief.sources.tables import read_table
 AS_OF = "2026-04-13 12:00:00"
 # Split point between the stored state and a later batch for incremental plans, naive UTC.
 CUTOFF = "2026-04-01 00:00:00"
+# Days over which the sample forecasts were fetched.
+FIRST_DAY, LAST_DAY = "2026-03-01", "2026-04-13"
 
 
 def readings(spark: SparkSession, folder: str) -> DataFrame:

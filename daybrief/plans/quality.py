@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from daybrief import weather
 from daybrief.functions.clock import instant, local_date, local_wall_clock
-from daybrief.operators import audits, quality
+from daybrief.operators import audits, history, quality
 from daybrief.operators.rollup import stage_hourly
 from daybrief.sources.tables import read_table
 from daybrief.plans import base
@@ -169,3 +169,10 @@ def run_quality_gate(
 def advice_changes(spark: SparkSession, folder: str) -> DataFrame:
     """How far the verdicts known the day before agree with the final ones."""
     return audits.advice_changes(base.readings(spark, folder), base.places(spark, folder))
+
+
+def gate_history(
+    spark: SparkSession, folder: str, first_day: str = base.FIRST_DAY, last_day: str = base.LAST_DAY
+) -> DataFrame:
+    """Whether each place's gate would have been open at noon UTC of each day, and for how long it had been closed."""
+    return history.gate_history(base.readings(spark, folder), base.places(spark, folder), first_day, last_day)

@@ -184,16 +184,7 @@ def incremental_job(
                 ),
             )
             store.write_full(store.with_partitions(start, "valid_at"), ws.raw)
-        validated = flatten.validate(batch)
-        flat = flatten.flatten(validated, keep=("payload_id", "run_id", "location_name", "fetched_at"))
-        rows = flat.select(
-            "location_name",
-            "valid_at",
-            *weather.MEASURES,
-            F.col("fetched_at").alias("ingested_at"),
-            F.col("run_id").alias("source_run_id"),
-            state.payload_version().alias("version"),
-        ).persist()
+        rows = state.payload_rows(flatten.validate(batch)).persist()
         try:
             state.merge_raw(session, ws, rows, tag)
             if batch_id == 0:

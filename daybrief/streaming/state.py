@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from daybrief import weather
-from daybrief.operators import quality, rollup
+from daybrief.operators import flatten, quality, rollup
 from daybrief.operators.latest import latest_by
 from daybrief.sources import store
 from daybrief.sources.store import MART_SCHEMA, Workspace
@@ -60,6 +60,19 @@ def payload_version() -> Column:
     )
 
 
+def payload_rows(validated: DataFrame) -> DataFrame:
+    """Raw rows of loadable payloads with their version; ingested_at is the payload's fetch time."""
+    flat = flatten.flatten(validated, keep=("payload_id", "run_id", "location_name", "fetched_at"))
+    return flat.select(
+        "location_name",
+        "valid_at",
+        *weather.MEASURES,
+        F.col("fetched_at").alias("ingested_at"),
+        F.col("run_id").alias("source_run_id"),
+        payload_version().alias("version"),
+    )
+
+
 def newest(rows: DataFrame) -> DataFrame:
     return latest_by(rows, weather.KEY, [F.col("version").desc()])
 
