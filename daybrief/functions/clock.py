@@ -22,12 +22,14 @@ def instant(value: str | dt.datetime | Column) -> Column:
     return F.lit(value).cast("timestamp_ntz")
 
 
-#: Offsets, which the JVM takes for zones though they name none.
-OFFSET_PATTERN = r"^(Z|(UTC|GMT|UT)?[+-].*)$"
+#: Ids that the JVM takes for zones though they name none.
+OFFSET_PATTERN = r"^(Z|UT|(UTC|GMT|UT)?[+-].*)$"
+#: Zone names that the JVM's rules leave out, with the zone each is a link to.
+LINKED_ZONES = {"EST": "America/Panama", "MST": "America/Phoenix", "HST": "Pacific/Honolulu", "ROC": "Asia/Taipei"}
 
 
 def known_zone(zone: Column | str) -> Column:
-    """The zone name when it is a known zone id, else null.
+    """The zone name (or the one it is a link to) when it is a known zone id, else null.
 
     A column is checked on the JVM against the same zone rules that convert it (the check is a
     reflective call, which Spark treats as non-deterministic, so use it in projections rather
@@ -38,9 +40,12 @@ def known_zone(zone: Column | str) -> Column:
             zoneinfo.ZoneInfo(zone)
         except (zoneinfo.ZoneInfoNotFoundError, ValueError):
             return F.lit(None).cast("string")
-        return F.lit(zone)
+        return F.lit(LINKED_ZONES.get(zone, zone))
+    linked = F.lit(None).cast("string")
+    for name, target in LINKED_ZONES.items():
+        linked = F.when(zone == name, target).otherwise(linked)
     known = F.call_function("try_reflect", F.lit("java.time.ZoneId"), F.lit("of"), zone).isNotNull()
-    return F.when(~zone.rlike(OFFSET_PATTERN) & known, zone)
+    return F.coalesce(linked, F.when(~zone.rlike(OFFSET_PATTERN) & known, zone))
 
 
 def local_wall_clock(utc: Column, zone: Column | str) -> Column:

@@ -1,8 +1,8 @@
 """Data-quality checks on the raw table and the mart, and the serving gate.
 
-All raw-table figures (newest ingest, out-of-range rows, repeated keys) come from one aggregate
-over a per-key profile. When the raw table was produced by the latest-per-key operator it is
-already partitioned by key, so the profile needs no shuffle and the report scans raw data once.
+All raw-table figures (newest ingest, out-of-range rows, repeated keys) are sums over one small row
+per place and day. Functions that take a raw table also take such a table in its place, so plans
+with several checks store the place-days and never the raw table.
 Checks are reported table-wide, as the single-place deployment does, or per place, which is
 the form that stays meaningful with many places: a place whose data stopped arriving fails on
 its own. Per-place checks start from the places table, so a silent place fails rather than
@@ -22,6 +22,7 @@ from daybrief.functions.clock import (
     micros_between,
     whole_seconds_between,
 )
+from daybrief.operators import rollup
 
 LIMIT_MICROS = weather.FRESHNESS_LIMIT_HOURS * MICROS_PER_HOUR
 WARN_MICROS = weather.FRESHNESS_WARN_HOURS * MICROS_PER_HOUR
@@ -52,23 +53,75 @@ def key_profile(raw: DataFrame) -> DataFrame:
     )
 
 
-def _figures() -> list[Column]:
-    return [
+def day_figures(raw: DataFrame) -> DataFrame:
+    """Per location and day of valid_at: newest ingest, out-of-range rows and repeated keys.
+
+    A small table (one row per place and day) from which the raw figures of a place or of the
+    whole table are summed without reading the raw table again.
+    """
+    return key_profile(raw).groupBy("location_name", F.to_date("valid_at").alias("valid_date")).agg(
         F.max("latest_ingested_at").alias("latest_ingested_at"),
         F.coalesce(F.sum("bad_rows"), F.lit(0)).cast("bigint").alias("bad_rows"),
         F.count_if(F.col("n_rows") > 1).alias("duplicate_keys"),
-        F.count(F.lit(1)).alias("keys"),
+    )
+
+
+def place_days(raw: DataFrame) -> DataFrame:
+    """The mart facts and the day figures of every place and day that has raw rows, in one aggregate.
+
+    Every check, gate and page can be derived from this table. A day without a usable hour has
+    hours_observed = 0 and is no mart day.
+    """
+    usable = rollup.plausible()
+    again = F.row_number().over(Window.partitionBy(*weather.KEY).orderBy(F.desc("ingested_at"))) == 2
+    rows = raw.select(
+        "location_name",
+        F.to_date("valid_at").alias("valid_date"),
+        F.hour("valid_at").cast("bigint").alias("valid_hour"),
+        *[F.when(usable, F.col(c)).alias(c) for c in [*weather.MEASURES, "ingested_at"]],
+        F.col("ingested_at").alias("loaded_at"),
+        range_violation().alias("bad"),
+        again.alias("again"),
+    )
+    return rows.groupBy(*weather.MART_KEY).agg(
+        *rollup.day_facts(),
+        F.max("loaded_at").alias("latest_ingested_at"),
+        F.count_if("bad").alias("bad_rows"),
+        F.count_if("again").alias("duplicate_keys"),
+    )
+
+
+def mart_days(days: DataFrame) -> DataFrame:
+    """The daily conditions mart held in a place_days table."""
+    return days.filter(F.col("hours_observed") > 0).select(*weather.MART_COLUMNS)
+
+
+def _by_day(table: DataFrame) -> DataFrame:
+    """Day figures of a raw table; a table that already has them is taken as it is."""
+    return table if "duplicate_keys" in table.columns else day_figures(table)
+
+
+def _sums() -> list[Column]:
+    return [
+        F.max("latest_ingested_at").alias("latest_ingested_at"),
+        F.coalesce(F.sum("bad_rows"), F.lit(0)).cast("bigint").alias("bad_rows"),
+        F.coalesce(F.sum("duplicate_keys"), F.lit(0)).cast("bigint").alias("duplicate_keys"),
     ]
 
 
-def raw_figures(raw: DataFrame) -> DataFrame:
-    """One row: newest ingest, out-of-range rows and repeated keys of the whole raw table."""
-    return key_profile(raw).agg(*_figures())
+def raw_figures(table: DataFrame) -> DataFrame:
+    """One row: newest ingest, out-of-range rows and repeated keys of a raw table or its day figures."""
+    return _by_day(table).agg(*_sums())
+
+
+def raw_figures_by_location(table: DataFrame) -> DataFrame:
+    """The same figures per location name."""
+    return _by_day(table).groupBy("location_name").agg(*_sums())
 
 
-def raw_figures_by_location(raw: DataFrame) -> DataFrame:
-    """The raw figures per location name."""
-    return key_profile(raw).groupBy("location_name").agg(*_figures())
+def newest_ingest(rows: DataFrame, *key: str) -> DataFrame:
+    """The newest ingest of a log or raw table, per key if one is given."""
+    return rows.groupBy(*key).agg(F.max("ingested_at").alias("latest_ingested_at"))
 
 
 def is_fresh(latest: Column, as_of: Column) -> Column:
@@ -83,7 +136,7 @@ def check_freshness(raw: DataFrame, as_of: Column) -> DataFrame:
     """Blocking: is the newest ingest less than 24 hours old at as_of?"""
     latest = F.col("latest_ingested_at")
     passed = is_fresh(latest, as_of)
-    return raw_figures(raw).select(
+    return newest_ingest(raw).select(
         F.lit("freshness").alias("name"),
         passed.alias("passed"),
         F.lit(True).alias("blocking"),
@@ -271,7 +324,7 @@ def freshness_tiers(raw: DataFrame, as_of: Column) -> DataFrame:
     tier = (
         F.when(latest.isNull() | (age > LIMIT_MICROS), "error").when(age > WARN_MICROS, "warn").otherwise("pass")
     )
-    return raw_figures(raw).select(latest, hours_between(latest, as_of).alias("age_hours"), tier.alias("tier"))
+    return newest_ingest(raw).select(latest, hours_between(latest, as_of).alias("age_hours"), tier.alias("tier"))
 
 
 def schema_tests(staged: DataFrame, mart: DataFrame) -> DataFrame:
@@ -338,7 +391,7 @@ def _by_name(places: DataFrame, per_location: DataFrame) -> DataFrame:
 
 def freshness_by_location(raw: DataFrame, places: DataFrame, as_of: Column) -> DataFrame:
     latest = F.col("latest_ingested_at")
-    return _by_name(places.select("place_id", "name"), raw_figures_by_location(raw)).select(
+    return _by_name(places.select("place_id", "name"), newest_ingest(raw, "location_name")).select(
         "place_id", "name", latest, hours_between(latest, as_of).alias("age_hours"), is_fresh(latest, as_of).alias("passed")
     )
 
@@ -388,28 +441,6 @@ def completeness_by_location(mart: DataFrame, places: DataFrame) -> DataFrame:
     )
 
 
-def day_figures(raw: DataFrame) -> DataFrame:
-    """Per location and day of valid_at: newest ingest, out-of-range rows and repeated keys.
-
-    A small table (one row per place and day) from which per-place raw figures can be rebuilt
-    without reading the raw table again.
-    """
-    return key_profile(raw).groupBy("location_name", F.to_date("valid_at").alias("valid_date")).agg(
-        F.max("latest_ingested_at").alias("latest_ingested_at"),
-        F.coalesce(F.sum("bad_rows"), F.lit(0)).cast("bigint").alias("bad_rows"),
-        F.count_if(F.col("n_rows") > 1).alias("duplicate_keys"),
-    )
-
-
-def location_figures_from_days(days: DataFrame) -> DataFrame:
-    """Per-location raw figures from per-day figures."""
-    return days.groupBy("location_name").agg(
-        F.max("latest_ingested_at").alias("latest_ingested_at"),
-        F.sum("bad_rows").cast("bigint").alias("bad_rows"),
-        F.sum("duplicate_keys").cast("bigint").alias("duplicate_keys"),
-    )
-
-
 def _place_figures(per_location: DataFrame, mart: DataFrame, places: DataFrame, as_of: Column) -> DataFrame:
     """Per place: freshness, coverage, range and grain figures in one frame."""
     figures = _by_name(places.select("place_id", "name"), per_location)

@@ -50,7 +50,7 @@ def in_commute(hour: Column) -> Column:
 def _all_day() -> list[Column]:
     t, p, w = F.col("temperature_c"), F.col("precipitation_prob"), finite(F.col("wind_speed_kmh"))
     return [
-        F.count(F.lit(1)).alias("hours_observed"),
+        F.count(t).alias("hours_observed"),
         min1(t).alias("temp_min_c"),
         max1(t).alias("temp_max_c"),
         mean1(t).alias("temp_avg_c"),
@@ -95,6 +95,9 @@ def commute_facts(staged: DataFrame) -> DataFrame:
 
 def daily_conditions(staged: DataFrame) -> DataFrame:
     """The daily conditions mart, facts only: one row per location and day with a staged hour."""
-    return staged.groupBy(*weather.MART_KEY).agg(
-        *_all_day(), *_daylight(), *_commute(), F.max("ingested_at").alias("last_ingested_at")
-    ).select(*weather.MART_COLUMNS)
+    return staged.groupBy(*weather.MART_KEY).agg(*day_facts()).select(*weather.MART_COLUMNS)
+
+
+def day_facts() -> list[Column]:
+    """The mart's aggregates over the hours of one place and day."""
+    return [*_all_day(), *_daylight(), *_commute(), F.max("ingested_at").alias("last_ingested_at")]

@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from daybrief.functions.clock import instant
+from daybrief.operators import quality
 from daybrief.operators.latest import latest_per_key
 from daybrief.operators.rollup import daily_conditions, stage_hourly
 from daybrief.session import materialise
@@ -38,9 +41,16 @@ def mart(spark: SparkSession, folder: str) -> DataFrame:
     return daily_conditions(staged(spark, folder))
 
 
-def shared_inputs(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
-    """The current raw table and the mart, each computed once, for plans that read them in
-    several branches (checks, gates, serving)."""
-    r = materialise(raw(spark, folder))
-    m = materialise(daily_conditions(stage_hourly(r)))
-    return r, m
+def place_days(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    """Figures and facts of every place and day, stored once, and the mart in them: all that checks,
+    gates and pages need of the raw table."""
+    days = materialise(quality.place_days(raw(spark, folder)))
+    return days, quality.mart_days(days)
+
+
+def recent_mart(spark: SparkSession, folder: str, as_of: str) -> DataFrame:
+    """The mart of the days that can be today somewhere at as_of; only their readings are scanned."""
+    first, last = (F.to_date(instant(as_of) + F.make_dt_interval(hours=F.lit(h))) for h in (-12, 14))
+    hour = F.col("valid_at")
+    today = (hour >= first.cast("timestamp_ntz")) & (hour < F.date_add(last, 1).cast("timestamp_ntz"))
+    return daily_conditions(stage_hourly(latest_per_key(readings(spark, folder).filter(today))))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from daybrief import weather
 from daybrief.functions.clock import instant, local_date, local_wall_clock
 from daybrief.operators import audits, history, quality
-from daybrief.operators.rollup import stage_hourly
+from daybrief.operators.rollup import daily_conditions, stage_hourly
 from daybrief.sources.tables import read_table
 from daybrief.plans import base
 from daybrief.session import materialise
@@ -28,7 +28,7 @@ def check_coverage(
     spark: SparkSession, folder: str, as_of: str = base.AS_OF, zone: str = weather.DEFAULT_ZONE
 ) -> DataFrame:
     """Does the mart hold a row for today in the check's zone?"""
-    return quality.check_coverage(base.mart(spark, folder), instant(as_of), zone)
+    return quality.check_coverage(base.recent_mart(spark, folder, as_of), instant(as_of), zone)
 
 
 def check_completeness(spark: SparkSession, folder: str) -> DataFrame:
@@ -54,8 +54,8 @@ def quality_checks(
     Also prints a line for each check, and logs a warning if the gate is closed. The report has
     five rows, so bringing it to the driver is bounded.
     """
-    raw, mart = base.shared_inputs(spark, folder)
-    report = materialise(quality.quality_report(raw, mart, instant(as_of), zone))
+    days, mart = base.place_days(spark, folder)
+    report = materialise(quality.quality_report(days, mart, instant(as_of), zone))
     lines = quality.report_lines(report).collect()
     for row in sorted(lines, key=lambda r: weather.CHECKS.index(r.name)):
         print(row.line)
@@ -79,8 +79,8 @@ def freshness_tiers(spark: SparkSession, folder: str, as_of: str = base.AS_OF) -
 
 def schema_tests(spark: SparkSession, folder: str) -> DataFrame:
     """Declared not-null, accepted-range and unique tests on staging and the mart."""
-    raw, mart = base.shared_inputs(spark, folder)
-    return quality.schema_tests(stage_hourly(raw), mart)
+    raw = materialise(base.raw(spark, folder))
+    return quality.schema_tests(stage_hourly(raw), daily_conditions(stage_hourly(raw)))
 
 
 def local_day(spark: SparkSession, folder: str, as_of: str = base.AS_OF) -> DataFrame:
@@ -102,7 +102,7 @@ def freshness_by_location(spark: SparkSession, folder: str, as_of: str = base.AS
 
 def coverage_by_location(spark: SparkSession, folder: str, as_of: str = base.AS_OF) -> DataFrame:
     """Per-place coverage of the place's own local today."""
-    return quality.coverage_by_location(base.mart(spark, folder), base.places(spark, folder), instant(as_of))
+    return quality.coverage_by_location(base.recent_mart(spark, folder, as_of), base.places(spark, folder), instant(as_of))
 
 
 def ranges_by_location(spark: SparkSession, folder: str) -> DataFrame:
@@ -117,14 +117,14 @@ def completeness_by_location(spark: SparkSession, folder: str) -> DataFrame:
 
 def gate_by_location(spark: SparkSession, folder: str, as_of: str = base.AS_OF) -> DataFrame:
     """Per-place serving gate."""
-    raw, mart = base.shared_inputs(spark, folder)
-    return quality.gate_by_location(raw, mart, base.places(spark, folder), instant(as_of))
+    days, mart = base.place_days(spark, folder)
+    return quality.gate_by_location(days, mart, base.places(spark, folder), instant(as_of))
 
 
 def quality_report_by_location(spark: SparkSession, folder: str, as_of: str = base.AS_OF) -> DataFrame:
     """The five checks per place, with severity."""
-    raw, mart = base.shared_inputs(spark, folder)
-    return quality.quality_report_by_location(raw, mart, base.places(spark, folder), instant(as_of))
+    days, mart = base.place_days(spark, folder)
+    return quality.quality_report_by_location(days, mart, base.places(spark, folder), instant(as_of))
 
 
 def name_mismatches(spark: SparkSession, folder: str) -> DataFrame:

@@ -28,6 +28,7 @@ ARCHIVE_SCHEMA = T.StructType(
         T.StructField("ingest_date", T.DateType()),
     ]
 )
+REPEATED_KEYS = "spark.sql.variant.allowDuplicateKeys"
 ARCHIVE_PARTITIONS = ["source", "ingest_date"]
 
 
@@ -64,9 +65,11 @@ def keep_where(df: DataFrame, condition: Column) -> DataFrame:
 def parse(payloads: DataFrame) -> DataFrame:
     """Add ``doc`` (the parsed body) and ``parsed`` (the body is a JSON object and nothing else).
 
-    Coordinates and measures keep their JSON type (see ``number``). A field of another type than
+    A repeated key keeps its last value; Spark reads this rule from the session while it parses, so
+    it is switched on there. Coordinates and measures keep their JSON type (see ``number``). A field of another type than
     expected, such as text in place of an array, is null.
     """
+    payloads.sparkSession.conf.set(REPEATED_KEYS, "true")
     body = F.from_json(
         F.col("body"),
         weather.PAYLOAD_BODY_SCHEMA,

@@ -12,6 +12,8 @@ from pyspark.sql.streaming import StreamingQuery
 from daybrief import weather
 from daybrief.operators import flatten, runs
 from daybrief.operators.latest import latest_per_key
+from daybrief.plans.jobs import record_failed
+from daybrief.session import materialise
 from daybrief.sources import store
 from daybrief.sources.store import MART_SCHEMA, Workspace
 from daybrief.streaming import state
@@ -164,7 +166,8 @@ def incremental_job(
 
     The first micro-batch writes the starting raw table and mart; every micro-batch then merges
     its payload rows by (fetch time, payload id, position), rewrites the touched mart days and
-    records itself in the run ledger with deterministic event ids.
+    records itself in the run ledger with deterministic event ids, also when it held nothing to
+    load. Failed payloads go to the quarantine and mark their micro-batch as failed.
     """
     store.create_table(spark, ws.raw, state.STREAM_RAW_SCHEMA)
     store.create_table(spark, ws.mart, MART_SCHEMA)
@@ -184,30 +187,21 @@ def incremental_job(
                 ),
             )
             store.write_full(store.with_partitions(start, "valid_at"), ws.raw)
-        rows = state.payload_rows(flatten.validate(batch)).persist()
+        run_id = f"incremental-{batch_id:09d}"
+        validated = flatten.validate(batch).drop("body").persist()
         try:
-            state.merge_raw(session, ws, rows, tag)
-            if batch_id == 0:
-                state.rebuild_mart(session, ws)
-            else:
-                state.update_mart(session, ws, state.touched_days(rows), tag)
-            run_id = f"incremental-{batch_id:09d}"
-            outcome = rows.agg(
-                F.min("ingested_at").alias("started_at"),
-                F.max("ingested_at").alias("finished_at"),
-                F.count(F.lit(1)).alias("rows_written"),
-            ).select(
-                F.lit(run_id).alias("run_id"),
-                F.lit(weather.SOURCE).alias("source"),
-                "started_at",
-                "finished_at",
-                F.lit("success").alias("status"),
-                "rows_written",
-                F.lit(None).cast("string").alias("message"),
-            )
-            runs.outcome_events(outcome).filter(F.col("event_at").isNotNull()).write.mode("append").parquet(ws.ledger)
+            rows = materialise(state.payload_rows(validated))
+            record_failed(session, ws, flatten.quarantine(validated))
+            as_run = validated.withColumn("run_id", F.lit(run_id))
+            outcome = materialise(runs.run_outcomes(as_run, flatten.flatten(as_run)))
         finally:
-            rows.unpersist()
+            validated.unpersist()
+        state.merge_raw(session, ws, rows, tag)
+        if batch_id == 0:
+            state.rebuild_mart(session, ws)
+        else:
+            state.update_mart(session, ws, state.touched_days(rows), tag)
+        runs.outcome_events(outcome).write.mode("append").parquet(ws.ledger)
 
     return (
         payloads.writeStream.foreachBatch(load_batch)

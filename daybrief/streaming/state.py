@@ -167,7 +167,7 @@ def gate_rows(spark: SparkSession, ws: Workspace, places: DataFrame, as_of: Colu
     names = places.select(F.col("name").alias("location_name"))
     days = store.read_stored(spark, ws.path("day_figures"), DAY_FIGURES_SCHEMA).join(names, "location_name", "left_semi")
     mart = store.read_stored(spark, ws.mart, MART_SCHEMA).join(names, "location_name", "left_semi")
-    return quality.gate_from_figures(quality.location_figures_from_days(days), mart, places, as_of)
+    return quality.gate_from_figures(quality.raw_figures_by_location(days), mart, places, as_of)
 
 
 def update_gates(spark: SparkSession, ws: Workspace, places: DataFrame, names: DataFrame, as_of: Column, tag: str) -> None:

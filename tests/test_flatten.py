@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from daybrief import weather
-from daybrief.functions.clock import known_zone, strict_hour
+from daybrief.functions.clock import known_zone, local_wall_clock, strict_hour
 from daybrief.operators import flatten
 from daybrief.sources import payloads as payload_source
 from tests.rows import PAYLOAD_SCHEMA, ts
@@ -194,6 +194,21 @@ def test_times_with_a_trailing_newline_and_offsets_as_zones_are_not_accepted(spa
     assert [tuple(r) for r in got] == [(True, "Europe/Madrid"), (False, None), (False, None)]
 
 
+def test_zone_names_are_those_of_the_public_database(spark):
+    names = ["EST", "MST", "HST", "ROC", "UCT", "Asia/Kolkata", "UT", "PST", "Mars/Base", "", None]
+    noon = F.lit("2026-04-13 12:00:00").cast("timestamp_ntz")
+    df = spark.createDataFrame([(i, n) for i, n in enumerate(names)], "i int, z string")
+    hours = [r[0] for r in df.orderBy("i").select(F.hour(local_wall_clock(noon, F.col("z")))).collect()]
+    assert hours == [7, 5, 2, 20, 12, 17, None, None, None, None, None]
+
+
+def test_a_repeated_key_keeps_its_last_value(spark):
+    # Documents with keys given twice, made up for the test.
+    hourly = '{"time": ["x"], "temperature_2m": [1], "time": ["2026-03-01T00:00"], "temperature_2m": [2]}'
+    body = '{"hourly": {"time": ["y"]}, "hourly": ' + hourly + "}"
+    assert [row[2:] for row in flat(spark, body)] == [(2.0, None, None)]
+
+
 def test_values_of_another_json_type_are_null_and_load_the_rest(spark):
     # Numbers in quotes, a numeric zone and fields that are no arrays, made up for the test.
     times = ["2026-03-01T00:00", "2026-03-01T01:00", "2026-03-01T02:00"]

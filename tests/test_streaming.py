@@ -127,6 +127,11 @@ def test_quarantine_stream_ignores_repeated_payloads(spark, odd, tmp_path):
     assert rows(jobs.read_split(spark, ws.path("loadable"), jobs.LOADABLE_SCHEMA)) == rows(flatten.flatten(v))
 
 
+def both(payloads):
+    validated = flatten.validate(payloads)
+    return validated, flatten.flatten(validated)
+
+
 def test_incremental_refresh_equals_batch_replay_on_top_of_readings(spark, odd, tmp_path):
     p = read_table(spark, odd, "payloads")
     r = read_table(spark, odd, "readings")
@@ -141,8 +146,22 @@ def test_incremental_refresh_equals_batch_replay_on_top_of_readings(spark, odd,
     assert rows(state.read_raw(spark, ws).select(*weather.RAW_COLUMNS)) == rows(expected)
     mart = store.read_stored(spark, ws.mart, MART_SCHEMA).select(*weather.MART_COLUMNS)
     assert rows(mart) == rows(rollup.daily_conditions(rollup.stage_hourly(expected)))
-    ledger = runs.run_ledger(spark.read.schema(runs.EVENT_SCHEMA).parquet(ws.ledger))
-    assert ledger.filter(F.col("status") == "success").count() == ledger.count() > 0
+    ledger = {r.run_id: r for r in runs.run_ledger(spark.read.schema(runs.EVENT_SCHEMA).parquet(ws.ledger)).collect()}
+    assert sorted(ledger) == [f"incremental-{n:09d}" for n in range(3)]
+    first = runs.run_outcomes(*both(late.withColumn("run_id", F.lit("one")))).first()
+    run_0 = ledger["incremental-000000000"]
+    assert (run_0.status, run_0.rows_written, run_0.message) == (first.status, first.rows_written, first.message)
+    failed = flatten.quarantine(flatten.validate(p))
+    assert rows(spark.read.schema(flatten.QUARANTINE_SCHEMA).parquet(ws.quarantine)) == rows(failed) != []
+
+
+def test_a_micro_batch_without_loadable_rows_is_in_the_ledger(spark, odd, tmp_path):
+    p = read_table(spark, odd, "payloads").limit(1).withColumn("body", F.lit("{"))
+    ws, land = workspace(tmp_path), Landing(spark, tmp_path, p.schema)
+    land.drop(p)
+    run(jobs.incremental_job(spark, land.stream(), read_table(spark, odd, "readings"), ws, ws.path("_cp")))
+    run_0 = runs.run_ledger(spark.read.schema(runs.EVENT_SCHEMA).parquet(ws.ledger)).first()
+    assert (run_0.status, run_0.rows_written) == ("failed", 0) and "malformed_json" in run_0.message
 
 
 @pytest.mark.parametrize("files", [1, 3])
