@@ -7,6 +7,7 @@ import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import groupby
+from operator import add
 
 import numpy as np
 import pandas as pd
@@ -15,14 +16,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daybrief.llm.tables import documents, fold_of, whole_text
+from daybrief.session import materialise
 from daybrief.sources.tables import read_table
 
 #: Bound on the labelled rows that the word list and the scale are learned from.
 LABELLED_ROWS = 50_000
-#: Bound on the word list.
-LEXICON_SIZE = 10_000
-_STEM = 4
-_TOP = 4
+#: What may follow a listed word, as in "idiots" or "clownish".
+ENDINGS = ("s", "es", "'s", "ed", "er", "ers", "ing", "ic", "ish", "ly")
+#: Letters of a listed word by which a run of pieces is tried at all.
+_HEAD = 4
 _ROOM = 300_000
 #: Longest piece, in letters and digits, that may be part of a word broken up by spaces.
 _PIECE = 4
@@ -132,7 +134,7 @@ def _is_piece(word: str) -> bool:
 
 @dataclass
 class ToxicityModel:
-    """Weights of abusive words and word beginnings, the character model, and the score's scale."""
+    """Weights of abusive words, the character model, and the score's scale."""
 
     weights: dict[str, float]
     characters: list
@@ -159,12 +161,13 @@ class _WordWeights(dict):
     def __init__(self, model: ToxicityModel):
         super().__init__()
         self.model = model
-        self.heads = {_REPEATED.sub(r"\1", word.lstrip("^"))[:_STEM] for word in model.weights}
+        self.heads = {_REPEATED.sub(r"\1", word)[:_HEAD] for word in model.weights}
         self.sizes = {len(head) for head in self.heads}
 
     def listed(self, word: str) -> float:
-        weights = self.model.weights
-        return max(weights.get(word, 0.0), weights.get("^" + word[:_STEM], 0.0) if len(word) > _STEM else 0.0)
+        """Weight of a listed word, also with an ending; a word that only begins alike has none."""
+        stems = [word, *(word[: -len(ending)] for ending in ENDINGS if word.endswith(ending))]
+        return max(self.model.weights.get(stem, 0.0) for stem in stems)
 
     def __missing__(self, word: str) -> float:
         if len(self) >= _ROOM:
@@ -187,11 +190,13 @@ class _WordWeights(dict):
         )
 
     def joined(self, words: list[str]) -> Iterator[str]:
-        """Words that spaces break up, as in "i d i o t" or "id iot", from all runs of short pieces.
+        """Words that spaces break up, as in "i d i o t" or "disgu sting".
 
-        Ordinary short words in a row often hold the beginning of a listed word, so pieces of several
-        letters must give a whole listed word; for single letters its beginning is enough.
+        Two neighbours of any length are put together, and runs of short pieces are decoded as a
+        whole. Pieces of several letters must give a listed word exactly.
         """
+        ends = [word.rstrip(_ENDS) for word in words]
+        yield from self.model.weights.keys() & map(add, words, ends[1:])
         for short, pieces in groupby(words, _is_piece):
             run = " ".join(pieces).rstrip(_ENDS + " ") if short else ""
             if " " in run and self.may_hold_listed(run):
@@ -202,25 +207,34 @@ class _WordWeights(dict):
                         yield whole
 
     def evidence(self, text: str) -> float:
-        """Added weights of the text's most abusive words."""
+        """Added weights of the text's abusive words, each counted once."""
         words = text.lower().split()
-        found = map(self.__getitem__, {*words, *self.joined(words)})
-        return sum(sorted(filter(None, found))[-_TOP:])
+        return sum(map(self.__getitem__, {*words, *self.joined(words)}))
 
 
 def abusive_words(texts: DataFrame) -> dict[str, float]:
-    """Words and word beginnings that mark toxic texts, from rows with `text` and `toxic`."""
+    """Words that mark toxic texts, with their weights, from rows with `text` and `toxic`.
+
+    A word is listed if it is far commoner in toxic texts and if that can't be chance: so many words
+    are compared that some occur in toxic texts alone by luck.
+    """
     words = F.array_distinct(F.split(F.lower("text"), r"[^\p{L}]+"))
-    stems = F.transform(F.filter(words, lambda w: F.length(w) > _STEM), lambda w: F.concat(F.lit("^"), F.substring(w, 1, _STEM)))
-    rows = texts.select("toxic", F.explode(F.array_distinct(F.concat(words, stems))).alias("word"))
+    counted = materialise(
+        texts.select("toxic", F.explode(words).alias("word")).where(F.length("word") > 2).groupBy("word").agg(
+            F.count_if(F.col("toxic") == 1).alias("bad"), F.count_if(F.col("toxic") == 0).alias("fine")
+        )
+    )
     totals = {row.toxic: row["count"] for row in texts.groupBy("toxic").count().collect()}
     toxic, clean = totals.get(1, 0), totals.get(0, 0)
-    weight = F.log((F.col("bad") + 0.5) / (toxic + 1)) - F.log((F.col("fine") + 0.5) / (clean + 1))
-    counted = rows.groupBy("word").agg(
-        F.count_if(F.col("toxic") == 1).alias("bad"), F.count_if(F.col("toxic") == 0).alias("fine")
+    if not toxic or not clean:
+        return {}
+    bad, fine = F.col("bad"), F.col("fine")
+    weight = F.log((bad + 0.5) / (toxic + 1)) - F.log((fine + 0.5) / (clean + 1))
+    held = (bad + fine) / (toxic + clean)
+    surprise = bad * F.log(bad / (held * toxic)) + F.when(fine > 0, fine * F.log(fine / (held * clean))).otherwise(0)
+    strong = counted.where(bad > 0).select("word", weight.alias("weight"), surprise.alias("surprise")).where(
+        (F.col("weight") > math.log(20)) & (F.col("surprise") > math.log(counted.count()))
     )
-    kept = counted.where((F.length("word") > 2) & (F.col("bad") >= max(3, toxic / 200))).withColumn("weight", weight)
-    strong = kept.where(F.col("weight") > math.log(20)).orderBy(F.desc("weight"), "word").limit(LEXICON_SIZE)
     return {row.word: row.weight for row in strong.collect()}
 
 
@@ -231,11 +245,11 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", t
     """
     rows = labels.where("toxic in (0, 1)").select(F.col("doc_id").alias("_id"), "toxic")
     sample = rows.orderBy(F.xxhash64("_id"), "_id").limit(LABELLED_ROWS)
-    texts = docs.select(F.col(id_col).alias("_id"), whole_text(text_col).alias("text")).join(F.broadcast(sample), "_id").drop("_id")
+    texts = docs.select(F.col(id_col).alias("_id"), whole_text(text_col).alias("text"))
+    texts = materialise(texts.join(F.broadcast(sample), "_id").drop("_id"))
     weights = abusive_words(texts)
     counts = count_characters(docs.select(whole_text(text_col).cast("binary").alias("text")))
-    plain = [word for word in weights if not word.startswith("^")]
-    model = ToxicityModel(weights, character_model(counts, plain).tolist())
+    model = ToxicityModel(weights, character_model(counts, list(weights)).tolist())
     seen = texts.select("toxic", model.column(F.col("text"), raw=True).alias("evidence")).toPandas()
     if seen.toxic.nunique() == 2:
         model.slope, model.offset = _fit(seen.evidence.to_numpy(), seen.toxic.to_numpy())

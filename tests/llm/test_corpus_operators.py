@@ -3,6 +3,7 @@
 import math
 import os
 import random
+import time
 import zlib
 from collections import Counter, defaultdict
 
@@ -164,6 +165,23 @@ def test_abuse_broken_up_by_spaces_is_scored(spark):
     assert min(got[: len(broken)]) > 0.5 > max(got[len(broken) :])
 
 
+def test_clean_words_that_begin_like_abuse_are_left_alone(spark):
+    # Mild abuse and its labels are made up for the test.
+    abuse = "idiot pathetic stupid worthless clown loser moron disgusting".split()
+    texts = [t + " you" + (f" {abuse[i % 8]} {abuse[i // 8 % 8]}" if i % 2 else "") for i, t in enumerate(made_up_texts(320))]
+    docs = frame(spark, texts)
+    model = toxicity.learn_toxicity(docs, docs.select("doc_id", (F.col("doc_id") % 2).cast("int").alias("toxic")))
+    assert set(model.weights) == set(abuse)
+    clean = (
+        "pathology pathway pathogen pathos idiom idiomatic idiosyncrasy stupendous stupor stupefy worthwhile worthy worth "
+        "cloud clove lose closer morose morocco disguise disgorge".split()
+    )
+    probes = [f"The {word} was described at length in the report." for word in clean] + [" ".join(clean)]
+    caught = ["what idiots", "clownish", "disgu sting!", "pa thetic", "1d10t", "s t u p i d"]
+    got = [r[0] for r in frame(spark, probes + caught).orderBy("doc_id").select(model.column(F.col("text"))).collect()]
+    assert max(got[: len(probes)]) < 0.5 < min(got[len(probes) :])
+
+
 def test_article_is_kept_and_the_rest_dropped(spark):
     page = (
         "<html><head><title>T</title><script>var a='<p>no</p>'</script></head><body><nav><a href=/>Menu item</a></nav>"
@@ -198,6 +216,27 @@ def test_names_around_an_article_do_not_drop_it():
         assert main_text.main_text(page) == "Headline\nSome text, made up."
 
 
+def test_headings_and_sections_named_like_asides_are_kept():
+    rest = "<p>Long paragraphs, with several marks, carry the article. They go on, and on, for a while.</p>" * 3
+    page = (
+        '<body><article><h1>Title</h1><h2 id="share-prices">Shares</h2><h2 id="menu">Menu</h2>'
+        '<section id="related-work"><p>Earlier work.</p></section><div class="social-policy"><p>Policy.</p></div>'
+        '<p>Let <math><mi>x</mi><mo>=</mo><mn>1</mn></math> hold.</p>' + rest
+        + '<div class="related-posts"><p>More posts.</p></div><div class="comments"><p>First!</p></div>'
+        '<div class="share-buttons"><p>Share.</p></div></article></body>'
+    )
+    lines = main_text.main_text(page).split("\n")
+    assert lines[:6] == ["Title", "Shares", "Menu", "Earlier work.", "Policy.", "Let x=1 hold."] and len(lines) == 9
+
+
+def test_deeply_nested_and_unclosed_pages_take_little_time():
+    started = time.process_time()
+    for page in ("<div>some words, here" * 5000, "<div class='a'>" * 5000 + "words", "<p title=\"a" * 5000, "</div>" * 50_000):
+        main_text.main_text(page)
+    assert main_text.main_text("<article>" + "<section>text, more text." * 5000).count("\n") == 4999
+    assert time.process_time() - started < 10
+
+
 def test_text_after_a_less_than_sign_is_kept():
     assert main_text.main_text("<p>If a < b, then b > a. <a hre") == "If a < b, then b > a."
     assert main_text.main_text("1 < 2 and 2 <3") == "1 < 2 and 2 <3"
