@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from daybrief.llm.pretokens import PieceTable
+from daybrief.llm.pretokens import packed_ids, piece_table
 from daybrief.llm.ranking import with_position
 from daybrief.llm.tables import documents, whole_text
 from daybrief.llm.token_counts import tokenizer_file
@@ -27,8 +27,7 @@ def cut_into_pieces(docs: DataFrame, tokenizer: str, id_col: str, text_col: str,
     """Token pieces of every document: full sequences, then what is left over."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = PieceTable(tokenizer, lambda ids: np.asarray(ids, "<u4").tobytes())
-        end, width = np.asarray([END_ID], "<u4").tobytes(), 4 * sequence
+        table, end, width = piece_table(tokenizer, packed_ids), packed_ids([END_ID]), 4 * sequence
         for batch in batches:
             rows, starts, lengths, sums, totals = [], [], [], [], []
             for row, text in enumerate(batch["text"]):

@@ -10,17 +10,19 @@ from __future__ import annotations
 import json
 import re
 import struct
-import sys
-from array import array
 from collections.abc import Callable, Iterable
 from functools import lru_cache
 
+import tiktoken
 from tokenizers import Tokenizer
 
 _INNER_GAP = re.compile(r" (?:\s|\Z)")
 _CUT = re.compile(r" (?=\S)")
-# How a byte-level vocabulary writes a space.
-_SPACE = "Ġ"
+# Byte-level vocabularies write these bytes as themselves and the others, in order, as characters from 256 on.
+_SHOWN = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+# Characters that every library sorts alike into letters, numbers and signs; "<" may open a special token.
+_COMMON = re.compile(r"[\n!-;=-~¡-ɏ]+")
 _ROOM = 6_000_000
 _TOGETHER = 200
 
@@ -30,9 +32,25 @@ def pieces(text: str) -> list[str]:
     return _CUT.split(text) if _INNER_GAP.search(text) else text.split(" ")
 
 
+def _quick_encoder(spec: dict, vocabulary: dict[str, int]) -> tiktoken.Encoding | None:
+    """An encoder that gives the same ids for texts of common characters in half the time.
+
+    It joins the pair with the lowest id first, so the ids must follow the order of the merges;
+    None if they don't.
+    """
+    pairs = [pair if isinstance(pair, list) else pair.split(" ") for pair in spec["model"].get("merges", [])]
+    if any(vocabulary.get("".join(pair)) != 256 + i for i, pair in enumerate(pairs)):
+        return None
+    hidden = [byte for byte in range(256) if byte not in _SHOWN]
+    byte_of = {chr(byte): byte for byte in _SHOWN} | {chr(256 + i): byte for i, byte in enumerate(hidden)}
+    special = {token["content"] for token in spec["added_tokens"]}
+    ranks = {bytes(map(byte_of.__getitem__, token)): i for token, i in vocabulary.items() if token not in special}
+    return tiktoken.Encoding("quick", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens={})
+
+
 @lru_cache(maxsize=4)
-def _load(path: str) -> tuple[Tokenizer, bool, frozenset[int]]:
-    """The tokenizer, whether its texts may be cut into pieces, and the ids that begin with a space."""
+def _load(path: str) -> tuple[Tokenizer, bool, frozenset[int], tiktoken.Encoding | None]:
+    """The tokenizer, whether its texts may be cut into pieces, the ids that begin with a space, and the quick encoder."""
     with open(path, encoding="utf-8") as file:
         spec = json.load(file)
     split = spec.get("pre_tokenizer") or {}
@@ -46,12 +64,14 @@ def _load(path: str) -> tuple[Tokenizer, bool, frozenset[int]]:
     tokenizer = Tokenizer.from_file(path)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    return tokenizer, apart, frozenset(i for token, i in tokenizer.get_vocab().items() if token[0] == _SPACE)
+    vocabulary = tokenizer.get_vocab()
+    openers = frozenset(i for token, i in vocabulary.items() if token[0] == chr(256 + 0x20))
+    return tokenizer, apart, openers, _quick_encoder(spec, vocabulary) if apart else None
 
 
 def packed_ids(ids: list[int]) -> bytes:
     """Token ids as little-endian unsigned 32-bit numbers."""
-    return array("I", ids).tobytes() if sys.byteorder == "little" else struct.pack(f"<{len(ids)}I", *ids)
+    return struct.pack(f"<{len(ids)}I", *ids)
 
 
 class PieceTable:
@@ -62,7 +82,7 @@ class PieceTable:
     """
 
     def __init__(self, path: str, value: Callable[[list[int]], object], room: int = _ROOM):
-        self._tokenizer, self.apart, self._openers = _load(path)
+        self._tokenizer, self.apart, self._openers, self._quick = _load(path)
         self._value, self._room, self._held = value, room, 0
         self._known, self._frequent = {}, {}
 
@@ -72,23 +92,29 @@ class PieceTable:
         self._known.update(frequent)
 
     def encoded(self, text: str) -> object:
-        return self._value(self._tokenizer.encode(text, add_special_tokens=False).ids)
+        return self._value(self._ids(text))
+
+    def _ids(self, text: str) -> list[int]:
+        return self._tokenizer.encode(text, add_special_tokens=False).ids
 
     def _learn(self, missing: Iterable[str]) -> None:
         """Encode pieces many at a time: a piece without inner spaces begins at each token that begins with a space."""
-        plain = []
+        common, plain = [], []
         for piece in missing:
             self._held += len(piece)
-            if " " in piece:
+            if self._quick and _COMMON.fullmatch(piece):
+                common.append(piece)
+            elif " " in piece:
                 self._known[piece] = self.encoded(" " + piece)
             else:
                 plain.append(piece)
-        for at in range(0, len(plain), _TOGETHER):
-            group = plain[at : at + _TOGETHER]
-            ids = self._tokenizer.encode_batch_fast([" " + " ".join(group)], add_special_tokens=False)[0].ids
-            starts = [i for i, token in enumerate(ids) if token in self._openers]
-            for piece, low, high in zip(group, starts, [*starts[1:], len(ids)], strict=True):
-                self._known[piece] = self._value(ids[low:high])
+        for encode, group in ((self._quick and self._quick.encode_ordinary, common), (self._ids, plain)):
+            for at in range(0, len(group), _TOGETHER):
+                together = group[at : at + _TOGETHER]
+                ids = encode(" " + " ".join(together))
+                starts = [i for i, token in enumerate(ids) if token in self._openers]
+                parts = map(ids.__getitem__, map(slice, starts, [*starts[1:], len(ids)]))
+                self._known.update(zip(together, map(self._value, parts), strict=True))
 
     def values_by_piece(self, wanted: list[str]) -> dict:
         """The entries of these pieces."""
