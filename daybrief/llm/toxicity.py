@@ -26,6 +26,8 @@ ENDINGS = ("s", "es", "'s", "ed", "er", "ers", "ing", "ic", "ish", "ly")
 #: Letters of a listed word by which a run of pieces is tried at all.
 _HEAD = 4
 _ROOM = 300_000
+#: Distance of the word by which places of a word are told apart.
+_APART = 8
 #: Longest piece, in letters and digits, that may be part of a word broken up by spaces.
 _PIECE = 4
 _OTHER, _EDGE, _SYMBOLS = 26, 27, 28
@@ -163,20 +165,26 @@ class _WordWeights(dict):
         self.model = model
         self.heads = {_REPEATED.sub(r"\1", word)[:_HEAD] for word in model.weights}
         self.sizes = {len(head) for head in self.heads}
-
-    def listed(self, word: str) -> float:
-        """Weight of a listed word, also with an ending; a word that only begins alike has none."""
-        stems = [word, *(word[: -len(ending)] for ending in ENDINGS if word.endswith(ending))]
-        return max(self.model.weights.get(stem, 0.0) for stem in stems)
+        # A word that only begins like a listed one has no weight.
+        self.forms = {word + ending: weight for word, weight in model.weights.items() for ending in ENDINGS} | model.weights
+        #: What is left of a listed word when a space cuts it, if that is longer than a piece.
+        self.parts = {
+            part
+            for word in model.weights
+            for at in range(1, len(word))
+            for part in (word[:at], *(word[at:] + end for end in ["", *_ENDS]))
+            if len(part.rstrip(_ENDS)) > _PIECE
+        }
 
     def __missing__(self, word: str) -> float:
         if len(self) >= _ROOM:
             self.clear()
-        found = self.listed(_EDGES.sub("", word))
+        found = self.forms.get(_EDGES.sub("", word), 0.0)
         if not found and not word.isalpha() or _INNER.search(word):
             ends = word.rstrip(_ENDS) if word[-1:] not in "$@" or word[-2:-1] in "$@" else word
             if _INNER.search(ends) or ends[:1] in LOOKS_LIKE or ends[-1:] in LOOKS_LIKE:
-                found = max(found, self.listed(restore(ends.rstrip("$") if ends.endswith("$$") else ends, self.model.characters)))
+                plain = restore(ends.rstrip("$") if ends.endswith("$$") else ends, self.model.characters)
+                found = max(found, self.forms.get(plain, 0.0))
         self[word] = found
         return found
 
@@ -195,8 +203,8 @@ class _WordWeights(dict):
         Two neighbours of any length are put together, and runs of short pieces are decoded as a
         whole. Pieces of several letters must give a listed word exactly.
         """
-        ends = [word.rstrip(_ENDS) for word in words]
-        yield from self.model.weights.keys() & map(add, words, ends[1:])
+        if not self.parts.isdisjoint(words):
+            yield from self.model.weights.keys() & map(add, words, [word.rstrip(_ENDS) for word in words[1:]])
         for short, pieces in groupby(words, _is_piece):
             run = " ".join(pieces).rstrip(_ENDS + " ") if short else ""
             if " " in run and self.may_hold_listed(run):
@@ -215,17 +223,19 @@ class _WordWeights(dict):
 def abusive_words(texts: DataFrame) -> dict[str, float]:
     """Words that mark toxic texts, with their weights, from rows with `text` and `toxic`.
 
-    A word is listed if it is far commoner in toxic texts and if that can't be chance: so many words
-    are compared that some occur in toxic texts alone by luck.
+    A word counts once for each different word that stands eight places before it, so a passage that
+    many texts copy counts like one. A word is listed if it is far commoner in toxic texts and if
+    that can't be chance: so many words are compared that some occur in toxic texts alone by luck.
     """
-    words = F.array_distinct(F.split(F.lower("text"), r"[^\p{L}]+"))
+    words = F.split(F.lower("text"), r"[^\p{L}]+")
+    before = F.concat(F.array_repeat(F.lit(""), _APART), words)
+    pairs = texts.select("toxic", F.inline(F.arrays_zip(words, before))).toDF("toxic", "word", "before")
     counted = materialise(
-        texts.select("toxic", F.explode(words).alias("word")).where(F.length("word") > 2).groupBy("word").agg(
+        pairs.where(F.length("word") > 2).distinct().groupBy("word").agg(
             F.count_if(F.col("toxic") == 1).alias("bad"), F.count_if(F.col("toxic") == 0).alias("fine")
         )
     )
-    totals = {row.toxic: row["count"] for row in texts.groupBy("toxic").count().collect()}
-    toxic, clean = totals.get(1, 0), totals.get(0, 0)
+    toxic, clean, distinct = counted.agg(F.sum("bad"), F.sum("fine"), F.count("word")).first()
     if not toxic or not clean:
         return {}
     bad, fine = F.col("bad"), F.col("fine")
@@ -233,7 +243,7 @@ def abusive_words(texts: DataFrame) -> dict[str, float]:
     held = (bad + fine) / (toxic + clean)
     surprise = bad * F.log(bad / (held * toxic)) + F.when(fine > 0, fine * F.log(fine / (held * clean))).otherwise(0)
     strong = counted.where(bad > 0).select("word", weight.alias("weight"), surprise.alias("surprise")).where(
-        (F.col("weight") > math.log(20)) & (F.col("surprise") > math.log(counted.count()))
+        (F.col("weight") > math.log(20)) & (F.col("surprise") > math.log(distinct))
     )
     return {row.word: row.weight for row in strong.collect()}
 
