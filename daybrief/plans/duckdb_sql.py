@@ -610,3 +610,13 @@ WHERE q.parsed AND json_extract_string(q.body, '$.timezone') IS DISTINCT FROM pl
 
 STATEMENTS["quality_gate"] = QUALITY_GATE
 STATEMENTS["zone_disagreements"] = ZONE_DISAGREEMENTS
+
+SILENCE_ALARMS = f"""WITH a AS (SELECT DISTINCT location_name, ingested_at AS loaded_at FROM readings WHERE ingested_at <= {AS_OF}),
+s AS (SELECT location_name, loaded_at, lead(loaded_at) OVER (PARTITION BY location_name ORDER BY loaded_at) AS resumed_at FROM a),
+g AS (SELECT *, coalesce(resumed_at, {AS_OF}) AS ended_at FROM s)
+SELECT p.place_id, p.name, g.loaded_at AS silent_since, g.loaded_at + INTERVAL 8 HOUR AS warned_at,
+       CASE WHEN g.ended_at > g.loaded_at + INTERVAL 24 HOUR THEN g.loaded_at + INTERVAL 24 HOUR END AS failed_at, g.resumed_at
+FROM places p JOIN g ON g.location_name = p.name WHERE g.ended_at > g.loaded_at + INTERVAL 8 HOUR
+UNION ALL
+SELECT place_id, name, NULL, NULL, NULL, NULL FROM places WHERE name NOT IN (SELECT location_name FROM a)"""
+STATEMENTS["silence_alarms"] = SILENCE_ALARMS

@@ -3,6 +3,8 @@ input is processed, then returns the stored result."""
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from daybrief import weather
@@ -14,7 +16,7 @@ from daybrief.session import new_workspace
 from daybrief.sources import store
 from daybrief.sources.store import MART_SCHEMA, Workspace
 from daybrief.sources.tables import read_table, table_path
-from daybrief.streaming import jobs, state
+from daybrief.streaming import jobs, silences, state
 from daybrief.streaming.sources import stream_files
 
 
@@ -84,3 +86,11 @@ def incremental_refresh(spark: SparkSession, folder: str) -> DataFrame:
     )
     _run(query)
     return state.read_raw(spark, ws).select(*weather.RAW_COLUMNS)
+
+
+def silence_alarms(spark: SparkSession, folder: str, as_of: str = base.AS_OF) -> DataFrame:
+    """Every silence of more than 8 hours of each place, with the alarms it raised up to as_of."""
+    ws = Workspace(new_workspace(spark, "silences"))
+    until = dt.datetime.fromisoformat(as_of)
+    _run(silences.silence_job(spark, _stream(spark, folder, "readings"), ws, ws.path("_checkpoint"), until))
+    return silences.read_silences(spark, ws, base.places(spark, folder))

@@ -10,6 +10,7 @@ SLOW = {
     "stream_raw_merge",
     "stream_daily_conditions",
     "stream_gate_by_location",
+    "silence_alarms",
     "touched_day_refresh",
     "archive_replay",
     "incremental_refresh",
