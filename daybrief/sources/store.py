@@ -1,9 +1,11 @@
 """Stored tables: Parquet datasets partitioned by day and location bucket.
 
 Raw and mart tables are partitioned by ``valid_date`` and ``loc_bucket`` (a hash bucket of the
-location name), so an incremental update rewrites only the partitions its rows touch. Writes
-use the rebalance hint: rows stay clustered by partition, so each partition gets few files,
-while adaptive execution splits an oversized partition (a busy day) over several tasks.
+location name), so an incremental update rewrites only the partitions its rows touch. Rows that
+are resolved by key are brought together by day and slice of places first (``settle``), so one
+shuffle serves both the resolution and the write. Other writes use the rebalance hint: rows stay
+clustered by partition, so each partition gets few files, while adaptive execution splits an
+oversized partition (a busy day) over several tasks.
 Plain Parquet cannot overwrite a path that the same query reads, so a rewrite first writes the
 new content of the touched partitions to a staging folder of its own, then replaces those
 partitions with a dynamic partition overwrite. Replaying a rewrite gives the same table, which
@@ -42,6 +44,21 @@ def with_partitions(df: DataFrame, date_col: str, buckets: int | None = None) ->
     )
 
 
+# Parts into which the places of a day are split while rows are resolved and written.
+DAY_SLICES = 32
+SETTLED = [*PARTITIONS, "_slice"]
+
+
+def settle(df: DataFrame, date_col: str) -> DataFrame:
+    """Add the partition columns and bring all rows of a place and day together in one task.
+
+    Grouping by SETTLED and the key then needs no further shuffle, and neither does the write: a
+    partition gets DAY_SLICES files at most.
+    """
+    placed = with_partitions(df, date_col)
+    return placed.withColumn("_slice", F.pmod(F.hash("location_name"), F.lit(DAY_SLICES))).repartition(*SETTLED)
+
+
 PARTITION_TYPES = {"valid_date": T.DateType(), "loc_bucket": T.IntegerType(), "key_bucket": T.IntegerType()}
 
 
@@ -72,13 +89,19 @@ def create_table(spark: SparkSession, path: str, schema: T.StructType, partition
     Jobs call this when they start, so it also finishes what an earlier run's crash interrupted.
     """
     finish_swaps(spark, path, schema, partitions)
+    folder, files = hadoop_path(spark, staging_folder(path))
+    files.mkdirs(folder)
     full = partitioned_schema(schema, partitions)
     spark.createDataFrame([], full).write.mode("append").partitionBy(*partitions).parquet(path)
 
 
-def write_full(df: DataFrame, path: str, partitions: list[str] = PARTITIONS) -> None:
-    """Replace the whole table with df (which carries the partition columns)."""
-    df.hint("rebalance", *partitions).write.mode("overwrite").partitionBy(*partitions).parquet(path)
+def write_full(df: DataFrame, path: str, partitions: list[str] = PARTITIONS, settled: bool = False) -> None:
+    """Replace the whole table with df (which carries the partition columns).
+
+    settled says that ``settle`` already brought the rows of a partition together.
+    """
+    rows = df if settled else df.hint("rebalance", *partitions)
+    rows.write.mode("overwrite").partitionBy(*partitions).parquet(path)
 
 
 def rewrite_partitions(
@@ -89,27 +112,43 @@ def rewrite_partitions(
     tag: str,
     schema: T.StructType,
     partitions: list[str] = PARTITIONS,
+    settled: bool = False,
 ) -> None:
     """Replace the touched partitions of the table at path with content.
 
     content holds the complete new rows of the touched partitions (with partition columns);
     touched lists the partition values (valid_date, loc_bucket). Touched partitions without
     content get a marker row. The new rows are first written in full to a staging folder named by
-    tag; see finish_swaps for what happens after a crash.
+    tag; see finish_swaps for what happens after a crash. If the table has none of the touched
+    partitions yet, nothing can be lost and the rows are written to it at once. settled says that
+    ``settle`` already brought the rows of a partition together.
     """
     full = partitioned_schema(schema, partitions)
     rows = content.select(*[f.name for f in full.fields])
-    empty = touched.select(*partitions).distinct().join(rows.select(*partitions).distinct(), partitions, "left_anti")
+    if not settled:
+        rows = rows.hint("rebalance", *partitions)
+    touched = touched.select(*partitions).distinct()
+    held = spark.read.schema(full).parquet(path).select(*partitions)
+    if held.join(F.broadcast(touched), partitions, "left_semi").isEmpty():
+        _replace_partitions(rows, path, partitions)
+        return
+    staging = f"{staging_folder(path)}/{tag}"
+    # The folder counts as complete only once the markers are in it, too.
+    rows.write.mode("overwrite").option(MARK_SUCCESS, "false").partitionBy(*partitions).parquet(staging)
+    filled = spark.read.schema(full).parquet(staging).select(*partitions).distinct()
+    empty = touched.join(filled, partitions, "left_anti")
     markers = empty.select(
         *[F.lit(None).cast(f.dataType).alias(f.name) for f in full.fields if f.name not in partitions], *partitions
     )
-    staging = f"{staging_folder(path)}/{tag}"
-    rows.unionByName(markers).hint("rebalance", *partitions).write.mode("overwrite").partitionBy(*partitions).parquet(staging)
+    markers.write.mode("append").partitionBy(*partitions).parquet(staging)
     _swap(spark, staging, path, full, partitions)
     folder, files = hadoop_path(spark, staging)
     files.delete(folder, True)
 
 
+MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+
+
 def staging_folder(path: str) -> str:
     """Where complete new partitions of the table at path wait to be swapped in."""
     return f"{path}_staging"
@@ -123,15 +162,12 @@ def hadoop_path(spark: SparkSession, path: str):
 
 def _swap(spark: SparkSession, staging: str, path: str, full: T.StructType, partitions: list[str]) -> None:
     """Replace the partitions of the table at path that staging holds."""
-    (
-        spark.read.schema(full)
-        .parquet(staging)
-        .hint("rebalance", *partitions)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*partitions)
-        .parquet(path)
-    )
+    _replace_partitions(spark.read.schema(full).parquet(staging).hint("rebalance", *partitions), path, partitions)
+
+
+def _replace_partitions(rows: DataFrame, path: str, partitions: list[str]) -> None:
+    """Replace the partitions that rows fall in; the others stay."""
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partitions).parquet(path)
 
 
 def finish_swaps(spark: SparkSession, path: str, schema: T.StructType, partitions: list[str] = PARTITIONS) -> int:

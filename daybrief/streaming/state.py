@@ -9,6 +9,7 @@ from pyspark.sql import types as T
 from daybrief import weather
 from daybrief.operators import flatten, quality, rollup
 from daybrief.operators.latest import latest_by
+from daybrief.session import materialise
 from daybrief.sources import store
 from daybrief.sources.store import MART_SCHEMA, Workspace
 
@@ -74,7 +75,17 @@ def payload_rows(validated: DataFrame) -> DataFrame:
 
 
 def newest(rows: DataFrame) -> DataFrame:
-    return latest_by(rows, weather.KEY, [F.col("version").desc()])
+    """The row of the greatest version per key.
+
+    The version's time and run are those of the row itself, so they cross the network once.
+    """
+    own = {"at": "ingested_at", "run": "source_run_id"}
+    parts = [own.get(f, f"_{f}") for f in VERSION_TYPE.fieldNames()]
+    apart = [F.col(f"version.{f}").alias(f"_{f}") for f in VERSION_TYPE.fieldNames() if f not in own]
+    settled = store.settle(rows.select(*weather.RAW_COLUMNS, *apart), "valid_at")
+    latest = latest_by(settled, [*store.SETTLED, *weather.KEY], [F.col(c).desc() for c in parts])
+    version = F.struct(*[F.col(c).alias(f) for c, f in zip(parts, VERSION_TYPE.fieldNames())])
+    return latest.select(*weather.RAW_COLUMNS, version.alias("version"), *store.PARTITIONS)
 
 
 def read_raw(spark: SparkSession, ws: Workspace) -> DataFrame:
@@ -87,12 +98,12 @@ def merge_raw(spark: SparkSession, ws: Workspace, rows: DataFrame, tag: str) ->
     Only the (day, location bucket) partitions the rows fall in are read and rewritten, and a
     stored row is replaced only by a row of a greater version, so replaying rows changes nothing.
     """
-    batch = store.with_partitions(rows.select(*weather.RAW_COLUMNS, "version"), "valid_at")
-    parts = batch.select(*store.PARTITIONS).distinct()
+    batch = rows.select(*weather.RAW_COLUMNS, "version")
+    parts = materialise(store.with_partitions(batch, "valid_at").select(*store.PARTITIONS).distinct())
     current = store.read_partitions(spark, ws.raw, STREAM_RAW_SCHEMA, parts)
     # One newest-row pass over stored rows and the whole batch also resolves the batch's repeats.
-    merged = newest(current.unionByName(batch))
-    store.rewrite_partitions(spark, merged, parts, ws.raw, tag, STREAM_RAW_SCHEMA)
+    merged = newest(current.select(*batch.columns).unionByName(batch))
+    store.rewrite_partitions(spark, merged, parts, ws.raw, tag, STREAM_RAW_SCHEMA, settled=True)
 
 
 def touched_days(rows: DataFrame) -> DataFrame:
@@ -112,15 +123,15 @@ def update_mart(spark: SparkSession, ws: Workspace, touched: DataFrame, tag: str
     partitions; untouched days keep their rows and emptied days disappear.
 
     A mart day depends only on the raw rows of that location and day, and both tables share the
-    (day, location bucket) partitioning, so the recompute reads just the touched partitions.
+    (day, location bucket) partitioning, so the recompute reads just the touched partitions. Hours
+    are summed up before the touched days are picked, so that few rows are shuffled.
     """
     days = store.with_partitions(touched, "valid_date")
     parts = days.select(*store.PARTITIONS).distinct()
     raw = store.read_partitions(spark, ws.raw, STREAM_RAW_SCHEMA, parts)
-    raw = raw.withColumn("_day", F.to_date("valid_at")).join(
-        days.select("location_name", F.col("valid_date").alias("_day")), ["location_name", "_day"], "left_semi"
+    fresh = rollup.daily_conditions(rollup.stage_hourly(raw.select(*weather.RAW_COLUMNS))).join(
+        days.select(*weather.MART_KEY), weather.MART_KEY, "left_semi"
     )
-    fresh = rollup.daily_conditions(rollup.stage_hourly(raw.select(*weather.RAW_COLUMNS)))
     old = store.read_partitions(spark, ws.mart, MART_SCHEMA, parts).join(
         days.select(*weather.MART_KEY), weather.MART_KEY, "left_anti"
     )
@@ -146,10 +157,9 @@ def update_day_figures(spark: SparkSession, ws: Workspace, touched: DataFrame, t
     days = store.with_partitions(touched, "valid_date")
     parts = days.select(*store.PARTITIONS).distinct()
     raw = store.read_partitions(spark, ws.raw, STREAM_RAW_SCHEMA, parts)
-    raw = raw.withColumn("_day", F.to_date("valid_at")).join(
-        days.select("location_name", F.col("valid_date").alias("_day")), ["location_name", "_day"], "left_semi"
+    fresh = quality.day_figures(raw.select(*weather.RAW_COLUMNS)).join(
+        days.select(*weather.MART_KEY), weather.MART_KEY, "left_semi"
     )
-    fresh = quality.day_figures(raw.select(*weather.RAW_COLUMNS))
     old = store.read_partitions(spark, ws.path("day_figures"), DAY_FIGURES_SCHEMA, parts).join(
         days.select(*weather.MART_KEY), weather.MART_KEY, "left_anti"
     )
