@@ -41,17 +41,15 @@ def readings_job(
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
-        rows = batch.withColumn("version", state.reading_version()).persist()
-        try:
-            tag = f"b{batch_id}"
-            state.merge_raw(session, ws, rows, tag)
-            if with_mart or places is not None:
-                state.update_mart(session, ws, state.touched_days(rows), tag)
-            if places is not None:
-                state.update_day_figures(session, ws, state.touched_days(rows), tag)
-                state.update_gates(session, ws, places, rows.select("location_name").distinct(), as_of, tag)
-        finally:
-            rows.unpersist()
+        rows = batch.withColumn("version", state.reading_version())
+        tag = f"b{batch_id}"
+        state.merge_raw(session, ws, rows, tag)
+        if with_mart or places is not None:
+            touched = materialise(state.touched_days(rows))
+            state.update_mart(session, ws, touched, tag)
+        if places is not None:
+            state.update_day_figures(session, ws, touched, tag)
+            state.update_gates(session, ws, places, touched.select("location_name").distinct(), as_of, tag)
 
     return (
         readings.writeStream.foreachBatch(merge_batch)
