@@ -7,7 +7,7 @@ from daybrief.streaming import jobs, state
 from tests.rows import READINGS_SCHEMA, day_rows
 
 
-@pytest.mark.parametrize("query", ["stream_raw_merge"])
+@pytest.mark.parametrize("query", ["stream_raw_merge", "stream_daily_conditions"])
 def test_micro_batch_is_not_cached(spark, tmp_path, monkeypatch, query):
     log = day_rows("A", "2026-03-01") + day_rows("A", "2026-03-01", temp=3.0, ingested="2026-03-02 06:00:00", run="run-b")
     spark.createDataFrame(log, READINGS_SCHEMA).write.parquet(str(tmp_path / "readings.parquet"))
