@@ -11,7 +11,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from daybrief import weather
 from daybrief.operators import flatten, runs
-from daybrief.operators.latest import latest_per_key
 from daybrief.plans.jobs import record_failed
 from daybrief.session import materialise
 from daybrief.sources import store
@@ -162,7 +161,7 @@ def incremental_job(
 ) -> StreamingQuery:
     """Load streamed payloads on top of the raw table resolved from the readings log.
 
-    The first micro-batch writes the starting raw table and mart; every micro-batch then merges
+    The first micro-batch merges the readings log along with its payloads; every micro-batch merges
     its payload rows by (fetch time, payload id, position), rewrites the touched mart days and
     records itself in the run ledger with deterministic event ids, also when it held nothing to
     load. Failed payloads go to the quarantine and mark their micro-batch as failed.
@@ -173,32 +172,24 @@ def incremental_job(
     def load_batch(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
         tag = f"b{batch_id}"
-        if batch_id == 0:
-            start = latest_per_key(readings).withColumn(
-                "version",
-                F.struct(
-                    F.lit(0).alias("tier"),
-                    F.col("ingested_at").alias("at"),
-                    F.lit(None).cast("bigint").alias("id"),
-                    F.col("source_run_id").alias("run"),
-                    F.lit(None).cast("int").alias("pos"),
-                ),
-            )
-            store.write_full(store.with_partitions(start, "valid_at"), ws.raw)
         run_id = f"incremental-{batch_id:09d}"
-        validated = flatten.validate(batch).drop("body").persist()
+        validated = flatten.validate(batch, distinct=False).drop("body").persist()
         try:
-            rows = materialise(state.payload_rows(validated))
+            rows = state.payload_rows(validated)
+            touched = materialise(state.touched_days(rows))
+            if batch_id == 0:
+                log = readings.withColumn("version", state.reading_version())
+                rows = rows.unionByName(log.select(*rows.columns))
             record_failed(session, ws, flatten.quarantine(validated))
             as_run = validated.withColumn("run_id", F.lit(run_id))
             outcome = materialise(runs.run_outcomes(as_run, flatten.flatten(as_run)))
+            state.merge_raw(session, ws, rows, tag)
         finally:
             validated.unpersist()
-        state.merge_raw(session, ws, rows, tag)
         if batch_id == 0:
             state.rebuild_mart(session, ws)
         else:
-            state.update_mart(session, ws, state.touched_days(rows), tag)
+            state.update_mart(session, ws, touched, tag)
         runs.outcome_events(outcome).write.mode("append").parquet(ws.ledger)
 
     return (
