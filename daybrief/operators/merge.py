@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from daybrief import weather
+from daybrief.sources import store
 
 
 def upsert(target: DataFrame, batch: DataFrame, observation: Observation | None = None) -> DataFrame:
@@ -34,10 +35,13 @@ def contract_violations(rows: DataFrame, load: str = "source_run_id") -> DataFra
     duplicate_key: a (load, location_name, valid_at) held by more than one distinct row of the
     load (exact repeats count once). null_key: a distinct row with a null key or lineage value.
     """
-    distinct = rows.dropDuplicates()
     key_cols = [load, *weather.KEY]
+    # Brought together first, both steps below work on one small part of the rows at a time.
+    # Rows that are settled by day already stay where they are.
+    place = [c for c in store.SETTLED if c in rows.columns]
+    distinct = (rows if place else rows.repartition(*key_cols)).dropDuplicates()
     dup = (
-        distinct.groupBy(*key_cols)
+        distinct.groupBy(*place, *key_cols)
         .agg(F.count(F.lit(1)).alias("n_rows"))
         .filter(F.col("n_rows") > 1)
         .select(*key_cols, F.lit("duplicate_key").alias("violation"), "n_rows")
@@ -51,5 +55,7 @@ def contract_violations(rows: DataFrame, load: str = "source_run_id") -> DataFra
 
 def block_violating_loads(batch: DataFrame, violations: DataFrame, load: str = "source_run_id") -> DataFrame:
     """The batch without the loads that broke the contract, rows without a load id included."""
+    if violations.isEmpty():
+        return batch
     bad = violations.select(F.col(load).alias("_load")).distinct()
     return batch.join(bad, F.col(load).eqNullSafe(F.col("_load")), "left_anti")
