@@ -73,14 +73,14 @@ def payload_daily_conditions(spark: SparkSession, folder: str) -> DataFrame:
 def ingest_payloads(spark: SparkSession, folder: str) -> DataFrame:
     """Audited load of every payload on top of the current raw table."""
     ws = Workspace(new_workspace(spark, "ingest"))
-    return jobs.ingest(spark, ws, base.raw(spark, folder), _payloads(spark, folder)).raw
+    return jobs.ingest(spark, ws, base.readings(spark, folder), _payloads(spark, folder)).raw
 
 
 def idempotency_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Load the payloads twice, as real writes, and compare the two raw tables."""
     ws = Workspace(new_workspace(spark, "idempotency"))
     payloads = _payloads(spark, folder)
-    first = jobs.ingest(spark, ws, base.raw(spark, folder), payloads, ws.path("raw_first")).raw
+    first = jobs.ingest(spark, ws, base.readings(spark, folder), payloads, ws.path("raw_first")).raw
     second = jobs.ingest(spark, ws, first, payloads, ws.path("raw_second")).raw
     measures = [*weather.KEY, *weather.MEASURES]
     changed = first.select(*measures).exceptAll(second.select(*measures)).unionByName(
@@ -200,7 +200,7 @@ def daily_refresh(spark: SparkSession, folder: str, as_of: str = base.AS_OF) ->
     """Scheduled run: ingest payloads, rebuild the mart, write the quality report, serve briefs
     behind the per-place gate."""
     ws = Workspace(new_workspace(spark, "daily"))
-    raw = jobs.ingest(spark, ws, base.raw(spark, folder), _payloads(spark, folder)).raw
+    raw = jobs.ingest(spark, ws, base.readings(spark, folder), _payloads(spark, folder)).raw
     mart, _ = jobs.refresh_marts(spark, ws, raw)
     t = instant(as_of)
     jobs.record_report(quality.quality_report(raw, mart, t), ws)

@@ -18,7 +18,7 @@ from daybrief import weather
 from daybrief.functions.metrics import observed
 from daybrief.operators import flatten, merge, rollup, runs
 from daybrief.operators.latest import latest_by
-from daybrief.session import materialise
+from daybrief.session import new_workspace
 from daybrief.sources import payloads as payload_source
 from daybrief.sources import store
 from daybrief.sources.store import MART_SCHEMA, RAW_SCHEMA, Workspace
@@ -48,27 +48,33 @@ def read_mart(spark: SparkSession, path: str) -> DataFrame:
 
 def resolved_rows(validated: DataFrame) -> DataFrame:
     """Hourly rows of loadable payloads, one per key: the last load in (fetched_at, payload_id)
-    order that has the key, at its highest position. Copies of a payload tie and give one row."""
+    order that has the key, at its highest position. Copies of a payload tie and give one row.
+    The rows are settled, ready to be written."""
     flat = flatten.flatten(validated, keep=("payload_id", "run_id", "location_name", "fetched_at"))
-    return latest_by(flat, weather.KEY, load_order())
+    return latest_by(store.settle(flat, "valid_at"), [*store.SETTLED, *weather.KEY], load_order())
 
 
-def as_raw(rows: DataFrame, ingested_at: Column) -> DataFrame:
+def as_raw(rows: DataFrame, ingested_at: Column, *more: str) -> DataFrame:
     return rows.select(
         "location_name",
         "valid_at",
         *weather.MEASURES,
         ingested_at.alias("ingested_at"),
         F.col("run_id").alias("source_run_id"),
+        *more,
     )
 
 
 def run_load_times(validated: DataFrame) -> DataFrame:
     """run_id → run_loaded_at, the time the run's last fetch finished: the run's one load time.
 
-    One row per run, so adaptive execution can broadcast it onto the hourly rows.
+    One row per run, stored so that its size is known: a small table is then broadcast onto the
+    hourly rows, which stay where they are.
     """
-    return validated.groupBy("run_id").agg(F.max("fetched_at").alias("run_loaded_at"))
+    times = validated.groupBy("run_id").agg(F.max("fetched_at").alias("run_loaded_at"))
+    path = new_workspace(validated.sparkSession, "load-times")
+    times.write.parquet(path)
+    return validated.sparkSession.read.schema(times.schema).parquet(path)
 
 
 def record_failed(spark: SparkSession, ws: Workspace, failed: DataFrame) -> None:
@@ -84,6 +90,17 @@ def write_merged(target: DataFrame, batch: DataFrame, path: str) -> int:
     """Merge a batch into the target by key, write the result and report how many batch rows went in."""
     seen = Observation("merged")
     store.write_full(store.with_partitions(merge.upsert(target, batch, seen), "valid_at"), path)
+    return _merged_rows(seen)
+
+
+def write_restated(log_or_raw: DataFrame, batch: DataFrame, path: str) -> int:
+    """Like write_merged, onto the newest rows of a readings log."""
+    seen = Observation("merged")
+    store.write_full(merge.restate(log_or_raw, batch, seen), path, settled=True)
+    return _merged_rows(seen)
+
+
+def _merged_rows(seen: Observation) -> int:
     rows = observed(seen, "batch_rows")
     log.info("merged %d batch rows", rows)
     return rows
@@ -92,20 +109,25 @@ def write_merged(target: DataFrame, batch: DataFrame, path: str) -> int:
 def ingest(spark: SparkSession, ws: Workspace, target: DataFrame, payloads: DataFrame, raw_path: str | None = None) -> LoadResult:
     """Audited load of payloads on top of target, written to the workspace.
 
+    target is a raw table or a readings log, of which the newest row per key counts.
+
     Archive every distinct body, parse against the fixed schema, quarantine failed payloads,
     check the write contract of the resolved batch and block offending loads, upsert by key,
     write the raw table, and record one ledger outcome per run.
     """
     raw_path = raw_path or ws.raw
     archived = payload_source.archive(spark, payloads, ws.archive)
-    validated = flatten.validate(payloads, distinct=False).persist(StorageLevel.MEMORY_AND_DISK)
+    validated = flatten.validate(payloads, distinct=False).drop("body").persist(StorageLevel.MEMORY_AND_DISK)
     try:
         record_failed(spark, ws, flatten.quarantine(validated))
         rows = resolved_rows(validated).join(run_load_times(validated), "run_id")
-        batch = materialise(as_raw(rows, F.col("run_loaded_at")))
-        violations = merge.contract_violations(batch)
-        batch = merge.block_violating_loads(batch, violations)
-        batch_rows = write_merged(target, batch, raw_path)
+        # Kept in place by day, so that the contract is checked without another shuffle.
+        batch = as_raw(rows, F.col("run_loaded_at"), *store.SETTLED).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            allowed = merge.block_violating_loads(batch, merge.contract_violations(batch))
+            batch_rows = write_restated(target, allowed, raw_path)
+        finally:
+            batch.unpersist()
         outcomes = runs.run_outcomes(validated, flatten.flatten(validated))
         runs.outcome_events(outcomes).write.mode("append").parquet(ws.ledger)
     finally:
@@ -123,7 +145,7 @@ def replay(archived: DataFrame) -> DataFrame:
 def replay_archive(spark: SparkSession, ws: Workspace) -> DataFrame:
     """Read the archive with its fixed schema, rebuild the raw table and write it."""
     rebuilt = replay(payload_source.read_archive(spark, ws.archive))
-    store.write_full(store.with_partitions(rebuilt, "valid_at"), ws.raw)
+    store.write_full(store.with_partitions(rebuilt, "valid_at"), ws.raw, settled=True)
     return read_raw(spark, ws.raw)
 
 
