@@ -7,7 +7,7 @@ small batch is broadcast by adaptive execution and the large target is never shu
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from daybrief import weather
@@ -78,3 +78,37 @@ def block_violating_loads(batch: DataFrame, violations: DataFrame, load: str = "
         return batch
     bad = violations.select(F.col(load).alias("_load")).distinct()
     return batch.join(bad, F.col(load).eqNullSafe(F.col("_load")), "left_anti")
+
+
+def compare_tables(first: DataFrame, second: DataFrame) -> DataFrame:
+    """One row that tells whether a repeated load left the raw table as it was.
+
+    Row counts of both tables, keys that second holds more than once, and rows whose key or measures
+    only one of them has, counted both ways. All figures come from one pass over both tables.
+    """
+    columns = [*weather.KEY, *weather.MEASURES]
+
+    def counted(df: DataFrame, n_first: int, n_second: int) -> DataFrame:
+        return df.select(*columns, F.lit(n_first).alias("n_first"), F.lit(n_second).alias("n_second"))
+
+    rows = store.settle(counted(first, 1, 0).unionByName(counted(second, 0, 1)), "valid_at")
+    sums = [F.sum(n).alias(n) for n in ("n_first", "n_second")]
+    keys = (
+        rows.groupBy(*store.SETTLED, *columns)
+        .agg(*sums)
+        .withColumn("changed", F.abs(F.col("n_first") - F.col("n_second")))
+        .groupBy(*store.SETTLED, *weather.KEY)
+        .agg(*sums, F.sum("changed").alias("changed"))
+    )
+
+    def total(c: str) -> Column:
+        return F.coalesce(F.sum(c), F.lit(0))
+
+    figures = keys.agg(
+        total("n_first").alias("rows_after_first"),
+        total("n_second").alias("rows_after_second"),
+        F.count_if(F.col("n_second") > 1).alias("duplicate_keys"),
+        total("changed").alias("changed_rows"),
+    )
+    same = F.col("rows_after_first") == F.col("rows_after_second")
+    return figures.withColumn("passed", same & (F.col("duplicate_keys") == 0) & (F.col("changed_rows") == 0))

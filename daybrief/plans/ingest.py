@@ -9,7 +9,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from daybrief import weather
 from daybrief.functions.clock import instant
 from daybrief.operators import flatten, merge, quality, rollup, runs, serving
 from daybrief.operators.latest import latest_per_key as resolve_latest
@@ -82,28 +81,7 @@ def idempotency_audit(spark: SparkSession, folder: str) -> DataFrame:
     payloads = _payloads(spark, folder)
     first = jobs.ingest(spark, ws, base.readings(spark, folder), payloads, ws.path("raw_first")).raw
     second = jobs.ingest(spark, ws, first, payloads, ws.path("raw_second")).raw
-    measures = [*weather.KEY, *weather.MEASURES]
-    changed = first.select(*measures).exceptAll(second.select(*measures)).unionByName(
-        second.select(*measures).exceptAll(first.select(*measures))
-    )
-    dup = second.groupBy(*weather.KEY).count().filter(F.col("count") > 1)
-
-    def metric(name: str, df: DataFrame) -> DataFrame:
-        return df.agg(F.count(F.lit(1)).alias("value")).select(F.lit(name).alias("metric"), "value")
-
-    figures = (
-        metric("rows_after_first", first)
-        .unionByName(metric("rows_after_second", second))
-        .unionByName(metric("duplicate_keys", dup))
-        .unionByName(metric("changed_rows", changed))
-    )
-    pick = {m: F.max(F.when(F.col("metric") == m, F.col("value"))).alias(m) for m in
-            ["rows_after_first", "rows_after_second", "duplicate_keys", "changed_rows"]}
-    row = figures.agg(*pick.values())
-    passed = (F.col("rows_after_first") == F.col("rows_after_second")) & (F.col("duplicate_keys") == 0) & (
-        F.col("changed_rows") == 0
-    )
-    return row.select(*pick.keys(), passed.alias("passed"))
+    return merge.compare_tables(first, second)
 
 
 def run_outcomes(spark: SparkSession, folder: str) -> DataFrame:
