@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from daybrief import weather
 from daybrief.functions.clock import instant
-from daybrief.operators import flatten, runs, serving
+from daybrief.operators import flatten, merge, runs, serving
 from daybrief.plans import base, jobs
 from daybrief.session import materialise, new_workspace
 from daybrief.sources import fanout, store
@@ -241,16 +241,14 @@ def strict_load(spark: SparkSession, folder: str) -> DataFrame:
 def fill_gaps(spark: SparkSession, ws: Workspace, archived: DataFrame, tag: str = "gaps") -> int:
     """Add the archived hours that the stored raw table lacks, and refresh the mart of their days.
 
-    An hour that the table holds is never replaced, whatever its values. Only the partitions that
-    get rows are rewritten. Returns the number of rows added.
+    An hour that the table holds is never replaced, whatever its values, so the new rows are
+    appended and no stored row is written again. Returns the number of rows added.
     """
     held = jobs.read_raw(spark, ws.raw).select(*weather.KEY)
     added = materialise(store.with_partitions(jobs.replay(archived).join(held, weather.KEY, "left_anti"), "valid_at"))
     rows = added.count()
     if rows:
-        parts = added.select(*store.PARTITIONS).distinct()
-        content = store.read_partitions(spark, ws.raw, RAW_SCHEMA, parts).unionByName(added)
-        store.rewrite_partitions(spark, content, parts, ws.raw, tag, RAW_SCHEMA)
+        added.hint("rebalance", *store.PARTITIONS).write.mode("append").partitionBy(*store.PARTITIONS).parquet(ws.raw)
         state.update_mart(spark, ws, state.touched_days(added), tag)
     return rows
 
@@ -258,8 +256,8 @@ def fill_gaps(spark: SparkSession, ws: Workspace, archived: DataFrame, tag: str
 def backfill_gaps(spark: SparkSession, folder: str, first_day: str = base.FIRST_DAY, last_day: str = base.LAST_DAY) -> DataFrame:
     """Every missing or partial day of every place, before and after filling it from the archive."""
     ws = Workspace(new_workspace(spark, "backfill"))
-    raw = base.raw(spark, folder)
-    store.write_full(store.with_partitions(raw, "valid_at"), ws.raw)
+    log = base.readings(spark, folder)
+    store.write_full(merge.restate(log, log.limit(0)), ws.raw, settled=True)
     jobs.refresh_marts(spark, ws, jobs.read_raw(spark, ws.raw))
 
     def hours(name: str) -> DataFrame:
