@@ -44,19 +44,28 @@ def with_partitions(df: DataFrame, date_col: str, buckets: int | None = None) ->
     )
 
 
-# Parts into which the places of a day are split while rows are resolved and written.
+# Most parts into which the places of a day are split while rows are resolved and written.
 DAY_SLICES = 32
+# Rows for which a table gets one more such part, and rows that one task is given.
+SLICE_ROWS = 1_000_000
+TASK_ROWS = 500_000
 SETTLED = [*PARTITIONS, "_slice"]
 
 
-def settle(df: DataFrame, date_col: str) -> DataFrame:
+def settle(df: DataFrame, date_col: str, rows: int | None = None) -> DataFrame:
     """Add the partition columns and bring all rows of a place and day together in one task.
 
     Grouping by SETTLED and the key then needs no further shuffle, and neither does the write: a
-    partition gets DAY_SLICES files at most.
+    partition gets DAY_SLICES files at most. Given the number of rows, tasks keep their size
+    however many rows there are, whatever the session's number of shuffle partitions (which stays
+    the least), and small tables get few files.
     """
-    placed = with_partitions(df, date_col)
-    return placed.withColumn("_slice", F.pmod(F.hash("location_name"), F.lit(DAY_SLICES))).repartition(*SETTLED)
+    slices = DAY_SLICES if rows is None else min(DAY_SLICES, 1 + rows // SLICE_ROWS)
+    placed = with_partitions(df, date_col).withColumn("_slice", F.pmod(F.hash("location_name"), F.lit(slices)))
+    tasks = 1 + (rows or 0) // TASK_ROWS
+    if tasks > int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")):
+        return placed.repartition(tasks, *SETTLED)
+    return placed.repartition(*SETTLED)
 
 
 PARTITION_TYPES = {"valid_date": T.DateType(), "loc_bucket": T.IntegerType(), "key_bucket": T.IntegerType()}

@@ -74,15 +74,15 @@ def payload_rows(validated: DataFrame) -> DataFrame:
     )
 
 
-def newest(rows: DataFrame) -> DataFrame:
-    """The row of the greatest version per key.
+def newest(rows: DataFrame, n_rows: int | None = None) -> DataFrame:
+    """The row of the greatest version per key; n_rows is the number of rows, if known.
 
     The version's time and run are those of the row itself, so they cross the network once.
     """
     own = {"at": "ingested_at", "run": "source_run_id"}
     parts = [own.get(f, f"_{f}") for f in VERSION_TYPE.fieldNames()]
     apart = [F.col(f"version.{f}").alias(f"_{f}") for f in VERSION_TYPE.fieldNames() if f not in own]
-    settled = store.settle(rows.select(*weather.RAW_COLUMNS, *apart), "valid_at")
+    settled = store.settle(rows.select(*weather.RAW_COLUMNS, *apart), "valid_at", n_rows)
     latest = latest_by(settled, [*store.SETTLED, *weather.KEY], [F.col(c).desc() for c in parts])
     version = F.struct(*[F.col(c).alias(f) for c, f in zip(parts, VERSION_TYPE.fieldNames())])
     return latest.select(*weather.RAW_COLUMNS, version.alias("version"), *store.PARTITIONS)
@@ -99,10 +99,12 @@ def merge_raw(spark: SparkSession, ws: Workspace, rows: DataFrame, tag: str) ->
     stored row is replaced only by a row of a greater version, so replaying rows changes nothing.
     """
     batch = rows.select(*weather.RAW_COLUMNS, "version")
-    parts = materialise(store.with_partitions(batch, "valid_at").select(*store.PARTITIONS).distinct())
+    placed = store.with_partitions(batch, "valid_at")
+    parts = materialise(placed.groupBy(*store.PARTITIONS).agg(F.count(F.lit(1)).alias("n_rows")))
     current = store.read_partitions(spark, ws.raw, STREAM_RAW_SCHEMA, parts)
+    n_rows = (parts.agg(F.sum("n_rows")).first()[0] or 0) + current.count()
     # One newest-row pass over stored rows and the whole batch also resolves the batch's repeats.
-    merged = newest(current.select(*batch.columns).unionByName(batch))
+    merged = newest(current.select(*batch.columns).unionByName(batch), n_rows)
     store.rewrite_partitions(spark, merged, parts, ws.raw, tag, STREAM_RAW_SCHEMA, settled=True)
 
 
