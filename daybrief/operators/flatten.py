@@ -25,24 +25,25 @@ MEASURE_ARRAYS = {
 }
 
 
-def _bad_time(x: Column) -> Column:
-    return x.isNull() | strict_hour(x, weather.HOUR_PATTERN).isNull()
+def _hour(x: Column) -> Column:
+    return strict_hour(x, weather.HOUR_PATTERN)
 
 
 def validate(payloads: DataFrame, distinct: bool = True) -> DataFrame:
-    """Payloads with doc, parsed, reason (null when loadable) and bad_value.
+    """Payloads with doc, parsed, hours (the time elements read), reason (null when loadable) and bad_value.
 
     With distinct=False, copies of a payload are kept: parsing is then a map-only step, and a
     later latest-per-key shuffle resolves the copies' identical rows, which avoids shuffling
     whole documents just to drop copies.
     """
     p = parse(distinct_payloads(payloads) if distinct else payloads)
-    time = F.col("doc.hourly.time")
-    bad = F.filter(time, _bad_time)
-    has_bad = F.coalesce(length(bad) > 0, F.lit(False))
+    # Times are read once here, for the check and for the rows made of them.
+    timed = p.withColumn("hours", F.transform("doc.hourly.time", _hour))
+    has_bad = F.coalesce(F.exists("hours", lambda x: x.isNull()), F.lit(False))
     reason = F.when(~F.col("parsed"), F.lit("malformed_json")).when(has_bad, F.lit("bad_timestamp"))
-    bad_value = F.when(F.col("parsed") & has_bad, F.get(bad, 0))
-    return p.withColumn("reason", reason).withColumn("bad_value", bad_value)
+    first_bad = F.get(F.filter("doc.hourly.time", lambda x: _hour(x).isNull()), F.lit(0))
+    bad_value = F.when(F.col("parsed") & has_bad, first_bad)
+    return timed.withColumn("reason", reason).withColumn("bad_value", bad_value)
 
 
 QUARANTINE_SCHEMA = T.StructType(
@@ -64,14 +65,20 @@ def quarantine(validated: DataFrame) -> DataFrame:
     )
 
 
+def count_hours(validated: DataFrame) -> int:
+    """How many hours the documents hold, copies and those of failed payloads included."""
+    return validated.agg(F.sum(length(F.col("hours")))).first()[0] or 0
+
+
 def _finite(x: Column) -> Column:
-    return F.when(~F.isnan(x), x)
+    """x, or null for NaN. Unlike a condition on x, it computes x once."""
+    return F.nanvl(x, F.lit(None).cast("double"))
 
 
 def flatten(validated: DataFrame, keep: tuple[str, ...] = ("payload_id", "run_id", "location_name")) -> DataFrame:
     """One row per time element of each loadable payload, with its 0-based position."""
-    loadable_times = F.when(F.col("reason").isNull(), F.col("doc.hourly.time"))
-    exploded = validated.select(*keep, "doc", F.posexplode(loadable_times).alias("position", "time"))
+    loadable_hours = F.when(F.col("reason").isNull(), F.col("hours"))
+    exploded = validated.select(*keep, "doc", F.posexplode(loadable_hours).alias("position", "valid_at"))
 
     def at(name: str) -> Column:
         return _finite(number(F.get(F.col(f"doc.hourly.{name}"), F.col("position"))))
@@ -80,7 +87,7 @@ def flatten(validated: DataFrame, keep: tuple[str, ...] = ("payload_id", "run_id
     return exploded.select(
         *keep,
         F.col("position").cast("int").alias("position"),
-        strict_hour(F.col("time"), weather.HOUR_PATTERN).alias("valid_at"),
+        "valid_at",
         at(MEASURE_ARRAYS["temperature_c"]).alias("temperature_c"),
         rain.alias("precipitation_prob"),
         at(MEASURE_ARRAYS["wind_speed_kmh"]).alias("wind_speed_kmh"),

@@ -316,7 +316,7 @@ def run_day(spark: SparkSession, ws: Workspace, payloads: DataFrame, places: Dat
         validated = flatten.validate(batch, distinct=False).drop("body").persist(StorageLevel.MEMORY_AND_DISK)
         try:
             jobs.record_failed(spark, ws, flatten.quarantine(validated))
-            rows = materialise(state.newest(state.payload_rows(validated)))
+            rows = materialise(state.newest(state.payload_rows(validated), flatten.count_hours(validated)))
             ids = validated.select("payload_id").distinct()
             run.rows = rows.count()
             if run.rows:

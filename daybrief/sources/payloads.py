@@ -44,7 +44,8 @@ def length(array: Column) -> Column:
 
 def number(value: Column) -> Column:
     """A JSON value as a double; null when it is not a number, also for a number in quotes."""
-    return F.when(F.schema_of_variant(value).rlike("^(BIGINT|DOUBLE|DECIMAL)"), F.try_variant_get(value, "$", "double"))
+    kind = F.substring_index(F.schema_of_variant(value), "(", 1)
+    return F.when(kind.isin("BIGINT", "DOUBLE", "DECIMAL"), F.try_variant_get(value, "$", "double"))
 
 
 def numbers(values: Column) -> Column:
