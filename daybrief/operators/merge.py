@@ -30,12 +30,15 @@ def upsert(target: DataFrame, batch: DataFrame, observation: Observation | None
     return kept.unionByName(rows)
 
 
-def restate(log: DataFrame, batch: DataFrame, observation: Observation | None = None) -> DataFrame:
+def restate(
+    log: DataFrame, batch: DataFrame, observation: Observation | None = None, n_rows: int | None = None
+) -> DataFrame:
     """The newest row per key of log, replaced by the batch's row where the batch has the key.
 
     The same rows as ``upsert`` onto the resolved log, found in one pass: a key's rows of both
     sides are compared once, so the log crosses the network once and is written from there. log is
     a readings log or a raw table; the batch holds a key once. The result carries partition columns.
+    n_rows is the number of rows of both sides, if known; tasks then keep their size.
     """
     rows = batch.select(*weather.RAW_COLUMNS)
     if observation is not None:
@@ -44,7 +47,7 @@ def restate(log: DataFrame, batch: DataFrame, observation: Observation | None =
     old = log.select(*weather.RAW_COLUMNS, *[c for c in version if c not in weather.RAW_COLUMNS], F.lit(False).alias("_loaded"))
     both = old.unionByName(rows.withColumn("_loaded", F.lit(True)), allowMissingColumns=True)
     order = [F.col(c).desc() for c in ["_loaded", *version]]
-    latest = latest_by(store.settle(both, "valid_at"), [*store.SETTLED, *weather.KEY], order)
+    latest = latest_by(store.settle(both, "valid_at", n_rows), [*store.SETTLED, *weather.KEY], order)
     return latest.select(*weather.RAW_COLUMNS, *store.PARTITIONS)
 
 

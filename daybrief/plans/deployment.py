@@ -257,7 +257,7 @@ def backfill_gaps(spark: SparkSession, folder: str, first_day: str = base.FIRST_
     """Every missing or partial day of every place, before and after filling it from the archive."""
     ws = Workspace(new_workspace(spark, "backfill"))
     log = base.readings(spark, folder)
-    store.write_full(merge.restate(log, log.limit(0)), ws.raw, settled=True)
+    store.write_full(merge.restate(log, log.limit(0), n_rows=log.count()), ws.raw, settled=True)
     jobs.refresh_marts(spark, ws, jobs.read_raw(spark, ws.raw))
 
     def hours(name: str) -> DataFrame:

@@ -181,9 +181,11 @@ def daily_refresh(spark: SparkSession, folder: str, as_of: str = base.AS_OF) ->
     raw = jobs.ingest(spark, ws, base.readings(spark, folder), _payloads(spark, folder)).raw
     mart, _ = jobs.refresh_marts(spark, ws, raw)
     t = instant(as_of)
-    jobs.record_report(quality.quality_report(raw, mart, t), ws)
+    # The report and the gates need the same figures of the raw table.
+    days = materialise(quality.day_figures(raw))
+    jobs.record_report(quality.quality_report(days, mart, t), ws)
     places = base.places(spark, folder)
-    gates = quality.gate_by_location(raw, mart, places, t)
+    gates = quality.gate_by_location(days, mart, places, t)
     return serving.morning_brief(
         read_table(spark, folder, "brief_requests"), read_table(spark, folder, "profiles"), places, mart, gates
     )

@@ -46,12 +46,12 @@ def read_mart(spark: SparkSession, path: str) -> DataFrame:
     return store.read_stored(spark, path, MART_SCHEMA).select(*weather.MART_COLUMNS)
 
 
-def resolved_rows(validated: DataFrame) -> DataFrame:
+def resolved_rows(validated: DataFrame, n_rows: int | None = None) -> DataFrame:
     """Hourly rows of loadable payloads, one per key: the last load in (fetched_at, payload_id)
     order that has the key, at its highest position. Copies of a payload tie and give one row.
-    The rows are settled, ready to be written."""
+    The rows are settled, ready to be written. n_rows is the number of hours held, if known."""
     flat = flatten.flatten(validated, keep=("payload_id", "run_id", "location_name", "fetched_at"))
-    return latest_by(store.settle(flat, "valid_at"), [*store.SETTLED, *weather.KEY], load_order())
+    return latest_by(store.settle(flat, "valid_at", n_rows), [*store.SETTLED, *weather.KEY], load_order())
 
 
 def as_raw(rows: DataFrame, ingested_at: Column, *more: str) -> DataFrame:
@@ -96,7 +96,8 @@ def write_merged(target: DataFrame, batch: DataFrame, path: str) -> int:
 def write_restated(log_or_raw: DataFrame, batch: DataFrame, path: str) -> int:
     """Like write_merged, onto the newest rows of a readings log."""
     seen = Observation("merged")
-    store.write_full(merge.restate(log_or_raw, batch, seen), path, settled=True)
+    n_rows = log_or_raw.count() + batch.count()
+    store.write_full(merge.restate(log_or_raw, batch, seen, n_rows), path, settled=True)
     return _merged_rows(seen)
 
 
@@ -120,7 +121,7 @@ def ingest(spark: SparkSession, ws: Workspace, target: DataFrame, payloads: Data
     validated = flatten.validate(payloads, distinct=False).drop("body").persist(StorageLevel.MEMORY_AND_DISK)
     try:
         record_failed(spark, ws, flatten.quarantine(validated))
-        rows = resolved_rows(validated).join(run_load_times(validated), "run_id")
+        rows = resolved_rows(validated, flatten.count_hours(validated)).join(run_load_times(validated), "run_id")
         # Kept in place by day, so that the contract is checked without another shuffle.
         batch = as_raw(rows, F.col("run_loaded_at"), *store.SETTLED).persist(StorageLevel.MEMORY_AND_DISK)
         try:
